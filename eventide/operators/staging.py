@@ -36,10 +36,11 @@ def load_order(files: DataFrame) -> DataFrame:
     return files.withColumn("SEQ", F.row_number().over(order))
 
 
-def split_records(lines: DataFrame) -> DataFrame:
+def split_records(lines: DataFrame, keep=()) -> DataFrame:
     """Every record with its raw text, text without a final CR, and its fields."""
     text = drop_final_cr(F.col("record"))
     return lines.select(
+        *keep,
         F.col("object_key").alias("OBJECT_KEY"),
         F.col("line_no").alias("LINE_NO"),
         F.col("record").alias("RECORD"),
@@ -47,9 +48,9 @@ def split_records(lines: DataFrame) -> DataFrame:
     ).withColumn("FIELDS", split_fields(F.col("TEXT"))).withColumn("N_FIELDS", F.size("FIELDS"))
 
 
-def body_records(lines: DataFrame) -> DataFrame:
+def body_records(lines: DataFrame, keep=()) -> DataFrame:
     """Records after the header line, empty records skipped."""
-    return split_records(lines.filter(F.col("line_no") > 1)).filter(F.col("TEXT") != "")
+    return split_records(lines.filter(F.col("line_no") > 1), keep).filter(F.col("TEXT") != "")
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -60,15 +61,16 @@ def headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def accepted_records(lines: DataFrame, raw: bool = False) -> DataFrame:
+def accepted_records(lines: DataFrame, raw: bool = False, keep=()) -> DataFrame:
     """Records with exactly six fields, as six text columns taken by position.
 
-    With ``raw`` the fields keep their text before null conversion.
+    With ``raw`` the fields keep their text before null conversion; columns
+    named in ``keep`` are carried along.
     """
-    body = body_records(lines).filter(F.col("N_FIELDS") == len(EVENT_COLUMNS))
+    body = body_records(lines, keep).filter(F.col("N_FIELDS") == len(EVENT_COLUMNS))
     conv = (lambda c: c) if raw else load_null
     return body.select(
-        "OBJECT_KEY", "LINE_NO", "TEXT",
+        *keep, "OBJECT_KEY", "LINE_NO", "TEXT",
         *[conv(F.get(F.col("FIELDS"), i)).alias(name) for i, name in enumerate(EVENT_COLUMNS)],
     )
 

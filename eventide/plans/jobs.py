@@ -496,3 +496,99 @@ def publish_custom_views(spark, data_dir, default_table="PARENT_EVENTS"):
             for i, n in enumerate(names)]
     out = spark.createDataFrame(rows, "VIEW_NAME string, SOURCE_TABLE string, FILTER_CONDITION string, FLATTENED boolean, CREATED timestamp, ROW_COUNT bigint")
     return out.orderBy(F.desc("CREATED"))
+
+
+# ---- landing area as files ------------------------------------------------------------
+
+def land_csv_files(spark, data_dir, target_dir=None, compress=False):
+    from eventide.sources.landing import land_files
+    target = target_dir or run_dir(spark, "landing")
+    return land_files(spark, _lines(spark, data_dir), _objects(spark, data_dir), target, compress=compress)
+
+
+def gzip_roundtrip_stage(spark, data_dir, target_dir=None):
+    """Stage every data file from a gzip-compressed copy of it."""
+    from eventide.sources.landing import land_files, read_landed_files
+    lines, objects = _lines(spark, data_dir), _objects(spark, data_dir)
+    target = target_dir or run_dir(spark, "landing-gz")
+    files = data_files(objects).select("object_key")
+    written = land_files(spark, lines, objects, target, compress=True, keys=files)
+    with_content = written.filter(F.col("BYTES") > 0).select("OBJECT_KEY")
+    paths = [f"{target}/{r['OBJECT_KEY']}.gz" for r in with_content.toLocalIterator()]
+    if not paths:
+        return spark.createDataFrame([], "OBJECT_KEY string, " + ", ".join(f"{c} string" for c in EVENT_COLUMNS))
+    records = read_landed_files(spark, paths, target)
+    return accepted_records(records).select("OBJECT_KEY", *EVENT_COLUMNS)
+
+
+# ---- the file watcher and streams -----------------------------------------------------
+
+def _watch(spark, data_dir, state=None, once=True, poll_seconds=60, files_per_commit=None, interrupt_after=None):
+    from eventide.streaming.watcher import watch
+    state = state or run_dir(spark, "watch")
+    return watch(spark, data_dir, _lines(spark, data_dir), _t(spark, data_dir, "processed_marks"), parent(spark, data_dir),
+                 state, once=once, poll_seconds=poll_seconds, files_per_commit=files_per_commit, interrupt_after=interrupt_after)
+
+
+def watch_ingest_once(spark, data_dir, state_dir=None):
+    return _watch(spark, data_dir, state_dir).table.read()
+
+
+def watch_ingest_continuous(spark, data_dir, state_dir=None, poll_seconds=60):
+    return _watch(spark, data_dir, state_dir, once=False, poll_seconds=poll_seconds).table.read()
+
+
+def watch_restart_recovery(spark, data_dir, state_dir=None, files_per_commit=8, stop_after_files=8):
+    """Stop the watcher part-way (between a table write and its ledger write), restart it, report marks."""
+    from eventide.streaming.watcher import Interrupted
+    state = state_dir or run_dir(spark, "watch-restart")
+    try:
+        _watch(spark, data_dir, state, files_per_commit=files_per_commit, interrupt_after=stop_after_files)
+    except Exception as err:
+        if "Interrupted" not in f"{type(err).__name__} {err}" and not isinstance(err, Interrupted):
+            raise
+        log.info("watcher stopped part-way: %s", str(err).splitlines()[0])
+    w = _watch(spark, data_dir, state, files_per_commit=files_per_commit)
+    return w.ledger().filter(F.col("batch_id") >= 0).groupBy(F.col("object_key").alias("FILE")).agg(F.count("*").alias("MARKS"))
+
+
+def failed_file_isolation_run(spark, data_dir, state_dir=None):
+    """The failures a watcher run logged, as FILE and REASON."""
+    w = _watch(spark, data_dir, state_dir)
+    errs = w.run_log().filter(F.col("status") == "error")
+    return errs.select(F.col("file").alias("FILE"), F.regexp_extract("error", r"(invalid_key|duplicate_key)", 1).alias("REASON")).distinct()
+
+
+def stream_latest_version_per_id(spark, data_dir, state_dir=None):
+    from eventide.streaming.sources import table_stream
+    from eventide.streaming.streams import latest_version_per_id
+    state = state_dir or run_dir(spark, "stream-latest")
+    return latest_version_per_id(spark, table_stream(spark, data_dir, "landing_objects"), _lines(spark, data_dir), state)
+
+
+def stream_daily_type_counts(spark, data_dir, state_dir=None):
+    from eventide.streaming.sources import table_stream
+    from eventide.streaming.streams import daily_type_counts
+    state = state_dir or run_dir(spark, "stream-daily")
+    return daily_type_counts(spark, table_stream(spark, data_dir, "landing_objects"), _lines(spark, data_dir), state)
+
+
+def stream_watermarked_daily_counts(spark, data_dir, state_dir=None, lateness_days=7):
+    from eventide.streaming.sources import table_stream
+    from eventide.streaming.streams import watermarked_daily_counts
+    state = state_dir or run_dir(spark, "stream-watermark")
+    return watermarked_daily_counts(spark, table_stream(spark, data_dir, "landing_objects"), _lines(spark, data_dir), state, lateness_days)
+
+
+def stream_hourly_statement_cost(spark, data_dir, state_dir=None):
+    from eventide.streaming.sources import table_stream
+    from eventide.streaming.streams import hourly_cost
+    state = state_dir or run_dir(spark, "stream-hourly")
+    return hourly_cost(spark, table_stream(spark, data_dir, "query_history"), state)
+
+
+def stream_error_alerts(spark, data_dir, state_dir=None, threshold=3):
+    from eventide.streaming.sources import table_stream
+    from eventide.streaming.streams import error_alert_stream
+    state = state_dir or run_dir(spark, "stream-alerts")
+    return error_alert_stream(spark, table_stream(spark, data_dir, "run_records"), state, threshold)

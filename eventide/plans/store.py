@@ -30,6 +30,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly below ``path`` (none if it does not exist)."""
+    p, fs = hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p)]
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created earlier in the same run."""
     p, fs = hadoop_path(spark, path)
