@@ -34,15 +34,25 @@ def drop_final_cr(record: Column) -> Column:
     return F.regexp_replace(record, r"\r\z", "")
 
 
-def _unquote(token: Column) -> Column:
+def unquote(token: Column) -> Column:
+    """The value of one raw field token: quotes removed and doubled quotes undone."""
     inner = F.regexp_replace(F.regexp_extract(token, QUOTED_FIELD, 1), '""', '"')
     return F.when(token.startswith('"'), F.concat(inner, F.regexp_extract(token, QUOTED_FIELD, 2))).otherwise(token)
 
 
+def split_tokens(text: Column) -> Column:
+    """array<string> of raw field tokens (quotes kept); an empty record gives an empty array.
+
+    Field ``i`` is ``unquote(get(tokens, i))``; reading fields by position this
+    way keeps the work inside generated code.
+    """
+    tokens = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_TOKEN), 1)
+    return F.when(text == "", F.array().cast("array<string>")).otherwise(tokens)
+
+
 def split_fields(text: Column) -> Column:
     """array<string> of field values; an empty record gives an empty array."""
-    tokens = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_TOKEN), 1)
-    return F.when(text == "", F.array().cast("array<string>")).otherwise(F.transform(tokens, _unquote))
+    return F.transform(split_tokens(text), unquote)
 
 
 def load_null(value: Column) -> Column:

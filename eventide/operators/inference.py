@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.csv import inference_value, strip_ws
+from eventide.functions.csv import inference_value, strip_ws, unquote
 from eventide.functions.typing import ISO_DATE_TIME, parse_json_container
 from eventide.operators.staging import EVENT_COLUMNS, body_records, headers
 
@@ -62,8 +62,8 @@ def value_tests(lines: DataFrame) -> DataFrame:
     """Per (object, position): counts of values passing each type test."""
     sizes = headers(lines).select("OBJECT_KEY", F.size("HEADER_FIELDS").alias("N_HEADER"))
     body = body_records(lines).join(sizes, "OBJECT_KEY").filter(F.col("N_FIELDS") == F.col("N_HEADER"))
-    cells = body.select("OBJECT_KEY", F.posexplode("FIELDS").alias("p", "raw")).select(
-        "OBJECT_KEY", (F.col("p") + 1).cast("int").alias("POSITION"), inference_value(F.col("raw")).alias("v")
+    cells = body.select("OBJECT_KEY", F.posexplode("TOKENS").alias("p", "raw")).select(
+        "OBJECT_KEY", (F.col("p") + 1).cast("int").alias("POSITION"), inference_value(unquote(F.col("raw"))).alias("v")
     )
     v = F.col("v")
     numeric = v.rlike(NUMBER) & v.try_cast("double").isNotNull()

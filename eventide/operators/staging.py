@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.csv import drop_final_cr, load_null, split_fields
+from eventide.functions.csv import drop_final_cr, load_null, split_fields, split_tokens, unquote
 
 EVENT_COLUMNS = ("ID", "NAME", "COUNTRY", "EVENT_TYPE", "EVENT_DATE", "EVENT_METADATA")
 EXPECTED_HEADER = "id,name,country,event_type,event_date,event_metadata"
@@ -36,21 +36,38 @@ def load_order(files: DataFrame) -> DataFrame:
     return files.withColumn("SEQ", F.row_number().over(order))
 
 
-def split_records(lines: DataFrame, keep=()) -> DataFrame:
-    """Every record with its raw text, text without a final CR, and its fields."""
+def tokenized_records(lines: DataFrame, keep=()) -> DataFrame:
+    """Every record with its raw text, text without a final CR, raw TOKENS and N_FIELDS.
+
+    The tokens come out of a one-row generator: Spark never pushes a filter
+    on generated columns below the generator, so the regular expression runs
+    once per record however many filters and columns read the tokens.
+    """
     text = drop_final_cr(F.col("record"))
-    return lines.select(
+    base = lines.select(
         *keep,
         F.col("object_key").alias("OBJECT_KEY"),
         F.col("line_no").alias("LINE_NO"),
         F.col("record").alias("RECORD"),
         text.alias("TEXT"),
-    ).withColumn("FIELDS", split_fields(F.col("TEXT"))).withColumn("N_FIELDS", F.size("FIELDS"))
+    )
+    once = F.inline(F.array(F.struct(split_tokens(F.col("TEXT")).alias("TOKENS"))))
+    return base.select("*", once).withColumn("N_FIELDS", F.size("TOKENS"))
+
+
+def field(i: int) -> F.Column:
+    """Field ``i`` (0-based) of a tokenized record, NULL when the record is shorter."""
+    return unquote(F.get(F.col("TOKENS"), i))
+
+
+def split_records(lines: DataFrame, keep=()) -> DataFrame:
+    """Every record with its raw text, text without a final CR, and its FIELDS array."""
+    return tokenized_records(lines, keep).withColumn("FIELDS", split_fields(F.col("TEXT")))
 
 
 def body_records(lines: DataFrame, keep=()) -> DataFrame:
-    """Records after the header line, empty records skipped."""
-    return split_records(lines.filter(F.col("line_no") > 1), keep).filter(F.col("TEXT") != "")
+    """Tokenized records after the header line, empty records skipped."""
+    return tokenized_records(lines.filter(F.col("line_no") > 1), keep).filter(F.col("TEXT") != "")
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -71,7 +88,7 @@ def accepted_records(lines: DataFrame, raw: bool = False, keep=()) -> DataFrame:
     conv = (lambda c: c) if raw else load_null
     return body.select(
         *keep, "OBJECT_KEY", "LINE_NO", "TEXT",
-        *[conv(F.get(F.col("FIELDS"), i)).alias(name) for i, name in enumerate(EVENT_COLUMNS)],
+        *[conv(field(i)).alias(name) for i, name in enumerate(EVENT_COLUMNS)],
     )
 
 

@@ -25,7 +25,7 @@ from eventide.operators.typing import file_failures, strict_typed_batch, type_re
 from eventide.plans.etl import DEFAULT_TAG, base_table, ordered_files, run_load, typed_file_records
 from eventide.plans.store import EventTable
 from eventide.session import configure, run_dir
-from eventide.sources.tables import read_table
+from eventide.sources.tables import read_table, spread
 
 log = logging.getLogger(__name__)
 
@@ -269,7 +269,7 @@ def recorded_vs_actual_rows(spark, data_dir):
 # ---- landed records -------------------------------------------------------------------
 
 def _lines(spark, d):
-    return _t(spark, d, "landed_lines")
+    return spread(_t(spark, d, "landed_lines"))
 
 
 def _objects(spark, d):

@@ -10,3 +10,16 @@ from eventide.session import configure
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     configure(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` with at least the cluster's default parallelism in partitions.
+
+    Parsing records is CPU-bound; a small table stored as one file may scan
+    as a couple of partitions and leave most cores idle. Large inputs already
+    scan as many partitions and are returned unchanged, without a shuffle.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
