@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.functions.plan import with_columns_once
 from eventide.functions.typing import json_double, parse_json_value
 from eventide.operators.staging import EVENT_COLUMNS
 
@@ -17,16 +18,18 @@ def typed_table(stored: DataFrame) -> DataFrame:
     """A stored event table with upper-case names and its JSON text read as variant."""
     cols = {c.lower(): c for c in stored.columns}
     meta = F.col(cols["event_metadata"])
-    if dict(stored.dtypes)[cols["event_metadata"]] == "string":
-        meta = parse_json_value(meta)
-    return stored.select(
+    renamed = stored.select(
         F.col(cols["id"]).cast("bigint").alias("ID"),
         F.col(cols["name"]).alias("NAME"),
         F.col(cols["country"]).alias("COUNTRY"),
         F.col(cols["event_type"]).alias("EVENT_TYPE"),
         F.col(cols["event_date"]).cast("date").alias("EVENT_DATE"),
-        meta.alias("EVENT_METADATA"),
+        meta.alias("META_IN"),
     )
+    if dict(stored.dtypes)[cols["event_metadata"]] != "string":
+        return renamed.withColumnRenamed("META_IN", "EVENT_METADATA")
+    parsed = with_columns_once(renamed, {"EVENT_METADATA": parse_json_value(F.col("META_IN"))})
+    return parsed.drop("META_IN")
 
 
 def whole_number_sql(key: str, column: str = "EVENT_METADATA") -> str:

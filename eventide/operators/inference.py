@@ -27,8 +27,14 @@ US_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 EU_SHAPE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
 NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 PLAIN_INTEGER = r"^[+-]?[0-9]+$"
-# Date forms every value must have for the all-dates rule, with their Spark patterns.
-FALLBACK_DATE_FORMS = ("yyyy-MM-dd", "yyyy/MM/dd", "M/d/yyyy", "MMM d, yyyy", "dd-MMM-yyyy")
+# Date forms of the all-dates rule: the shape each must have, and the Spark pattern reading it.
+FALLBACK_DATE_FORMS = (
+    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
+    (r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$", "yyyy/MM/dd"),
+    (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "M/d/yyyy"),
+    (r"^[A-Za-z]{3} [0-9]{1,2}, [0-9]{4}$", "MMM d, yyyy"),
+    (r"^[0-9]{2}-[A-Za-z]{3}-[0-9]{4}$", "dd-MMM-yyyy"),
+)
 
 # The event table's columns and inferred types, by position.
 EXPECTED_TYPES = ("INTEGER", "VARCHAR", "VARCHAR", "VARCHAR", "DATE", "VARIANT")
@@ -45,7 +51,7 @@ def _is_whole(v):
 
 
 def _is_any_date(v):
-    forms = [F.try_to_date(v, f) for f in FALLBACK_DATE_FORMS]
+    forms = [F.when(v.rlike(shape), F.try_to_date(v, f)) for shape, f in FALLBACK_DATE_FORMS]
     iso_time = F.when(v.rlike(ISO_DATE_TIME), F.try_to_date(F.substring(v, 1, 10), "yyyy-MM-dd"))
     return F.coalesce(*forms, iso_time).isNotNull()
 

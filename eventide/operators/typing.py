@@ -8,9 +8,10 @@ two of its records, which would make the upsert ambiguous.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.functions.plan import with_columns_once
 from eventide.functions.typing import bad_key, parse_event_date, parse_json_container, parse_key
 from eventide.operators.staging import EVENT_COLUMNS
 
@@ -19,20 +20,25 @@ class KeyCastError(ValueError):
     """A staged key is not a 64-bit integer."""
 
 
-def typed_columns():
-    return [
-        parse_key(F.col("ID")).alias("ID"),
-        F.col("NAME"),
-        F.col("COUNTRY"),
-        F.col("EVENT_TYPE"),
-        parse_event_date(F.col("EVENT_DATE")).alias("EVENT_DATE"),
-        parse_json_container(F.col("EVENT_METADATA")).alias("EVENT_METADATA"),
-    ]
-
-
 def type_records(staged: DataFrame, keep=()) -> DataFrame:
-    """Typed rows plus BAD_KEY, keeping the extra columns named in ``keep``."""
-    return staged.select(*keep, *typed_columns(), bad_key(F.col("ID")).alias("BAD_KEY"))
+    """Typed rows plus BAD_KEY, keeping the extra columns (names or Columns) in ``keep``.
+
+    The parsed values are computed once per record, however many filters
+    and aggregates read them afterwards.
+    """
+    keep_cols = [k if isinstance(k, Column) else F.col(k) for k in keep]
+    base = staged.select(*keep_cols, *[F.col(c) for c in EVENT_COLUMNS])
+    kept = base.columns[: len(keep_cols)]
+    parsed = with_columns_once(base, {
+        "P_ID": parse_key(F.col("ID")),
+        "P_DATE": parse_event_date(F.col("EVENT_DATE")),
+        "P_META": parse_json_container(F.col("EVENT_METADATA")),
+        "BAD_KEY": bad_key(F.col("ID")),
+    })
+    return parsed.select(
+        *kept, F.col("P_ID").alias("ID"), "NAME", "COUNTRY", "EVENT_TYPE",
+        F.col("P_DATE").alias("EVENT_DATE"), F.col("P_META").alias("EVENT_METADATA"), "BAD_KEY",
+    )
 
 
 def file_failures(typed: DataFrame) -> DataFrame:

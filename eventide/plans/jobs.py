@@ -38,7 +38,7 @@ def _t(spark, d, name):
 
 def parent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table as given, typed: metadata text read as JSON."""
-    return base_table(_t(spark, data_dir, "parent_events"))
+    return base_table(spread(_t(spark, data_dir, "parent_events")))
 
 
 def flat(spark: SparkSession, data_dir: str) -> DataFrame:
