@@ -592,3 +592,15 @@ def stream_error_alerts(spark, data_dir, state_dir=None, threshold=3):
     from eventide.streaming.streams import error_alert_stream
     state = state_dir or run_dir(spark, "stream-alerts")
     return error_alert_stream(spark, table_stream(spark, data_dir, "run_records"), state, threshold)
+
+
+# ---- learned forecasts ----------------------------------------------------------------
+
+def statement_runtime_model(spark, data_dir):
+    from eventide.operators.models import statement_runtime_model as fit
+    return fit(spread(_t(spark, data_dir, "query_history")))
+
+
+def load_failure_risk(spark, data_dir):
+    from eventide.operators.models import load_failure_risk as fit
+    return fit(_t(spark, data_dir, "run_records"), _lines(spark, data_dir), _objects(spark, data_dir))
