@@ -102,3 +102,46 @@ def hourly_statement_cost(history: DataFrame) -> DataFrame:
     return history.groupBy(w.alias("w"), F.col("query_tag").alias("QUERY_TAG")).agg(
         F.count("*").alias("STATEMENTS"), F.sum("total_elapsed_time").alias("TOTAL_MS")
     ).select(F.col("w.start").alias("WINDOW_START"), "QUERY_TAG", "STATEMENTS", "TOTAL_MS")
+
+
+# Reference SQL (DuckDB, tables registered as views by name) for the reports above.
+COST_BY_TAG_DAILY_SQL = """
+SELECT query_tag AS QUERY_TAG, CAST(timezone('UTC', start_time) AS DATE) AS DAY, COUNT(*) AS STATEMENTS,
+       COUNT(*) FILTER (WHERE execution_status <> 'SUCCESS') AS FAILED, SUM(total_elapsed_time) AS TOTAL_MS
+FROM query_history GROUP BY 1, 2
+"""
+
+SLOWEST_STATEMENTS_TOPK_SQL = """
+SELECT * FROM (
+  SELECT query_tag AS QUERY_TAG,
+         CAST(row_number() OVER (PARTITION BY query_tag ORDER BY total_elapsed_time DESC, query_id) AS INTEGER) AS RANK,
+         query_id AS QUERY_ID, total_elapsed_time AS ELAPSED_MS, start_time AS START_TIME
+  FROM query_history) WHERE RANK <= 5
+"""
+
+FAILED_STATEMENTS_REPORT_SQL = """
+SELECT query_tag AS QUERY_TAG, execution_status AS EXECUTION_STATUS, error_message AS ERROR_MESSAGE,
+       COUNT(*) AS STATEMENTS, MIN(start_time) AS FIRST_AT, MAX(start_time) AS LAST_AT
+FROM query_history WHERE execution_status <> 'SUCCESS' GROUP BY 1, 2, 3
+"""
+
+SESSION_COST_SUMMARY_SQL = """
+SELECT session_id AS SESSION_ID, COUNT(*) AS STATEMENTS, COUNT(*) FILTER (WHERE execution_status <> 'SUCCESS') AS FAILED,
+       SUM(total_elapsed_time) AS TOTAL_MS, MIN(start_time) AS FIRST_AT, MAX(start_time) AS LAST_AT,
+       COUNT(DISTINCT query_tag) AS TAGS, COUNT(*) FILTER (WHERE query_tag IS NULL OR query_tag = '') AS UNTAGGED
+FROM query_history GROUP BY 1
+"""
+
+RECENT_QUERIES_TOPK_SQL = """
+SELECT query_id AS QUERY_ID, query_text AS QUERY_TEXT, start_time AS START_TIME, total_elapsed_time / 1000.0 AS SECONDS
+FROM query_history WHERE query_tag = 'etl_ingest' ORDER BY start_time DESC, query_id LIMIT 10
+"""
+
+TAG_VARIANTS_REPORT_SQL = """
+WITH t AS (
+  SELECT query_tag, COUNT(*) AS STATEMENTS, SUM(total_elapsed_time) AS TOTAL_MS,
+         lower(regexp_replace(query_tag, '^\\s+|\\s+$', '', 'g')) AS NORMAL_TAG
+  FROM query_history WHERE query_tag IS NOT NULL GROUP BY query_tag)
+SELECT NORMAL_TAG, query_tag AS QUERY_TAG, STATEMENTS, TOTAL_MS FROM t
+WHERE NORMAL_TAG IN (SELECT NORMAL_TAG FROM t GROUP BY 1 HAVING COUNT(*) >= 2)
+"""

@@ -118,3 +118,11 @@ def validation_report(spark: SparkSession, relations, table_name: str, minimum:
         log.warning("column %s holds no JSON", column)
     rows += [("total_rows", column, total, ok), ("non_null_json", column, non_null, ok), ("has_user_id", column, has_user, ok)]
     return spark.createDataFrame(rows, "CHECK string, SUBJECT string, VALUE bigint, OK boolean")
+
+
+# Reference SQL (DuckDB, tables registered as views by name).
+TABLE_KEY_INTEGRITY_SQL = """
+SELECT id AS ID, SUM(n) AS ROWS, COUNT(*) AS DISTINCT_ROWS
+FROM (SELECT id, name, country, event_type, event_date, event_metadata, COUNT(*) AS n FROM parent_events GROUP BY ALL)
+GROUP BY id HAVING id IS NULL OR SUM(n) > 1
+"""

@@ -105,3 +105,53 @@ def recorded_rows(runs: DataFrame) -> DataFrame:
     ok = runs.filter(F.col("status") == "success")
     key = F.struct(F.col("started_at"), F.col("etl_result.rows_staged"))
     return ok.groupBy(F.col("file").alias("FILE")).agg(F.max_by(F.col("etl_result.rows_staged"), key).alias("RECORDED"))
+
+
+# Reference SQL (DuckDB, tables registered as views by name) for the reports above.
+RUN_OUTCOMES_DAILY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM run_records)
+SELECT CAST(timezone('UTC', started_at) AS DATE) AS RUN_DATE, COUNT(*) AS ATTEMPTS,
+       COUNT(*) FILTER (WHERE status = 'success') AS SUCCESSES, COUNT(*) FILTER (WHERE status = 'error') AS ERRORS,
+       COUNT(*) FILTER (WHERE status = 'pending') AS PENDING, COUNT(DISTINCT file) AS FILES,
+       AVG(CASE WHEN status = 'success' THEN (epoch_us(completed_at) - epoch_us(started_at)) / 1e6 END) AS AVG_SUCCESS_S
+FROM r GROUP BY 1
+"""
+
+RUN_LOG_LATEST_STATUS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM run_records),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY file ORDER BY started_at DESC,
+         CASE status WHEN 'success' THEN 0 WHEN 'error' THEN 1 WHEN 'pending' THEN 2 ELSE 3 END) AS rn
+  FROM r)
+SELECT file AS FILE, COUNT(*) AS ATTEMPTS, MAX(started_at) AS LAST_STARTED_AT,
+       MAX(CASE WHEN rn = 1 THEN status END) AS LAST_STATUS, bool_or(status = 'success') AS EVER_SUCCEEDED,
+       MAX(CASE WHEN rn = 1 THEN (epoch_us(completed_at) - epoch_us(started_at)) / 1e6 END) AS LAST_DURATION_S
+FROM ranked GROUP BY file
+"""
+
+RETRY_CANDIDATES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM run_records),
+e AS (SELECT file, COUNT(*) AS ERRORS, MAX(started_at) AS LAST_ERROR_AT FROM r WHERE status = 'error' GROUP BY 1),
+le AS (SELECT r.file, MIN(r.error) AS LAST_ERROR FROM r JOIN e ON r.file = e.file AND r.started_at = e.LAST_ERROR_AT
+       WHERE r.status = 'error' GROUP BY 1),
+s AS (SELECT file, MAX(started_at) AS last_ok FROM r WHERE status = 'success' GROUP BY 1)
+SELECT e.file AS FILE, e.ERRORS, e.LAST_ERROR_AT, le.LAST_ERROR
+FROM e LEFT JOIN le USING (file) LEFT JOIN s USING (file)
+WHERE (s.last_ok IS NULL OR s.last_ok <= e.LAST_ERROR_AT) AND e.file NOT IN (SELECT object_key FROM processed_marks)
+"""
+
+RUN_LOG_FLATTEN_SQL = """
+SELECT file AS FILE, started_at AS STARTED_AT, etl_result.duration_seconds AS DURATION_S,
+       etl_result.rows_staged AS ROWS_STAGED, etl_result.merge_result.merge_result AS MERGED,
+       etl_result.merge_result.total_rows AS TOTAL_ROWS,
+       array_to_string(list_transform(etl_result.schema, lambda x: concat_ws(':', x.column_name, x.column_type)), ',') AS SCHEMA_TEXT,
+       array_to_string(etl_result.views_created, ',') AS VIEWS, etl_result.validation_report IS NOT NULL AS HAS_REPORT
+FROM run_records WHERE status = 'success'
+"""
+
+RECORDED_SCHEMA_VARIANTS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM run_records WHERE status = 'success')
+SELECT array_to_string(list_transform(etl_result.schema, lambda x: concat_ws(':', x.column_name, x.column_type)), ',') AS SCHEMA_TEXT,
+       COUNT(*) AS RUNS, COUNT(DISTINCT file) AS FILES, MIN(started_at) AS FIRST_AT, MAX(started_at) AS LAST_AT
+FROM r GROUP BY 1
+"""
