@@ -508,16 +508,12 @@ def land_csv_files(spark, data_dir, target_dir=None, compress=False):
 
 def gzip_roundtrip_stage(spark, data_dir, target_dir=None):
     """Stage every data file from a gzip-compressed copy of it."""
-    from eventide.sources.landing import land_files, read_landed_files
+    from eventide.sources.landing import land_files, read_compressed_files
     lines, objects = _lines(spark, data_dir), _objects(spark, data_dir)
     target = target_dir or run_dir(spark, "landing-gz")
     files = data_files(objects).select("object_key")
     written = land_files(spark, lines, objects, target, compress=True, keys=files)
-    with_content = written.filter(F.col("BYTES") > 0).select("OBJECT_KEY")
-    paths = [f"{target}/{r['OBJECT_KEY']}.gz" for r in with_content.toLocalIterator()]
-    if not paths:
-        return spark.createDataFrame([], "OBJECT_KEY string, " + ", ".join(f"{c} string" for c in EVENT_COLUMNS))
-    records = read_landed_files(spark, paths, target)
+    records = read_compressed_files(spark, written.select(F.col("OBJECT_KEY").alias("object_key")), target)
     return accepted_records(records).select("OBJECT_KEY", *EVENT_COLUMNS)
 
 

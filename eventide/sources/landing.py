@@ -113,39 +113,60 @@ def ends_inside_quotes(text: str) -> bool:
     return last is not None and last.startswith('"') and _OPEN_QUOTED.fullmatch(last) is not None
 
 
-def _reassemble(batches):
-    """Join physical lines into CSV records, per file, in file order."""
-    path, line_no, start, parts = None, 0, 0, []
-    for pdf in batches:
-        keys, nos, recs = [], [], []
-        for p, value in zip(pdf["path"], pdf["value"]):
-            if p != path:
-                if parts:
-                    keys.append(path); nos.append(start); recs.append("\n".join(parts))
-                path, line_no, parts = p, 0, []
+def _records_of_stream(stream, chunk_bytes: int = 1 << 20):
+    """(line_no, record) pairs of a byte stream: lines split on b'\\n' only, quoted breaks re-joined."""
+    line_no, start, parts, rest = 0, 0, [], b""
+    while True:
+        chunk = stream.read(chunk_bytes)
+        if not chunk:
+            break
+        pieces = (rest + chunk).split(b"\n")
+        rest = pieces.pop()
+        for raw in pieces:
             line_no += 1
             if not parts:
                 start = line_no
-            parts.append(value)
+            parts.append(raw.decode("utf-8"))
             text = "\n".join(parts)
             if not ends_inside_quotes(text):
-                keys.append(path); nos.append(start); recs.append(text)
+                yield start, text
                 parts = []
-        yield pd.DataFrame({"path": keys, "line_no": nos, "record": recs}, columns=["path", "line_no", "record"])
+    if rest:
+        line_no += 1
+        if not parts:
+            start = line_no
+        parts.append(rest.decode("utf-8"))
     if parts:
-        yield pd.DataFrame({"path": [path], "line_no": [start], "record": ["\n".join(parts)]})
+        yield start, "\n".join(parts)
 
 
-def read_landed_files(spark: SparkSession, paths: list[str] | str, root: str) -> DataFrame:
-    """Records of gzip-compressed CSV files as object_key, line_no, record.
-
-    Lines are split on '\\n' only, then joined back into records where a line
-    break falls inside quotes. A compressed file cannot be split, so one task
-    reads it from start to end in order, streaming line by line.
+def _gzip_reader(root: str, batch_rows: int = 10000):
+    def read(batches):
+        fs, base = _filesystem(root)
+        for pdf in batches:
+            for key in pdf["object_key"]:
+                out = {"object_key": [], "line_no": [], "record": []}
+                with fs.open_input_stream(f"{base}/{key}.gz", compression="gzip") as stream:
+                    for line_no, record in _records_of_stream(stream):
+                        out["object_key"].append(key)
+                        out["line_no"].append(line_no)
+                        out["record"].append(record)
+                        if len(out["record"]) >= batch_rows:
+                            yield pd.DataFrame(out)
+                            out = {"object_key": [], "line_no": [], "record": []}
+                if out["record"]:
+                    yield pd.DataFrame(out)
+    return read
+
+
+def read_compressed_files(spark: SparkSession, keys: DataFrame, root: str) -> DataFrame:
+    """Records (object_key, line_no, record) of the gzip copies ``<root>/<key>.gz`` of ``keys``.
+
+    Each file is decompressed and streamed by one task (gzip cannot be split),
+    so no file is held in memory whole. Files are read by name, so names that
+    Spark's own file listing treats as hidden (a leading '_') are read too.
     """
-    lines = spark.read.option("lineSep", "\n").text(paths).select(F.col("_metadata.file_path").alias("path"), F.col("value"))
-    recs = lines.mapInPandas(_reassemble, "path string, line_no bigint, record string")
-    prefix = root.rstrip("/") + "/"
-    key = F.regexp_replace(F.regexp_replace(F.col("path"), r"^file:(//)?", ""), r"\.gz$", "")
-    base = re.sub(r"^file:(//)?", "", prefix)
-    return recs.select(F.substring(key, len(base) + 1, 1 << 30).alias("object_key"), "line_no", "record")
+    configure(spark)
+    parts = max(1, spark.sparkContext.defaultParallelism)
+    return keys.select("object_key").repartition(parts, "object_key").mapInPandas(
+        _gzip_reader(root), "object_key string, line_no bigint, record string")
