@@ -133,3 +133,13 @@ def test_stream_latest_version_per_id(spark, medium, model):
     assert as_rows(got) == Counter(ref.row_key(r) for r, _ in latest.values())
     files = {r["ID"]: r["SOURCE_FILE"] for r in got.select("ID", "SOURCE_FILE").collect()}
     assert files == {k: f for k, (_, f) in latest.items()}
+
+
+def test_batch_load_on_tables_with_nulls_and_repeats(spark, data_root):
+    folder = f"{data_root}/odd"
+    odd = Model(spark, folder)
+    want = Counter(ref.row_key(r) for r in odd.load(odd.order, odd.base))
+    assert as_rows(jobs.etl_batch_load(spark, folder)) == want
+    pending = [k for k in odd.order if k not in odd.marked]
+    got = {r["FILE"]: r["REASON"] for r in jobs.failed_file_isolation(spark, folder).collect()}
+    assert got == odd.failures(pending)
