@@ -17,11 +17,21 @@ from pyspark.sql import functions as F
 from eventide.operators.staging import EVENT_COLUMNS
 
 
+def keep_unmatched(target: DataFrame, keys: DataFrame) -> DataFrame:
+    """Target rows whose ID is not among ``keys``.
+
+    NULL-key rows can never match, so they bypass the join: a shuffled join
+    would otherwise send every one of them to the same task.
+    """
+    null_rows = target.filter(F.col("ID").isNull()).select(*EVENT_COLUMNS)
+    keyed = target.filter(F.col("ID").isNotNull()).join(keys, "ID", "left_anti").select(*EVENT_COLUMNS)
+    return keyed.unionByName(null_rows)
+
+
 def upsert(target: DataFrame, batch: DataFrame) -> DataFrame:
     """One merge: target rows whose ID is not in the batch, plus the whole batch."""
     keys = batch.filter(F.col("ID").isNotNull()).select("ID").distinct()
-    kept = target.join(keys, "ID", "left_anti")
-    return kept.select(*EVENT_COLUMNS).unionByName(batch.select(*EVENT_COLUMNS))
+    return keep_unmatched(target, keys).unionByName(batch.select(*EVENT_COLUMNS))
 
 
 def latest_per_key(batches: DataFrame, order_col: str = "SEQ", extra=()) -> DataFrame:
@@ -43,8 +53,7 @@ def load_in_order(target: DataFrame, batches: DataFrame, order_col: str = "SEQ")
     """
     latest = latest_per_key(batches, order_col)
     null_keys = batches.filter(F.col("ID").isNull()).select(*EVENT_COLUMNS)
-    kept = target.join(latest.select("ID"), "ID", "left_anti").select(*EVENT_COLUMNS)
-    return kept.unionByName(latest).unionByName(null_keys)
+    return keep_unmatched(target, latest.select("ID")).unionByName(latest).unionByName(null_keys)
 
 
 def row_fingerprint(prefix: str = "") -> F.Column:

@@ -44,23 +44,15 @@ def type_records(staged: DataFrame, keep=()) -> DataFrame:
 def file_failures(typed: DataFrame) -> DataFrame:
     """FILE and REASON for each file that fails: invalid_key, else duplicate_key.
 
-    Both checks are aggregations with map-side combining, so one very large
-    file or a hot key costs no more than its share of the scan.
+    One pass over the records: counts per (file, key) are combined map-side,
+    then reduced per file, so a very large file or a hot key costs no more
+    than its share of the scan.
     """
-    invalid = typed.groupBy("OBJECT_KEY").agg(F.count_if("BAD_KEY").alias("bad"))
-    dup = (
-        typed.filter(F.col("ID").isNotNull())
-        .groupBy("OBJECT_KEY", "ID").count().filter(F.col("count") > 1)
-        .select("OBJECT_KEY").distinct().withColumn("dup", F.lit(True))
-    )
-    return (
-        invalid.join(dup, "OBJECT_KEY", "full_outer")
-        .select(
-            F.col("OBJECT_KEY").alias("FILE"),
-            F.when(F.col("bad") > 0, F.lit("invalid_key")).when(F.col("dup"), F.lit("duplicate_key")).alias("REASON"),
-        )
-        .filter(F.col("REASON").isNotNull())
-    )
+    per_key = typed.groupBy("OBJECT_KEY", "ID").agg(F.count("*").alias("n"), F.count_if("BAD_KEY").alias("bad"))
+    per_file = per_key.groupBy("OBJECT_KEY").agg(
+        F.sum("bad").alias("bad"), F.max(F.col("ID").isNotNull() & (F.col("n") > 1)).alias("dup"))
+    reason = F.when(F.col("bad") > 0, F.lit("invalid_key")).when(F.col("dup"), F.lit("duplicate_key"))
+    return per_file.select(F.col("OBJECT_KEY").alias("FILE"), reason.alias("REASON")).filter(F.col("REASON").isNotNull())
 
 
 def strict_typed_batch(staged: DataFrame) -> DataFrame:

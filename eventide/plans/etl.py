@@ -95,6 +95,15 @@ def run_load(
     order = ordered_files(objects, files)
     chosen = lines.join(order.select(F.col("OBJECT_KEY").alias("object_key")), "object_key", "left_semi")
 
+    try:
+        result = _steps(spark, steps, table, lines, objects, base, order, chosen, validate, minimum_rows, start)
+    finally:
+        steps.flush()
+    result.end_time = dt.datetime.now(dt.timezone.utc)
+    return result
+
+
+def _steps(spark, steps, table, lines, objects, base, order, chosen, validate, minimum_rows, start) -> LoadResult:
     with steps.step("infer"):
         schema = detect_schema(chosen)
     with steps.step("create"):
@@ -107,18 +116,9 @@ def run_load(
         failures = file_failures(typed).persist(StorageLevel.MEMORY_AND_DISK)
         loadable = typed.join(failures.select(F.col("FILE").alias("OBJECT_KEY")), "OBJECT_KEY", "left_anti")
         before = table.read()
-        keys = loadable.filter(F.col("ID").isNotNull()).select("ID").distinct()
-        replaced = before.join(keys, "ID", "left_semi").count()
+        merge_result = merge_summary(before, loadable)
         table.write(load_in_order(before, loadable))
-        merged = loadable.select(F.count_distinct("ID").alias("k"), F.count_if(F.col("ID").isNull()).alias("z")).first()
-        matched = keys.join(before.select("ID"), "ID", "left_semi").count()
-        total = table.read().count()
-        merge_result = {
-            "merge_result": int(merged["k"] + merged["z"]),
-            "total_rows": int(total),
-            "updated": int(replaced),
-            "inserted": int(merged["k"] + merged["z"] - matched),
-        }
+        failures.unpersist()
     with steps.step("publish"):
         views = publish_default_views(table)
     with steps.step("cleanup"):
@@ -129,10 +129,27 @@ def run_load(
             relations = [(table.name, table.qualified)] + [(v, table.view_name(v)) for v in views]
             result.validation = validation_report(spark, relations, table.qualified, minimum_rows)
             result.sample = [r.asDict() for r in table.read().limit(3).select("ID", "NAME", "COUNTRY", "EVENT_TYPE").collect()]
-    result.end_time = dt.datetime.now(dt.timezone.utc)
     return result
 
 
+def merge_summary(before: DataFrame, loadable: DataFrame) -> dict:
+    """Rows merged, table rows replaced, rows inserted and the total after the load, in one job."""
+    base_keys = before.filter(F.col("ID").isNotNull()).groupBy("ID").agg(F.count("*").alias("n"))
+    batch_keys = loadable.filter(F.col("ID").isNotNull()).select("ID").distinct()
+    per_key = batch_keys.join(base_keys, "ID", "left").agg(
+        F.count("*").alias("keys"), F.count("n").alias("matched"), F.coalesce(F.sum("n"), F.lit(0)).alias("replaced"))
+    nulls = loadable.filter(F.col("ID").isNull()).select(F.count("*")).scalar()
+    total = before.select(F.count("*")).scalar()
+    row = per_key.select("*", nulls.alias("nulls"), total.alias("total")).first()
+    merged = row["keys"] + row["nulls"]
+    return {
+        "merge_result": int(merged),
+        "total_rows": int(row["total"] - row["replaced"] + merged),
+        "updated": int(row["replaced"]),
+        "inserted": int(merged - row["matched"]),
+    }
+
+
 def _empty_schema() -> str:
     return "ID bigint, NAME string, COUNTRY string, EVENT_TYPE string, EVENT_DATE date, EVENT_METADATA variant"
 

@@ -25,7 +25,7 @@ from eventide.operators.typing import file_failures, strict_typed_batch, type_re
 from eventide.plans.etl import DEFAULT_TAG, base_table, ordered_files, run_load, typed_file_records
 from eventide.plans.store import EventTable
 from eventide.session import configure, run_dir
-from eventide.sources.tables import read_table, spread
+from eventide.sources.tables import materialize, read_table, spread
 
 log = logging.getLogger(__name__)
 
@@ -366,8 +366,8 @@ def failed_file_isolation(spark, data_dir):
 
 def batch_change_classification(spark, data_dir):
     lines, objects = _lines(spark, data_dir), _objects(spark, data_dir)
-    typed = typed_file_records(lines, ordered_files(objects))
-    return landed.change_classification(lines, objects, parent(spark, data_dir), file_failures(typed))
+    typed = materialize(typed_file_records(lines, ordered_files(objects)))
+    return landed.change_classification(typed, parent(spark, data_dir), file_failures(typed))
 
 
 # ---- merging --------------------------------------------------------------------------
@@ -414,7 +414,7 @@ def final_table_after_all_files(spark, data_dir):
 def merge_counts_per_file(spark, data_dir):
     lines, objects = _lines(spark, data_dir), _objects(spark, data_dir)
     order = ordered_files(objects)
-    typed = typed_file_records(lines, order)
+    typed = materialize(typed_file_records(lines, order))
     failures = file_failures(typed)
     files = order.join(failures.select(F.col("FILE").alias("OBJECT_KEY"), F.lit(True).alias("FAILED")), "OBJECT_KEY", "left")
     files = files.withColumn("FAILED", F.coalesce("FAILED", F.lit(False)))
@@ -448,6 +448,22 @@ SPARK_TYPES = {"INTEGER": "bigint", "FLOAT": "double", "DATE": "date", "VARIANT"
 
 # ---- custom views ---------------------------------------------------------------------
 
+def _log_previews(source: DataFrame, previews: list) -> None:
+    """Log each create request's match count and three matching keys: one scan and one small job."""
+    if not previews:
+        return
+    counts = source.agg(*[F.count_if(F.coalesce(F.expr(p), F.lit(False))).alias(f"c{i}") for i, (_, _, p) in enumerate(previews)]).first()
+    samples = None
+    for i, (_, _, p) in enumerate(previews):
+        part = source.filter(F.expr(p)).select(F.lit(i).alias("i"), "ID").limit(3)
+        samples = part if samples is None else samples.unionByName(part)
+    shown: dict[int, list] = {}
+    for row in samples.collect():
+        shown.setdefault(row["i"], []).append(row["ID"])
+    for i, (rid, name, _) in enumerate(previews):
+        log.info("view request %s (%s): %s matching rows, e.g. ids %s", rid, name, counts[f"c{i}"], shown.get(i, []))
+
+
 def publish_custom_views(spark, data_dir, default_table="PARENT_EVENTS"):
     """Apply view requests in order; list the views left at the end with match counts.
 
@@ -462,6 +478,7 @@ def publish_custom_views(spark, data_dir, default_table="PARENT_EVENTS"):
     requests = _t(spark, data_dir, "view_requests").orderBy("request_id").collect()
     views: dict[str, dict] = {}
     failures = []
+    previews = []
     for r in requests:
         name = (r["view_name"] or "").upper()
         if not valid_view_name(name):
@@ -486,8 +503,10 @@ def publish_custom_views(spark, data_dir, default_table="PARENT_EVENTS"):
             continue
         views[name] = {"SOURCE_TABLE": src, "FILTER_CONDITION": r["filter_condition"], "FLATTENED": flatten,
                        "CREATED": r["requested_at"], "predicate": predicate}
+        previews.append((r["request_id"], name, predicate))
     for rid, why in failures:
         log.warning("view request %s failed: %s", rid, why)
+    _log_previews(source, previews)
     if not views:
         return spark.createDataFrame([], "VIEW_NAME string, SOURCE_TABLE string, FILTER_CONDITION string, FLATTENED boolean, CREATED timestamp, ROW_COUNT bigint")
     names = sorted(views)

@@ -134,7 +134,6 @@ class StepLog:
         finally:
             self.rows.append((self.run_id, name, self.tag, start, int((time.perf_counter() - t0) * 1000)))
             sc.removeJobTag(self.tag)
-            self.flush()
 
     def flush(self) -> None:
         if self.rows:

@@ -23,3 +23,17 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= want:
         return df
     return df.repartition(want)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where a costly intermediate result (parsed records) feeds several
+    later steps; a lost executor re-reads the checkpoint instead of
+    re-parsing the input.
+    """
+    shared = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None and shared:
+        sc.setCheckpointDir(shared)
+    return df.checkpoint(eager=True)
