@@ -449,23 +449,26 @@ SPARK_TYPES = {"INTEGER": "bigint", "FLOAT": "double", "DATE": "date", "VARIANT"
 # ---- custom views ---------------------------------------------------------------------
 
 def _log_previews(source: DataFrame, previews: list) -> None:
-    """Log each create request's match count and three matching keys: one scan and one small job."""
+    """Log each create request's match count (all in one scan) and three matching keys.
+
+    ``take`` scans partitions incrementally and stops once it has its rows,
+    so a preview touches a few partitions however large the table is.
+    """
     if not previews:
         return
     counts = source.agg(*[F.count_if(F.coalesce(F.expr(p), F.lit(False))).alias(f"c{i}") for i, (_, _, p) in enumerate(previews)]).first()
-    samples = None
-    for i, (_, _, p) in enumerate(previews):
-        part = source.filter(F.expr(p)).select(F.lit(i).alias("i"), "ID").limit(3)
-        samples = part if samples is None else samples.unionByName(part)
-    shown: dict[int, list] = {}
-    for row in samples.collect():
-        shown.setdefault(row["i"], []).append(row["ID"])
-    for i, (rid, name, _) in enumerate(previews):
-        log.info("view request %s (%s): %s matching rows, e.g. ids %s", rid, name, counts[f"c{i}"], shown.get(i, []))
+    for i, (rid, name, p) in enumerate(previews):
+        sample = [r["ID"] for r in source.filter(F.expr(p)).select("ID").take(3)]
+        log.info("view request %s (%s): %s matching rows, e.g. ids %s", rid, name, counts[f"c{i}"], sample)
 
 
 def publish_custom_views(spark, data_dir, default_table="PARENT_EVENTS"):
-    """Apply view requests in order; list the views left at the end with match counts.
+    """Apply view requests in order; list the views left at the end with match counts."""
+    return apply_view_requests(spark, data_dir, default_table)[1]
+
+
+def apply_view_requests(spark, data_dir, default_table="PARENT_EVENTS"):
+    """Apply view requests in order; returns the table and the views left with match counts.
 
     Requests are metadata (tens of rows), so they are applied one by one on the
     driver; the preview counts of all creates, and the final counts of all
@@ -499,7 +502,7 @@ def publish_custom_views(spark, data_dir, default_table="PARENT_EVENTS"):
             select = ev.flatten_select_sql() if flatten else "*"
             table.publish_view(name, select, predicate, secure=True)
         except (AnalysisException, ParseException) as err:
-            failures.append((r["request_id"], str(err).splitlines()[0]))
+            failures.append((r["request_id"], (str(err).strip().splitlines() or [type(err).__name__])[0]))
             continue
         views[name] = {"SOURCE_TABLE": src, "FILTER_CONDITION": r["filter_condition"], "FLATTENED": flatten,
                        "CREATED": r["requested_at"], "predicate": predicate}
@@ -508,13 +511,13 @@ def publish_custom_views(spark, data_dir, default_table="PARENT_EVENTS"):
         log.warning("view request %s failed: %s", rid, why)
     _log_previews(source, previews)
     if not views:
-        return spark.createDataFrame([], "VIEW_NAME string, SOURCE_TABLE string, FILTER_CONDITION string, FLATTENED boolean, CREATED timestamp, ROW_COUNT bigint")
+        return table, spark.createDataFrame([], "VIEW_NAME string, SOURCE_TABLE string, FILTER_CONDITION string, FLATTENED boolean, CREATED timestamp, ROW_COUNT bigint")
     names = sorted(views)
     counts = source.agg(*[F.count_if(F.coalesce(F.expr(views[n]["predicate"]), F.lit(False))).alias(f"c{i}") for i, n in enumerate(names)]).first()
     rows = [(n, views[n]["SOURCE_TABLE"], views[n]["FILTER_CONDITION"], views[n]["FLATTENED"], views[n]["CREATED"], int(counts[f"c{i}"]))
             for i, n in enumerate(names)]
     out = spark.createDataFrame(rows, "VIEW_NAME string, SOURCE_TABLE string, FILTER_CONDITION string, FLATTENED boolean, CREATED timestamp, ROW_COUNT bigint")
-    return out.orderBy(F.desc("CREATED"))
+    return table, out.orderBy(F.desc("CREATED"))
 
 
 # ---- landing area as files ------------------------------------------------------------
@@ -619,3 +622,30 @@ def statement_runtime_model(spark, data_dir):
 def load_failure_risk(spark, data_dir):
     from eventide.operators.models import load_failure_risk as fit
     return fit(_t(spark, data_dir, "run_records"), _lines(spark, data_dir), _objects(spark, data_dir))
+
+
+def view_inventory(spark, data_dir):
+    """Views left after applying the view requests, read back from the catalog, newest first.
+
+    TABLE_NAME, IS_SECURE (the stored 'secure' property) and CREATED (the
+    time of the request that last created the view).
+    """
+    table, views = apply_view_requests(spark, data_dir)
+    listed = {r["viewName"].upper() for r in spark.sql(f"SHOW VIEWS IN `{table.database}`").collect()}
+    rows = []
+    for r in views.select("VIEW_NAME", "CREATED").collect():
+        if r["VIEW_NAME"] not in listed:
+            continue
+        props = dict((p[0], p[1]) for p in spark.sql(f"SHOW TBLPROPERTIES {table.view_name(r['VIEW_NAME'])}").collect())
+        rows.append((r["VIEW_NAME"], props.get("secure") == "true", r["CREATED"]))
+    out = spark.createDataFrame(rows, "TABLE_NAME string, IS_SECURE boolean, CREATED timestamp")
+    return out.orderBy(F.desc("CREATED"), "TABLE_NAME")
+
+
+def merge_metrics(spark, data_dir):
+    """Rows merged, updated and inserted, and the table total, for a batch load of every data file."""
+    result = run_load(spark, _lines(spark, data_dir), _objects(spark, data_dir), parent(spark, data_dir), validate=False)
+    m = result.merge_result
+    return spark.createDataFrame(
+        [(m["merge_result"], m["inserted"], m["updated"], m["total_rows"], result.rows_staged)],
+        "MERGE_RESULT bigint, INSERTED bigint, UPDATED bigint, TOTAL_ROWS bigint, ROWS_STAGED bigint")
