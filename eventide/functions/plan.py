@@ -16,3 +16,22 @@ def with_columns_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """
     packed = F.struct(*[c.alias(name) for name, c in columns.items()])
     return df.select("*", F.inline(F.array(packed)))
+
+
+def top_k_per_group(df: DataFrame, group_cols: list[str], order_cols: list[Column], k: int,
+                    rank_col: str = "RANK", buckets: int = 64, bucket_key: Column | None = None) -> DataFrame:
+    """The first ``k`` rows of each group in the given order, with their 1-based rank.
+
+    Exact, and safe for a group holding most of the rows: rows are first
+    ranked within (group, hash bucket), where each bucket keeps at most ``k``
+    rows, and only those survivors are ranked per group. The order must be
+    total (end it with a unique column) for ties to resolve the same way.
+    """
+    from pyspark.sql import Window
+
+    key = bucket_key if bucket_key is not None else F.xxhash64(*[F.col(c) for c in df.columns])
+    salted = df.withColumn("_bucket", F.pmod(key, F.lit(buckets)))
+    first = Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols)
+    survivors = salted.withColumn("_r", F.row_number().over(first)).filter(F.col("_r") <= k).drop("_r", "_bucket")
+    final = Window.partitionBy(*group_cols).orderBy(*order_cols)
+    return survivors.withColumn(rank_col, F.row_number().over(final)).filter(F.col(rank_col) <= k)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.csv import strip_ws
+from eventide.functions.plan import top_k_per_group
 
 DEFAULT_TAG = "etl_ingest"
 def failed():
@@ -46,9 +47,10 @@ def cost_by_tag_daily(history: DataFrame) -> DataFrame:
 
 
 def slowest_statements_topk(history: DataFrame, k: int = 5) -> DataFrame:
-    rank = Window.partitionBy("query_tag").orderBy(F.desc("total_elapsed_time"), F.asc("query_id"))
-    ranked = history.select("query_tag", "query_id", "total_elapsed_time", "start_time").withColumn("RANK", F.row_number().over(rank))
-    return ranked.filter(F.col("RANK") <= k).select(
+    rows = history.select("query_tag", "query_id", "total_elapsed_time", "start_time")
+    ranked = top_k_per_group(rows, ["query_tag"], [F.desc("total_elapsed_time"), F.asc("query_id")], k,
+                             bucket_key=F.xxhash64("query_id"))
+    return ranked.select(
         F.col("query_tag").alias("QUERY_TAG"), F.col("RANK").cast("int"), F.col("query_id").alias("QUERY_ID"),
         F.col("total_elapsed_time").alias("ELAPSED_MS"), F.col("start_time").alias("START_TIME"),
     )

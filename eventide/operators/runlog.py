@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.functions.plan import top_k_per_group
+
 def status_order():
     return F.when(F.col("status") == "success", 0).when(F.col("status") == "error", 1).when(F.col("status") == "pending", 2).otherwise(3)
 
@@ -92,12 +94,12 @@ def schema_variants(runs: DataFrame) -> DataFrame:
 
 def error_alerts(runs: DataFrame, threshold: int = 3) -> DataFrame:
     """Files with at least ``threshold`` errors and the time of their third one."""
-    errs = distinct_runs(runs).filter(F.col("status") == "error").select("file", "started_at")
-    order = Window.partitionBy("file").orderBy("started_at")
-    nth = errs.withColumn("n", F.row_number().over(order))
-    return nth.groupBy(F.col("file").alias("FILE")).agg(
-        F.count("*").alias("ERRORS"), F.min(F.when(F.col("n") == threshold, F.col("started_at"))).alias("THIRD_ERROR_AT")
-    ).filter(F.col("ERRORS") >= threshold)
+    errs = distinct_runs(runs).filter(F.col("status") == "error")
+    totals = errs.groupBy(F.col("file").alias("FILE")).agg(F.count("*").alias("ERRORS")).filter(F.col("ERRORS") >= threshold)
+    first = top_k_per_group(errs.select("file", "started_at", F.xxhash64(*errs.columns).alias("h")), ["file"],
+                            [F.asc("started_at"), F.asc("h")], threshold, rank_col="n", bucket_key=F.col("h"))
+    nth = first.filter(F.col("n") == threshold).select(F.col("file").alias("FILE"), F.col("started_at").alias("THIRD_ERROR_AT"))
+    return totals.join(nth, "FILE", "left")
 
 
 def recorded_rows(runs: DataFrame) -> DataFrame:
