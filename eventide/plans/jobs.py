@@ -385,18 +385,18 @@ def _checked_batch(batch: DataFrame) -> DataFrame:
 
 
 def upsert_full_export(spark, data_dir):
-    batch = _checked_batch(_full_export_batch(spark, data_dir))
+    """The event table after upserting the full export, written as a new table version."""
+    batch = materialize(_checked_batch(_full_export_batch(spark, data_dir)))
     table = EventTable(spark, run_dir(spark, "upsert"))
-    table.write(parent(spark, data_dir))
-    table.write(upsert(table.read(), batch))
+    table.write(upsert(parent(spark, data_dir), batch))
     return table.read()
 
 
 def replay_is_noop(spark, data_dir):
-    batch = _checked_batch(_full_export_batch(spark, data_dir))
+    """The event table after upserting the full export twice; each application is a table version."""
+    batch = materialize(_checked_batch(_full_export_batch(spark, data_dir)))
     table = EventTable(spark, run_dir(spark, "replay"))
-    table.write(parent(spark, data_dir))
-    table.write(upsert(table.read(), batch))
+    table.write(upsert(parent(spark, data_dir), batch))
     table.write(upsert(table.read(), batch))
     return table.read()
 

@@ -62,10 +62,12 @@ def _writer(root: str, compress: bool):
                 stats[key][0] += len(data)
                 stats[key][1] += 1
         close()
-        yield pd.DataFrame(
-            {"OBJECT_KEY": list(stats), "BYTES": [v[0] for v in stats.values()], "RECORDS": [v[1] for v in stats.values()]},
-            columns=["OBJECT_KEY", "BYTES", "RECORDS"],
-        )
+        if stats:
+            yield pd.DataFrame({
+                "OBJECT_KEY": pd.Series(list(stats), dtype="object"),
+                "BYTES": pd.Series([v[0] for v in stats.values()], dtype="int64"),
+                "RECORDS": pd.Series([v[1] for v in stats.values()], dtype="int64"),
+            })
 
     return write
 
@@ -152,10 +154,10 @@ def _gzip_reader(root: str, batch_rows: int = 10000):
                         out["line_no"].append(line_no)
                         out["record"].append(record)
                         if len(out["record"]) >= batch_rows:
-                            yield pd.DataFrame(out)
+                            yield pd.DataFrame(out).astype({"line_no": "int64"})
                             out = {"object_key": [], "line_no": [], "record": []}
                 if out["record"]:
-                    yield pd.DataFrame(out)
+                    yield pd.DataFrame(out).astype({"line_no": "int64"})
     return read
 
 
