@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from eventide.functions.plan import with_columns_once
 from eventide.functions.typing import json_double, parse_json_value
-from eventide.operators.staging import EVENT_COLUMNS
 
 FLAT_COLUMNS = ("ID", "NAME", "COUNTRY", "EVENT_TYPE", "EVENT_DATE", "USER_ID", "SESSION_DURATION", "AMOUNT", "EVENT_METADATA")
 

@@ -8,7 +8,6 @@ write it below ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +16,11 @@ from pyspark.sql.utils import AnalysisException, ParseException
 
 from eventide.functions.predicates import json_paths_to_sql, valid_view_name
 from eventide.operators import activity, audit, events as ev, inference, landed, ledger, quality, runlog
-from eventide.operators.merge import load_in_order, merge_counts, upsert
+from eventide.operators.merge import merge_counts, upsert
 from eventide.operators.staging import (
-    EVENT_COLUMNS, accepted_records, data_file_lines, data_files, load_order, quarantined_records, stage_object,
+    EVENT_COLUMNS, accepted_records, data_file_lines, data_files, quarantined_records, stage_object,
 )
-from eventide.operators.typing import file_failures, strict_typed_batch, type_records
+from eventide.operators.typing import file_failures, strict_typed_batch
 from eventide.plans.etl import DEFAULT_TAG, base_table, ordered_files, run_load, typed_file_records
 from eventide.plans.store import EventTable
 from eventide.session import configure, run_dir

@@ -9,7 +9,6 @@ object-store paths alike; a retried task simply rewrites its files.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import re
 
