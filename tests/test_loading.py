@@ -143,3 +143,18 @@ def test_batch_load_on_tables_with_nulls_and_repeats(spark, data_root):
     pending = [k for k in odd.order if k not in odd.marked]
     got = {r["FILE"]: r["REASON"] for r in jobs.failed_file_isolation(spark, folder).collect()}
     assert got == odd.failures(pending)
+
+
+def test_second_watcher_run_retries_failures_and_changes_nothing(spark, medium, model):
+    from eventide.session import run_dir
+    state = run_dir(spark, "watch-twice")
+    first = jobs._watch(spark, medium, state)
+    rows_first = as_rows(first.table.read())
+    failed_first = first.run_log().filter("status = 'error'").count()
+    second = jobs._watch(spark, medium, state)
+    assert as_rows(second.table.read()) == rows_first
+    assert second.ledger().filter("batch_id >= 0").groupBy("object_key").count().filter("count > 1").count() == 0
+    pending = [k for k in model.order if k not in model.marked]
+    assert failed_first == len(model.failures(pending))
+    assert second.run_log().filter("status = 'error'").count() == 2 * failed_first
+    assert second.run_log().filter("status = 'success'").count() == first.run_log().filter("status = 'success'").count()
