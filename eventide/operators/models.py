@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from eventide.functions.csv import strip_ws
 from eventide.operators.audit import fingerprint
-from eventide.operators.staging import EXPECTED_HEADER, body_records, data_files, headers
-from eventide.operators.typing import type_records
+from eventide.functions.csv import load_null
+from eventide.operators.staging import EXPECTED_HEADER, body_records, data_files, field, headers
+from eventide.operators.typing import typed_keys
 
 log = logging.getLogger(__name__)
 
@@ -70,9 +71,8 @@ def file_features(lines: DataFrame, objects: DataFrame) -> DataFrame:
     body = body_records(chosen)
     per_file = body.groupBy("OBJECT_KEY").agg(
         F.count("*").alias("records"), F.count_if(F.col("N_FIELDS") != 6).alias("malformed"))
-    staged = body.filter(F.col("N_FIELDS") == 6).select("OBJECT_KEY", F.get(F.col("TOKENS"), 0).alias("ID"),
-                                                       *[F.lit(None).cast("string").alias(c) for c in ("NAME", "COUNTRY", "EVENT_TYPE", "EVENT_DATE", "EVENT_METADATA")])
-    typed = type_records(staged, keep=("OBJECT_KEY",))
+    staged = body.filter(F.col("N_FIELDS") == 6).select("OBJECT_KEY", load_null(field(0)).alias("ID"))
+    typed = typed_keys(staged, keep=("OBJECT_KEY",))
     keys = typed.groupBy("OBJECT_KEY").agg(F.count_if("BAD_KEY").alias("bad_keys"), F.count("ID").alias("keys"),
                                            F.count_distinct("ID").alias("distinct_keys"))
     head = headers(chosen).select("OBJECT_KEY", (F.col("HEADER_TEXT") != EXPECTED_HEADER).alias("odd_header"))

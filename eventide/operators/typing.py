@@ -41,6 +41,15 @@ def type_records(staged: DataFrame, keep=()) -> DataFrame:
     )
 
 
+def typed_keys(staged: DataFrame, keep=()) -> DataFrame:
+    """The kept columns plus ID (typed) and BAD_KEY, for jobs that read only the key."""
+    keep_cols = [k if isinstance(k, Column) else F.col(k) for k in keep]
+    base = staged.select(*keep_cols, F.col("ID"))
+    kept = base.columns[: len(keep_cols)]
+    parsed = with_columns_once(base, {"P_ID": parse_key(F.col("ID")), "BAD_KEY": bad_key(F.col("ID"))})
+    return parsed.select(*kept, F.col("P_ID").alias("ID"), "BAD_KEY")
+
+
 def file_failures(typed: DataFrame) -> DataFrame:
     """FILE and REASON for each file that fails: invalid_key, else duplicate_key.
 
