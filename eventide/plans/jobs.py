@@ -22,7 +22,7 @@ from eventide.operators.staging import (
 )
 from eventide.operators.typing import file_failures, strict_typed_batch
 from eventide.plans.etl import DEFAULT_TAG, base_table, ordered_files, run_load, typed_file_records
-from eventide.plans.store import EventTable
+from eventide.plans.store import EventTable, StepLog
 from eventide.session import configure, run_dir
 from eventide.sources.tables import materialize, read_table, spread
 
@@ -283,8 +283,17 @@ def scan_csv_by_header(spark, data_dir):
     return landed.scan_by_header(_lines(spark, data_dir))
 
 
-def quarantine_malformed_records(spark, data_dir):
-    return quarantined_records(_lines(spark, data_dir))
+def quarantine_malformed_records(spark, data_dir, target_dir=None):
+    """Write records without exactly six fields to their own table and stage the rest.
+
+    Returns the quarantine table as written; the accepted records are staged
+    into a private staging table next to it.
+    """
+    lines = _lines(spark, data_dir)
+    work = target_dir or run_dir(spark, "quarantine")
+    quarantined_records(lines).write.mode("overwrite").parquet(f"{work}/quarantine")
+    accepted_records(lines).select("OBJECT_KEY", "LINE_NO", *EVENT_COLUMNS).write.mode("overwrite").parquet(f"{work}/staging")
+    return spark.read.parquet(f"{work}/quarantine")
 
 
 def cast_failure_counts(spark, data_dir):
@@ -461,12 +470,12 @@ def _log_previews(source: DataFrame, previews: list) -> None:
         log.info("view request %s (%s): %s matching rows, e.g. ids %s", rid, name, counts[f"c{i}"], sample)
 
 
-def publish_custom_views(spark, data_dir, default_table="PARENT_EVENTS"):
+def publish_custom_views(spark, data_dir, default_table="PARENT_EVENTS", tag=DEFAULT_TAG):
     """Apply view requests in order; list the views left at the end with match counts."""
-    return apply_view_requests(spark, data_dir, default_table)[1]
+    return apply_view_requests(spark, data_dir, default_table, tag)[1]
 
 
-def apply_view_requests(spark, data_dir, default_table="PARENT_EVENTS"):
+def apply_view_requests(spark, data_dir, default_table="PARENT_EVENTS", tag=DEFAULT_TAG):
     """Apply view requests in order; returns the table and the views left with match counts.
 
     Requests are metadata (tens of rows), so they are applied one by one on the
@@ -474,9 +483,11 @@ def apply_view_requests(spark, data_dir, default_table="PARENT_EVENTS"):
     views, are each computed in one scan of the table.
     """
     configure(spark)
-    table = EventTable(spark, run_dir(spark, "custom-views"), default_table)
+    work = run_dir(spark, "custom-views")
+    table = EventTable(spark, work, default_table)
     table.write(parent(spark, data_dir))
     source = table.read()
+    steps = StepLog(spark, f"{work}/step_log", tag)
     requests = _t(spark, data_dir, "view_requests").orderBy("request_id").collect()
     views: dict[str, dict] = {}
     failures = []
@@ -487,7 +498,8 @@ def apply_view_requests(spark, data_dir, default_table="PARENT_EVENTS"):
             failures.append((r["request_id"], "invalid view name"))
             continue
         if r["action"] == "drop":
-            table.drop_view(name)
+            with steps.step("drop_view"):
+                table.drop_view(name)
             views.pop(name, None)
             continue
         src = (r["source_table"] or default_table).upper()
@@ -499,7 +511,8 @@ def apply_view_requests(spark, data_dir, default_table="PARENT_EVENTS"):
             source.filter(F.expr(predicate)).schema
             flatten = True if r["flatten_json"] is None else bool(r["flatten_json"])
             select = ev.flatten_select_sql() if flatten else "*"
-            table.publish_view(name, select, predicate, secure=True)
+            with steps.step("create_view"):
+                table.publish_view(name, select, predicate, secure=True)
         except (AnalysisException, ParseException) as err:
             failures.append((r["request_id"], (str(err).strip().splitlines() or [type(err).__name__])[0]))
             continue
@@ -508,7 +521,9 @@ def apply_view_requests(spark, data_dir, default_table="PARENT_EVENTS"):
         previews.append((r["request_id"], name, predicate))
     for rid, why in failures:
         log.warning("view request %s failed: %s", rid, why)
-    _log_previews(source, previews)
+    with steps.step("preview_views"):
+        _log_previews(source, previews)
+    steps.flush()
     if not views:
         return table, spark.createDataFrame([], "VIEW_NAME string, SOURCE_TABLE string, FILTER_CONDITION string, FLATTENED boolean, CREATED timestamp, ROW_COUNT bigint")
     names = sorted(views)
