@@ -584,13 +584,6 @@ def watch_restart_recovery(spark, data_dir, state_dir=None, files_per_commit=8,
     return w.ledger().filter(F.col("batch_id") >= 0).groupBy(F.col("object_key").alias("FILE")).agg(F.count("*").alias("MARKS"))
 
 
-def failed_file_isolation_run(spark, data_dir, state_dir=None):
-    """The failures a watcher run logged, as FILE and REASON."""
-    w = _watch(spark, data_dir, state_dir)
-    errs = w.run_log().filter(F.col("status") == "error")
-    return errs.select(F.col("file").alias("FILE"), F.regexp_extract("error", r"(invalid_key|duplicate_key)", 1).alias("REASON")).distinct()
-
-
 def stream_latest_version_per_id(spark, data_dir, state_dir=None):
     from eventide.streaming.sources import table_stream
     from eventide.streaming.streams import latest_version_per_id

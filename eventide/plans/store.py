@@ -38,13 +38,6 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created earlier in the same run."""
-    p, fs = hadoop_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 class EventTable:
     """The typed event table of one run, kept as numbered Parquet versions."""
 
