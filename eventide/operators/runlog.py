@@ -56,9 +56,9 @@ def retry_candidates(runs: DataFrame, marks: DataFrame) -> DataFrame:
     errors = runs.filter(F.col("status") == "error").groupBy("file").agg(
         F.count("*").alias("ERRORS"), F.max("started_at").alias("LAST_ERROR_AT"),
     )
-    last_error = runs.filter(F.col("status") == "error").join(
-        errors.select("file", "LAST_ERROR_AT"), "file"
-    ).filter(F.col("started_at") == F.col("LAST_ERROR_AT")).groupBy("file").agg(F.min("error").alias("LAST_ERROR"))
+    latest = errors.select("file", F.col("LAST_ERROR_AT").alias("started_at"))
+    last_error = runs.filter(F.col("status") == "error").join(latest, ["file", "started_at"]).groupBy("file").agg(
+        F.min("error").alias("LAST_ERROR"))
     successes = runs.filter(F.col("status") == "success").groupBy("file").agg(F.max("started_at").alias("last_ok"))
     marked = marks.select(F.col("object_key").alias("file")).distinct()
     return (
