@@ -555,11 +555,13 @@ def gzip_roundtrip_stage(spark, data_dir, target_dir=None):
 
 # ---- the file watcher and streams -----------------------------------------------------
 
-def _watch(spark, data_dir, state=None, once=True, poll_seconds=60, files_per_commit=None, interrupt_after=None):
+def _watch(spark, data_dir, state=None, once=True, poll_seconds=60, files_per_commit=None, interrupt_after=None,
+           compact_every=32):
     from eventide.streaming.watcher import watch
     state = state or run_dir(spark, "watch")
     return watch(spark, data_dir, _lines(spark, data_dir), _t(spark, data_dir, "processed_marks"), parent(spark, data_dir),
-                 state, once=once, poll_seconds=poll_seconds, files_per_commit=files_per_commit, interrupt_after=interrupt_after)
+                 state, once=once, poll_seconds=poll_seconds, files_per_commit=files_per_commit, interrupt_after=interrupt_after,
+                 compact_every=compact_every)
 
 
 def watch_ingest_once(spark, data_dir, state_dir=None):

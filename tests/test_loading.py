@@ -158,3 +158,14 @@ def test_second_watcher_run_retries_failures_and_changes_nothing(spark, medium,
     assert failed_first == len(model.failures(pending))
     assert second.run_log().filter("status = 'error'").count() == 2 * failed_first
     assert second.run_log().filter("status = 'success'").count() == first.run_log().filter("status = 'success'").count()
+
+
+def test_compacted_ledger_gives_the_same_marks(spark, small):
+    from eventide.session import run_dir
+    w = jobs._watch(spark, small, run_dir(spark, "watch-compact"), files_per_commit=2, compact_every=2)
+    plain = jobs._watch(spark, small, run_dir(spark, "watch-plain"), files_per_commit=2, compact_every=0)
+    assert w.version == plain.version and w.version > 2
+    assert w._latest_compact() > 0
+    marks = lambda x: sorted(r[0] for r in x.ledger().select("object_key").collect())
+    assert marks(w) == marks(plain)
+    assert as_rows(w.table.read()) == as_rows(plain.table.read())
