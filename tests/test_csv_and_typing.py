@@ -3,7 +3,7 @@ import json
 
 from pyspark.sql import functions as F
 
-import reference_model as ref
+import sequential_model as ref
 from eventide.functions.csv import drop_final_cr, split_fields
 from eventide.functions.typing import parse_event_date, parse_json_container, parse_json_value, parse_key
 from eventide.operators.staging import accepted_records, quarantined_records

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-import reference_model as ref
+import sequential_model as ref
 from eventide.plans import jobs
 
 
