@@ -71,8 +71,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return own, offsets - offsets[0]
 
 
-def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, row, start byte in the slice) of every word, lower-cased in ASCII, in order."""
+def words(texts: pa.Array, signs: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, row, start byte in the slice) of every word, lower-cased in ASCII, in order; without ``signs``, of letters and digits alone."""
     data, offsets = text_bytes(texts)
     n = len(data)
     if not n:
@@ -85,6 +85,8 @@ def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     start = np.flatnonzero(new)
     end = np.append(start[1:], n)
     real = kind[start] != SPACE
+    if not signs:
+        real &= kind[start] != SIGN
     start, end = start[real], end[real]
     total = np.zeros(n + 1, np.uint64)
     np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * _power(_BASE, n, "up"), dtype=np.uint64, out=total[1:])
