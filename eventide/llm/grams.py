@@ -29,11 +29,11 @@ _CLASS[128:] = LETTER
 _CLASS[[*range(65, 91), *range(97, 123)]] = LETTER
 _CLASS[48:58] = DIGIT
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 #: Bytes as read for language: lower-cased letters, all else blank.
-LETTERS = np.where(_CLASS == LETTER, _LOWER, 32).astype(np.uint8)
+LETTERS = np.where(_CLASS == LETTER, LOWER, 32).astype(np.uint8)
 
 _powers: dict[str, np.ndarray] = {}
 
@@ -71,27 +71,34 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return own, offsets - offsets[0]
 
 
+def runs(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(start, end) of every stretch of one class within one text, blanks left out; ``kind`` is the class of each byte."""
+    new = np.empty(len(data), bool)
+    new[:1] = True
+    np.not_equal(kind[1:], kind[:-1], out=new[1:])
+    new[offsets[:-1][offsets[:-1] < len(data)]] = True
+    start = np.flatnonzero(new)
+    end = np.append(start[1:], len(data))
+    real = kind[start] != SPACE
+    return start[real], end[real]
+
+
+def hashed(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The hash of each stretch of bytes."""
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power(_BASE, len(data), "up"), dtype=np.uint64, out=total[1:])
+    return mix((total[end] - total[start]) * _power(_INVERSE, len(data) + 1, "down")[start])
+
+
 def words(texts: pa.Array, signs: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(hash, row, start byte in the slice) of every word, lower-cased in ASCII, in order; without ``signs``, of letters and digits alone."""
     data, offsets = text_bytes(texts)
-    n = len(data)
-    if not n:
-        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
     kind = _CLASS[data]
-    new = np.empty(n, bool)
-    new[0] = True
-    np.not_equal(kind[1:], kind[:-1], out=new[1:])
-    new[offsets[:-1][offsets[:-1] < n]] = True
-    start = np.flatnonzero(new)
-    end = np.append(start[1:], n)
-    real = kind[start] != SPACE
+    start, end = runs(data, offsets, kind)
     if not signs:
-        real &= kind[start] != SIGN
-    start, end = start[real], end[real]
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * _power(_BASE, n, "up"), dtype=np.uint64, out=total[1:])
-    hashes = mix((total[end] - total[start]) * _power(_INVERSE, n, "down")[start])
-    return hashes, np.searchsorted(offsets, start, side="right") - 1, start
+        kept = kind[start] != SIGN
+        start, end = start[kept], end[kept]
+    return hashed(LOWER[data], start, end), np.searchsorted(offsets, start, side="right") - 1, start
 
 
 def ngrams(hashes: np.ndarray, row: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
