@@ -193,15 +193,18 @@ def matches(docs: DataFrame, benchmark: DataFrame, block: int = BLOCK) -> DataFr
 def without_items(docs: DataFrame, benchmark: DataFrame, block: int = BLOCK) -> DataFrame:
     """The rows of ``docs``, all columns, whose text holds no item of ``benchmark``."""
     for index in item_blocks(benchmark, block):
+        docs = docs.where(~_holds(index)("text"))
+    return docs
 
-        @F.pandas_udf("boolean")
-        def holds(texts, index: Index = index):
-            out = np.zeros(len(texts), bool)
-            out[[x[0] for x in search(index, pa.Array.from_pandas(texts, type=pa.large_string()))]] = True
-            return type(texts)(out)
 
-        docs = docs.where(~holds("text"))
-    return docs
+def _holds(index: Index):
+    @F.pandas_udf("boolean")
+    def holds(texts):
+        out = np.zeros(len(texts), bool)
+        out[[x[0] for x in search(index, pa.Array.from_pandas(texts, type=pa.large_string()))]] = True
+        return type(texts)(out)
+
+    return holds
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
