@@ -24,8 +24,8 @@ from eventide.llm import grams
 from eventide.llm.common import bounded_sample, fold, table
 
 #: Labelled documents read for training at most (about; they are chosen by hash).
-TRAINING_ROWS = 24_000
-SHARDS = 4
+TRAINING_ROWS = 20_000
+SHARDS = 8
 #: Passes over a shard: enough for about UPDATES updates of the weights, within these bounds.
 PASSES = (3, 40)
 UPDATES = 9_000
@@ -93,7 +93,7 @@ def fit(labelled: DataFrame, rows: int = TRAINING_ROWS, bits: int = BITS, shards
             for first, texts in grams.slices(batch["text"]):
                 row, slot, value = features(texts, bits)
                 cuts = np.searchsorted(row, np.arange(len(texts) + 1))
-                examples += [(slot[a:b], value[a:b], label[first + i]) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+                examples += [(slot[a:b].astype(np.int32), value[a:b].astype(np.float32), label[first + i]) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
         if examples:
             w = fit_shard(examples, bits).astype(np.float32)
             yield pa.RecordBatch.from_pydict({"weights": pa.array([w.tobytes()], pa.binary()), "n": pa.array([len(examples)], pa.int64())})

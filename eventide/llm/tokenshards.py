@@ -264,7 +264,7 @@ def write_shards(docs: DataFrame, path: str, definition: str, shard_ids: int = S
             )
 
         for batch in batches:
-            for first, texts in grams.slices(batch["text"], 8 * grams.SLICE_BYTES):
+            for first, texts in grams.slices(batch["text"], 2 * grams.SLICE_BYTES):
                 own, size = encoder.texts(texts)
                 doc, done = batch["doc_id"].slice(first, len(texts)).to_numpy(zero_copy_only=False), 0
                 ends = np.cumsum(size)
