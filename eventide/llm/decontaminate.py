@@ -198,11 +198,11 @@ def without_items(docs: DataFrame, benchmark: DataFrame, block: int = BLOCK) ->
 
 
 def _holds(index: Index):
-    @F.pandas_udf("boolean")
-    def holds(texts):
+    @F.arrow_udf("boolean")
+    def holds(texts: pa.Array) -> pa.Array:
         out = np.zeros(len(texts), bool)
-        out[[x[0] for x in search(index, pa.Array.from_pandas(texts, type=pa.large_string()))]] = True
-        return type(texts)(out)
+        out[[x[0] for x in search(index, texts)]] = True
+        return pa.array(out)
 
     return holds
 

@@ -120,12 +120,10 @@ def identify(docs: DataFrame, model: Model, bits: int = BITS) -> DataFrame:
     """
     names = np.asarray([*model.languages, "und"], object)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def nearest(texts):
-        import pandas as pd
-
+    @F.arrow_udf("lang_pred string, score double")
+    def nearest(texts: pa.Array) -> pa.Array:
         best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
-        for first, part in grams.slices(pa.Array.from_pandas(texts, type=pa.large_string())):
+        for first, part in grams.slices(texts):
             if len(names) < 2:
                 break
             row, slot = slots(part, bits)
@@ -140,7 +138,7 @@ def identify(docs: DataFrame, model: Model, bits: int = BITS) -> DataFrame:
             chance /= chance.sum(axis=1, keepdims=True)
             best[first : first + len(part)] = loss.argmin(axis=1)
             score[first : first + len(part)] = chance.max(axis=1)
-        return pd.DataFrame({"lang_pred": names[best], "score": score})
+        return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score)], ["lang_pred", "score"])
 
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     found = docs.withColumn("_found", nearest("text"))

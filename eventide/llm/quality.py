@@ -111,15 +111,14 @@ def score(docs: DataFrame, weights: np.ndarray, threshold: float = THRESHOLD) ->
     """
     bits = int(len(weights)).bit_length() - 1
 
-    @F.pandas_udf("double")
-    def probability(texts):
-        own = pa.Array.from_pandas(texts, type=pa.large_string())
-        out = np.empty(len(own))
-        for first, part in grams.slices(own):
+    @F.arrow_udf("double")
+    def probability(texts: pa.Array) -> pa.Array:
+        out = np.empty(len(texts))
+        for first, part in grams.slices(texts):
             row, slot, value = features(part, bits)
             total = np.bincount(row, weights[slot] * value, minlength=len(part))
             out[first : first + len(part)] = 1 / (1 + np.exp(-np.clip(total, -30, 30)))
-        return type(texts)(out)
+        return pa.array(out)
 
     return docs.withColumn("score", probability("text")).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

@@ -48,8 +48,8 @@ FIRST_RULE = 1 << 16
 ROUNDS = (256, 64, 24)
 #: Pairs are counted in so many slots.
 TABLE_BITS = 17
-#: A worker keeps the ids of about so many words at hand, found over a table of 2 ** KNOWN_BITS slots.
-KNOWN_WORDS, KNOWN_BITS = 1_500_000, 21
+#: A task keeps the ids of about so many words at hand, found over a table of 2 ** KNOWN_BITS slots.
+KNOWN_WORDS, KNOWN_BITS = 1_000_000, 20
 
 #: White space, as the tokenizer drops it between words; full stop and comma; ASCII letters.
 BLANK = np.where(np.isin(np.arange(256), [9, 10, 11, 12, 13, 32]), grams.SPACE, grams.LETTER).astype(np.uint8)
@@ -58,8 +58,6 @@ ASCII_LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
 
 SCHEMA = "part int, shard int, start long, doc_ids array<long>, sizes array<long>, left binary, right binary, lengths binary, low binary, high binary"
 
-_encoders: dict[int, Encoder] = {}
-
 
 class Encoder:
     """Encodes texts word by word, each different word once.
@@ -89,14 +87,6 @@ class Encoder:
         self.known, self.place = np.zeros(1 << KNOWN_BITS, np.uint64), np.zeros(1 << KNOWN_BITS, np.int32)
         self.flat, self.size = np.array([END_ID], np.uint32), np.array([1])
 
-    @classmethod
-    def of(cls, definition: str) -> Encoder:
-        """The encoder that this worker keeps for a tokenizer."""
-        key = zlib.crc32(definition.encode())
-        if key not in _encoders:
-            _encoders[key] = cls(definition)
-        return _encoders[key]
-
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all words in a row, how many each has)."""
         plain, mixed, odd = [], [], []
@@ -249,7 +239,7 @@ def write_shards(docs: DataFrame, path: str, definition: str, shard_ids: int = S
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = Encoder.of(definition), TaskContext.get().partitionId()
+        encoder, part = Encoder(definition), TaskContext.get().partitionId()
         start = shard = held = 0
         ids: list[np.ndarray] = []
         sizes: list[np.ndarray] = []
@@ -264,7 +254,7 @@ def write_shards(docs: DataFrame, path: str, definition: str, shard_ids: int = S
             )
 
         for batch in batches:
-            for first, texts in grams.slices(batch["text"], 2 * grams.SLICE_BYTES):
+            for first, texts in grams.slices(batch["text"]):
                 own, size = encoder.texts(texts)
                 doc, done = batch["doc_id"].slice(first, len(texts)).to_numpy(zero_copy_only=False), 0
                 ends = np.cumsum(size)
