@@ -95,13 +95,16 @@ def fit(labelled: DataFrame, rows: int = TRAINING_ROWS, bits: int = BITS, shards
                 cuts = np.searchsorted(row, np.arange(len(texts) + 1))
                 examples += [(slot[a:b].astype(np.int32), value[a:b].astype(np.float32), label[first + i]) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
         if examples:
-            w = fit_shard(examples, bits).astype(np.float32)
-            yield pa.RecordBatch.from_pydict({"weights": pa.array([w.tobytes()], pa.binary()), "n": pa.array([len(examples)], pa.int64())})
+            w = fit_shard(examples, bits)
+            used = np.flatnonzero(w)
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(w[used] * len(examples))], ["slot", "weight"])
 
     known = bounded_sample(labelled.where("label is not null").select("doc_id", "text", F.col("label").cast("double")), "doc_id", rows)
-    fitted = known.repartition(shards, F.xxhash64("doc_id")).mapInArrow(train, "weights binary, n long").collect()
-    total = sum((np.frombuffer(r.weights, np.float32) * r.n for r in fitted), np.zeros(1 << bits, np.float32))
-    return (total / max(1, sum(r.n for r in fitted))).astype(np.float32)
+    # The mean is taken where the shards are; a row for each used slot goes to the driver.
+    fitted = known.repartition(shards).mapInArrow(train, "slot long, weight double").groupBy("slot").agg(F.sum("weight").alias("weight")).toArrow()
+    weights = np.zeros(1 << bits, np.float32)
+    weights[fitted["slot"].to_numpy()] = fitted["weight"].to_numpy() / max(1, known.count())
+    return weights
 
 
 def score(docs: DataFrame, weights: np.ndarray, threshold: float = THRESHOLD) -> DataFrame:
