@@ -26,8 +26,6 @@ from eventide.llm.common import computed, table
 NEIGHBOURS = 20
 SCALE = 64
 SHARD_ROWS, BLOCK_QUERIES, LEAF_ROWS = 16_384, 4_096, 128
-#: Scores up to this size share a 64-bit integer with a place in the shard.
-_SMALL = 1 << 42
 _NONE = np.iinfo(np.int64).min
 
 HITS = "query_id long, vec_id long, score long"
@@ -59,10 +57,11 @@ def nearest(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids
     order = np.argsort(ids, kind="stable")
     vectors, ids = vectors[order], ids[order]
     width = len(ids).bit_length()
-    if np.abs(vectors).max(initial=0) * np.abs(queries).max(initial=0) * vectors.shape[1] * 2**width >= _SMALL * 2**20:
+    largest = np.abs(vectors).max(initial=0) * np.abs(queries).max(initial=0) * vectors.shape[1]
+    if largest >= 2**53 or largest * 2**width >= 2**62:
         return _nearest_of_large(vectors, ids, queries, query_ids, k, order)
     tree = build(vectors)
-    # A key orders by score, then by smaller id; keys are exact, as is this product in floating point.
+    # A key orders by score, then by smaller id. Whole numbers below 2 ** 53 are exact in floating point.
     bound = np.maximum(queries, 0) @ tree.high.T + np.minimum(queries, 0) @ tree.low.T
     visits = np.argsort(-bound, axis=1, kind="stable")
     best = np.full((len(queries), k), _NONE)
@@ -123,14 +122,15 @@ def neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, shar
     shards = max(1, math.ceil(vectors.count() / shard_rows))
     blocks = max(1, math.ceil(queries.count() / BLOCK_QUERIES))
     dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
-    asked = queries.withColumn("block", F.pmod(F.xxhash64(F.lit(3), "vec_id"), F.lit(blocks)))
+    # New names for all columns: the queries may come from the same table as the vectors.
+    asked = queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), F.col("size").alias("size"), F.pmod(F.xxhash64(F.lit(3), "vec_id"), F.lit(blocks)).alias("block"))
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         names = ["query_id", "vec_id", "score"]
         if not len(shard) or not len(block):
             return pa.table([pa.array([], pa.int64())] * 3, names)
-        ids, query_ids = shard["vec_id"].to_numpy(), block["vec_id"].to_numpy()
-        query, row, score = nearest(_matrix(shard["vector"]), ids, _matrix(block["vector"]), query_ids, block["least"].to_numpy(), k)
+        ids, query_ids = shard["vec_id"].to_numpy(), block["query_id"].to_numpy()
+        query, row, score = nearest(_matrix(shard["vector"]), ids, _matrix(block["query"]), query_ids, block["least"].to_numpy(), k)
         return pa.table([pa.array(query_ids[query]), pa.array(ids[row]), pa.array(score)], names)
 
     def searched(numbers: list[int], bounded: DataFrame) -> DataFrame:
@@ -146,7 +146,7 @@ def neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, shar
     if shards > 1:
         found = computed(found)
         kth = found.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("kth")).where(F.col("n") >= k)
-        bounded = asked.join(kth.select(F.col("query_id").alias("vec_id"), "kth"), "vec_id", "left").withColumn("least", F.coalesce(F.col("kth").cast("double"), lowest)).drop("kth")
+        bounded = asked.join(kth.select("query_id", "kth"), "query_id", "left").withColumn("least", F.coalesce(F.col("kth").cast("double"), lowest)).drop("kth")
         found = found.union(searched([1, shards - 1], bounded))
     ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -110,9 +110,9 @@ def as_text(spans: Column) -> Column:
 
 
 def training_strings(docs: DataFrame, rows: int = TRAINING_ROWS, strings: int = RANDOM_STRINGS) -> DataFrame:
-    """Labelled samples (string, random): digests written in hexadecimal and base 64, and the words of about ``rows`` documents."""
+    """Labelled samples (string, random): digests in base 64, and the words of about ``rows`` documents."""
     digest = F.sha2(F.col("id").cast("string").cast("binary"), 256)
-    made = docs.sparkSession.range(strings).select(F.when(F.col("id") % 2 == 0, F.substring(digest, 1, 40)).otherwise(F.base64(F.unhex(digest))).alias("string"), F.lit(True).alias("random"))
+    made = docs.sparkSession.range(strings).select(F.base64(F.unhex(digest)).alias("string"), F.lit(True).alias("random"))
     words = bounded_sample(docs.select("doc_id", "text"), "doc_id", rows).select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z_/-]{3,}"), F.lit(0))).alias("string"), F.lit(False).alias("random"))
     return made.union(words)
 
