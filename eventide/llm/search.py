@@ -90,8 +90,9 @@ def nearest(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids
 def _nearest_of_large(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int, order: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The same for components too large for the keys: each query against all vectors, in whole numbers of any size."""
     out = []
-    exact = vectors.astype(object)
-    for i, query in enumerate(queries.astype(object)):
+    whole = np.frompyfunc(int, 1, 1)
+    exact = whole(vectors)
+    for i, query in enumerate(whole(queries)):
         rows = [(-int(s), j) for j, s in enumerate(exact @ query) if ids[j] != query_ids[i]]
         out += [(i, order[j], -s) for s, j in sorted(rows)[:k]]
     query, row, score = zip(*out) if out else ((), (), ())

@@ -31,9 +31,9 @@ KINDS = (*(kind for kind, _ in PATTERNS), "random")
 #: What the models judge: unbroken strings of at least so many characters.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 #: The mean log-likelihood ratio of a step from which a string counts as random.
-THRESHOLD = 0.5
+THRESHOLD = 1.0
 #: Documents read for ordinary identifiers (about), and random strings made, to train the models.
-TRAINING_ROWS, RANDOM_STRINGS = 5_000, 20_000
+TRAINING_ROWS, RANDOM_STRINGS = 2_000, 20_000
 
 SPANS = "array<struct<start:int,kind:int,end:int,match:string>>"
 
@@ -110,11 +110,13 @@ def as_text(spans: Column) -> Column:
 
 
 def training_strings(docs: DataFrame, rows: int = TRAINING_ROWS, strings: int = RANDOM_STRINGS) -> DataFrame:
-    """Labelled samples (string, random): digests in base 64, and the words of about ``rows`` documents."""
+    """Labelled samples (string, random): digests in base 64, and the words of about ``rows`` documents, joined as names are."""
     digest = F.sha2(F.col("id").cast("string").cast("binary"), 256)
     made = docs.sparkSession.range(strings).select(F.base64(F.unhex(digest)).alias("string"), F.lit(True).alias("random"))
-    words = bounded_sample(docs.select("doc_id", "text"), "doc_id", rows).select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z_/-]{3,}"), F.lit(0))).alias("string"), F.lit(False).alias("random"))
-    return made.union(words)
+    # Words alone would make every capital or underscore inside a name look random.
+    styles = F.array(F.regexp_replace(F.initcap("text"), "[^A-Za-z]+", ""), F.regexp_replace(F.lower("text"), "[^a-z]+", "_"), F.regexp_replace(F.upper("text"), "[^A-Z]+", "_"), F.regexp_replace("text", "[^A-Za-z/-]+", "/"))
+    names = bounded_sample(docs.select("doc_id", "text"), "doc_id", rows).select(F.explode(styles).alias("string"), F.lit(False).alias("random"))
+    return made.union(names)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
