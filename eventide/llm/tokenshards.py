@@ -27,6 +27,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +60,19 @@ ASCII_LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
 SCHEMA = "part int, shard int, start long, doc_ids array<long>, sizes array<long>, left binary, right binary, lengths binary, low binary, high binary"
 
 
+@lru_cache(maxsize=1)
+def tokenizers(definition: str) -> tuple:
+    """The tokenizer, and one of its model alone; a worker builds them once for all its tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
+    from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import WhitespaceSplit
+
+    whole = Tokenizer.from_str(definition)
+    model = Tokenizer(whole.model)
+    model.pre_tokenizer = WhitespaceSplit()
+    return whole, model
+
+
 class Encoder:
     """Encodes texts word by word, each different word once.
 
@@ -69,13 +83,7 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
-        from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import WhitespaceSplit
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.model = Tokenizer(self.tokenizer.model)
-        self.model.pre_tokenizer = WhitespaceSplit()
+        self.tokenizer, self.model = tokenizers(definition)
         # The tokenizer's vocabulary writes each byte of a word as a printable character.
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [x for x in range(256) if x not in shown]
