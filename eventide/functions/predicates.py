@@ -1,40 +1,45 @@
 """View predicates: Spark SQL text in which ``column:path`` reads a JSON value.
 
-A JSON path is read with ``try_variant_get``: compared with a number it is
-read as a double, compared with a quoted text as a string, and with an
-explicit ``::type`` as that type. Everything else is left to Spark's parser,
-which also rejects invalid predicates.
+Compared with a number (by an operator from either side, ``BETWEEN`` or
+``IN``), a JSON value is read as a number; compared with quoted text, as text;
+with an explicit ``::type``, as that type. Quoted text is never rewritten.
+Everything else is left to Spark's parser, which also rejects invalid
+predicates.
 """
 
 from __future__ import annotations
 
 import re
 
-_PATH = re.compile(
-    r"\b(?P<col>[A-Za-z_][A-Za-z0-9_]*):(?P<path>[A-Za-z_][A-Za-z0-9_]*(?:\.[A-Za-z_][A-Za-z0-9_]*)*)"
+from eventide.functions.typing import json_double_sql
+
+_TOKEN = re.compile(
+    r"'(?:[^'\\]|\\.|'')*'"
+    r"|\b(?P<col>[A-Za-z_][A-Za-z0-9_]*):(?P<path>[A-Za-z_][A-Za-z0-9_]*(?:\.[A-Za-z_][A-Za-z0-9_]*)*)"
     r"(?:::(?P<cast>[A-Za-z]+(?:\([0-9, ]+\))?))?"
-    r"(?=(?P<cmp>\s*(?:==|=|!=|<>|<=|>=|<|>)\s*(?P<lit>'|[-+]?[0-9.]))?)"
 )
-_NAME = re.compile(r"^[A-Za-z][A-Za-z0-9_]*$")
+_OPERATOR = r"(?:<=>|==|=|!=|<>|<=|>=|<|>)"
+_AFTER = re.compile(rf"\s*(?:{_OPERATOR}|(?:NOT\s+)?BETWEEN\b|(?:NOT\s+)?IN\s*\()\s*(?P<constant>'|[-+]?[0-9.])", re.IGNORECASE)
+_BEFORE = re.compile(rf"(?P<constant>'|\b[0-9][0-9.]*(?:[eE][-+]?[0-9]+)?)\s*{_OPERATOR}\s*$")
+_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
 
 def _replace(m: re.Match) -> str:
-    cast = m.group("cast")
-    if cast:
-        kind = cast
-    elif m.group("lit") == "'":
-        kind = "string"
-    elif m.group("lit"):
-        kind = "double"
-    else:
-        kind = "variant"
-    return f"try_variant_get({m.group('col')}, '$.{m.group('path')}', '{kind}')"
+    column, path, kind = m.group("col", "path", "cast")
+    if column is None:
+        return m.group()
+    if not kind:
+        beside = _AFTER.match(m.string, m.end()) or _BEFORE.search(m.string[: m.start()])
+        if beside and beside.group("constant") != "'":
+            return f"({json_double_sql(column, path)})"
+        kind = "string" if beside else "variant"
+    return f"try_variant_get({column}, '$.{path}', '{kind}')"
 
 
 def json_paths_to_sql(predicate: str) -> str:
-    return _PATH.sub(_replace, predicate)
+    return _TOKEN.sub(_replace, predicate)
 
 
 def valid_view_name(name: str) -> bool:
     """Letters, digits and underscores, starting with a letter."""
-    return bool(name) and bool(_NAME.match(name))
+    return bool(name) and bool(_NAME.fullmatch(name))

@@ -55,16 +55,25 @@ def parse_json_container(text: Column) -> Column:
     return F.when(text.rlike(JSON_WS_CONTAINER), parse_json_value(text))
 
 
-def json_whole_number(v: Column, key: str) -> Column:
-    """A top-level key read as a whole number: fractions dropped, numeric strings read."""
-    path = f"$.{key}"
-    as_text = F.try_variant_get(v, path, "string")
-    number = F.try_variant_get(v, path, "decimal(38,9)")
-    return F.when(~as_text.isin("true", "false"), number.try_cast("bigint"))
-
-
-def json_double(v: Column, key: str) -> Column:
-    """A top-level key read as a double; numeric strings read, other values NULL."""
-    path = f"$.{key}"
-    as_text = F.try_variant_get(v, path, "string")
-    return F.when(~as_text.isin("true", "false"), F.try_variant_get(v, path, "double"))
+# Text that is a plain number; casts alone would also read "NaN", "Infinity" or "1d".
+NUMBER_TEXT = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_NUMBER_TEXT = "^[+-]?[0-9]+([.][0-9]*)?$"
+
+
+def _json_text_sql(column: str, path: str) -> str:
+    return f"trim(try_variant_get({column}, '$.{path}', 'string'))"
+
+
+def json_whole_number_sql(column: str, path: str) -> str:
+    """SQL reading a JSON value as a whole number: its fraction is dropped, numeric text is read, anything else is NULL."""
+    text = _json_text_sql(column, path)
+    return (
+        f"CASE WHEN {text} RLIKE '{PLAIN_NUMBER_TEXT}' THEN try_cast(substring_index({text}, '.', 1) AS BIGINT) "
+        f"WHEN {text} RLIKE '{NUMBER_TEXT}' THEN try_cast(try_cast({text} AS DECIMAL(38, 18)) AS BIGINT) END"
+    )
+
+
+def json_double_sql(column: str, path: str) -> str:
+    """SQL reading a JSON value as a double: numeric text is read, anything else is NULL."""
+    text = _json_text_sql(column, path)
+    return f"CASE WHEN {text} RLIKE '{NUMBER_TEXT}' THEN try_cast({text} AS DOUBLE) END"

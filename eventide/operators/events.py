@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.plan import with_columns_once
-from eventide.functions.typing import json_double, parse_json_value
+from eventide.functions.typing import json_double_sql, json_whole_number_sql, parse_json_value
 
 FLAT_COLUMNS = ("ID", "NAME", "COUNTRY", "EVENT_TYPE", "EVENT_DATE", "USER_ID", "SESSION_DURATION", "AMOUNT", "EVENT_METADATA")
 
@@ -31,28 +31,12 @@ def typed_table(stored: DataFrame) -> DataFrame:
     return parsed.drop("META_IN")
 
 
-def whole_number_sql(key: str, column: str = "EVENT_METADATA") -> str:
-    """SQL reading a top-level JSON key as a whole number (fraction dropped, numeric text read)."""
-    return (
-        f"CASE WHEN try_variant_get({column}, '$.{key}', 'string') NOT IN ('true', 'false') "
-        f"THEN try_cast(try_variant_get({column}, '$.{key}', 'decimal(38,9)') AS BIGINT) END"
-    )
-
-
-def double_sql(key: str, column: str = "EVENT_METADATA") -> str:
-    """SQL reading a top-level JSON key as a double (numeric text read, other values NULL)."""
-    return (
-        f"CASE WHEN try_variant_get({column}, '$.{key}', 'string') NOT IN ('true', 'false') "
-        f"THEN try_variant_get({column}, '$.{key}', 'double') END"
-    )
-
-
 # The flattened projection, as SQL so that stored views and DataFrame jobs share it.
 FLATTEN_SQL = (
     "ID", "NAME", "COUNTRY", "EVENT_TYPE", "EVENT_DATE",
-    f"{whole_number_sql('user_id')} AS USER_ID",
-    f"{whole_number_sql('session_duration')} AS SESSION_DURATION",
-    f"{double_sql('amount')} AS AMOUNT",
+    f"{json_whole_number_sql('EVENT_METADATA', 'user_id')} AS USER_ID",
+    f"{json_whole_number_sql('EVENT_METADATA', 'session_duration')} AS SESSION_DURATION",
+    f"{json_double_sql('EVENT_METADATA', 'amount')} AS AMOUNT",
     "EVENT_METADATA",
 )
 SIGNUPS_SQL = ("ID", "NAME", "COUNTRY", "EVENT_DATE", "USER_ID", "SESSION_DURATION", "EVENT_METADATA")
@@ -91,7 +75,7 @@ def in_date_range(flat: DataFrame, lower, upper=None) -> DataFrame:
 
 def json_number_over(flat: DataFrame, key: str, bound: float) -> DataFrame:
     """Rows whose JSON key, read as a double, exceeds ``bound``."""
-    return flat.filter(json_double(F.col("EVENT_METADATA"), key) > F.lit(float(bound)))
+    return flat.filter(F.expr(json_double_sql("EVENT_METADATA", key)) > F.lit(float(bound)))
 
 
 def combined(flat: DataFrame, *conditions: Column) -> DataFrame:
