@@ -555,21 +555,23 @@ def gzip_roundtrip_stage(spark, data_dir, target_dir=None):
 
 # ---- the file watcher and streams -----------------------------------------------------
 
-def _watch(spark, data_dir, state=None, once=True, poll_seconds=60, files_per_commit=None, interrupt_after=None,
-           compact_every=32):
+def _watch(spark, data_dir, state=None, **options):
     from eventide.streaming.watcher import watch
     state = state or run_dir(spark, "watch")
-    return watch(spark, data_dir, _lines(spark, data_dir), _t(spark, data_dir, "processed_marks"), parent(spark, data_dir),
-                 state, once=once, poll_seconds=poll_seconds, files_per_commit=files_per_commit, interrupt_after=interrupt_after,
-                 compact_every=compact_every)
+
+    def read_lines():
+        return spark.read.parquet(f"{data_dir.rstrip('/')}/landed_lines*.parquet")
+
+    return watch(spark, data_dir, read_lines, _t(spark, data_dir, "processed_marks"), parent(spark, data_dir), state, **options)
 
 
 def watch_ingest_once(spark, data_dir, state_dir=None):
     return _watch(spark, data_dir, state_dir).table.read()
 
 
-def watch_ingest_continuous(spark, data_dir, state_dir=None, poll_seconds=60):
-    return _watch(spark, data_dir, state_dir, once=False, poll_seconds=poll_seconds).table.read()
+def watch_ingest_continuous(spark, data_dir, state_dir=None, poll_seconds=60, polls=1):
+    """Poll for new files every ``poll_seconds``; returns the table after ``polls`` polls, and never if that is None."""
+    return _watch(spark, data_dir, state_dir, polls=polls, poll_seconds=poll_seconds).table.read()
 
 
 def watch_restart_recovery(spark, data_dir, state_dir=None, files_per_commit=8, stop_after_files=8):
