@@ -5,6 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from eventide.functions.typing import json_double_sql
 from eventide.functions.predicates import json_paths_to_sql, valid_view_name
 from eventide.operators import events as ev
 from eventide.operators.quality import validation_report
@@ -50,7 +51,7 @@ def test_gzip_stage_equals_plain_stage(spark, medium):
 
 
 def test_json_path_predicates():
-    assert json_paths_to_sql("event_metadata:amount > 100") == "try_variant_get(event_metadata, '$.amount', 'double') > 100"
+    assert json_paths_to_sql("event_metadata:amount > 100") == f"({json_double_sql('event_metadata', 'amount')}) > 100"
     assert json_paths_to_sql("event_metadata:device.os = 'ios'") == "try_variant_get(event_metadata, '$.device.os', 'string') = 'ios'"
     assert json_paths_to_sql("event_metadata:amount::double >= 99.99") == "try_variant_get(event_metadata, '$.amount', 'double') >= 99.99"
     assert json_paths_to_sql("country = 'US'") == "country = 'US'"
