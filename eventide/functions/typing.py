@@ -50,6 +50,18 @@ def parse_json_value(text: Column) -> Column:
     return F.when(whole, F.variant_get(wrapped, "$[0]", "variant"))
 
 
+def json_value_sql(parsed: str) -> str:
+    """SQL of :func:`parse_json_value`, where the column ``parsed`` holds :func:`wrapped_json_sql` of the text."""
+    return (
+        f"CASE WHEN try_variant_get({parsed}, '$[1]', 'string') = '{_END}' AND variant_get({parsed}, '$[2]', 'variant') IS NULL "
+        f"THEN variant_get({parsed}, '$[0]', 'variant') END"
+    )
+
+
+def wrapped_json_sql(text: str) -> str:
+    return f"try_parse_json(concat('[', {text}, ',\"{_END}\"]'))"
+
+
 def parse_json_container(text: Column) -> Column:
     """The variant of a text that is exactly one JSON object or array, else NULL."""
     return F.when(text.rlike(JSON_WS_CONTAINER), parse_json_value(text))

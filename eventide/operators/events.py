@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.plan import with_columns_once
-from eventide.functions.typing import json_double_sql, json_whole_number_sql, parse_json_value
+from eventide.functions.typing import json_double_sql, json_value_sql, json_whole_number_sql, parse_json_value, wrapped_json_sql
 
 FLAT_COLUMNS = ("ID", "NAME", "COUNTRY", "EVENT_TYPE", "EVENT_DATE", "USER_ID", "SESSION_DURATION", "AMOUNT", "EVENT_METADATA")
 
@@ -31,6 +31,15 @@ def typed_table(stored: DataFrame) -> DataFrame:
     return parsed.drop("META_IN")
 
 
+def typed_table_sql(path: str) -> str:
+    """:func:`typed_table` of the Parquet data at ``path`` with JSON text, as SQL for views that read it in place."""
+    return (
+        f"SELECT ID, NAME, COUNTRY, EVENT_TYPE, EVENT_DATE, {json_value_sql('parsed')} AS EVENT_METADATA FROM ("
+        "SELECT CAST(id AS BIGINT) AS ID, name AS NAME, country AS COUNTRY, event_type AS EVENT_TYPE, "
+        f"CAST(event_date AS DATE) AS EVENT_DATE, {wrapped_json_sql('event_metadata')} AS parsed FROM parquet.`{path}`)"
+    )
+
+
 # The flattened projection, as SQL so that stored views and DataFrame jobs share it.
 FLATTEN_SQL = (
     "ID", "NAME", "COUNTRY", "EVENT_TYPE", "EVENT_DATE",

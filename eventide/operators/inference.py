@@ -66,14 +66,12 @@ def header_fields(lines: DataFrame) -> DataFrame:
 
 def value_tests(lines: DataFrame) -> DataFrame:
     """Per (object, position): counts of values passing each type test."""
-    sizes = headers(lines).select("OBJECT_KEY", F.size("HEADER_FIELDS").alias("N_HEADER"))
-    body = body_records(lines).join(sizes, "OBJECT_KEY").filter(F.col("N_FIELDS") == F.col("N_HEADER"))
-    cells = body.select("OBJECT_KEY", F.posexplode("TOKENS").alias("p", "raw")).select(
-        "OBJECT_KEY", (F.col("p") + 1).cast("int").alias("POSITION"), inference_value(unquote(F.col("raw"))).alias("v")
+    cells = body_records(lines).select("OBJECT_KEY", "N_FIELDS", F.posexplode("TOKENS").alias("p", "raw")).select(
+        "OBJECT_KEY", "N_FIELDS", (F.col("p") + 1).cast("int").alias("POSITION"), inference_value(unquote(F.col("raw"))).alias("v")
     )
     v = F.col("v")
     numeric = v.rlike(NUMBER) & v.try_cast("double").isNotNull()
-    return cells.groupBy("OBJECT_KEY", "POSITION").agg(
+    counts = cells.groupBy("OBJECT_KEY", "N_FIELDS", "POSITION").agg(
         F.count(v).alias("NON_NULL"),
         F.count_if(parse_json_container(v).isNotNull()).alias("JSON_VALUES"),
         F.count_if(v.rlike(ISO_SHAPE)).alias("ISO_DATES"),
@@ -83,6 +81,9 @@ def value_tests(lines: DataFrame) -> DataFrame:
         F.count_if(numeric & _is_whole(v)).alias("WHOLE"),
         F.count_if(_is_any_date(v)).alias("ALL_DATES"),
     )
+    # Only records as wide as their header count. Widths are compared on the counts, so no record text is shuffled.
+    widths = headers(lines).select("OBJECT_KEY", F.size("HEADER_FIELDS").alias("N_FIELDS")).distinct()
+    return counts.join(widths, ["OBJECT_KEY", "N_FIELDS"]).drop("N_FIELDS")
 
 
 def column_profile(lines: DataFrame) -> DataFrame:

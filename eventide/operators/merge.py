@@ -56,13 +56,22 @@ def load_in_order(target: DataFrame, batches: DataFrame, order_col: str = "SEQ")
     return keep_unmatched(target, latest.select("ID")).unionByName(latest).unionByName(null_keys)
 
 
+# A quoted text, or the empty fraction of a number.
+_TEXT_OR_FRACTION = r'''("[^"\\]*+(?:\\.[^"\\]*+)*+")|(?<=[0-9])\.0+(?![0-9eE])'''
+
+
+def json_value_text(value: F.Column) -> F.Column:
+    """The JSON text of a variant, alike for equal values: keys are sorted and 100.0 or 1e2 reads 100."""
+    return F.regexp_replace(F.to_json(value), _TEXT_OR_FRACTION, "$1")
+
+
 def row_fingerprint(prefix: str = "") -> F.Column:
     """A comparable text form of a typed row: text exact, dates, JSON as values."""
     def c(name):
         return F.col(f"{prefix}{name}")
     return F.to_json(F.struct(
         c("ID").alias("i"), c("NAME").alias("n"), c("COUNTRY").alias("c"), c("EVENT_TYPE").alias("t"),
-        c("EVENT_DATE").cast("string").alias("d"), F.to_json(c("EVENT_METADATA")).alias("m"),
+        c("EVENT_DATE").cast("string").alias("d"), json_value_text(c("EVENT_METADATA")).alias("m"),
     ))
 
 
@@ -77,8 +86,8 @@ def merge_counts(target: DataFrame, batches: DataFrame, files: DataFrame) -> Dat
     by_key = Window.partitionBy("ID").orderBy("SEQ")
     keyed = keyed.withColumn("PREV_FP", F.lag("FP").over(by_key)).withColumn("FIRST", F.lag("SEQ").over(by_key).isNull())
     tgt = target.filter(F.col("ID").isNotNull()).withColumn("FP", row_fingerprint())
-    t_rows = tgt.groupBy("ID").agg(F.count("*").alias("T_ROWS"))
     t_same = tgt.groupBy("ID", "FP").agg(F.count("*").alias("T_SAME"))
+    t_rows = t_same.groupBy("ID").agg(F.sum("T_SAME").alias("T_ROWS"))
     touched = keyed.join(t_rows, "ID", "left").join(t_same, ["ID", "FP"], "left").select(
         "SEQ",
         F.when(F.col("FIRST"), F.coalesce(F.col("T_ROWS"), F.lit(0))).otherwise(F.lit(1)).alias("REPLACED"),

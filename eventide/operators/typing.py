@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.functions.csv import load_null
 from eventide.functions.plan import with_columns_once
 from eventide.functions.typing import bad_key, parse_event_date, parse_json_container, parse_key
-from eventide.operators.staging import EVENT_COLUMNS
+from eventide.operators.staging import EVENT_COLUMNS, body_records, field
 
 
 class KeyCastError(ValueError):
@@ -64,6 +65,31 @@ def file_failures(typed: DataFrame) -> DataFrame:
     return per_file.select(F.col("OBJECT_KEY").alias("FILE"), reason.alias("REASON")).filter(F.col("REASON").isNotNull())
 
 
+def _whole(text: Column) -> Column:
+    return F.coalesce(parse_key(text), text.try_cast("decimal(38,18)").try_cast("bigint"))
+
+
+READERS = {"INTEGER": _whole, "FLOAT": lambda text: text.try_cast("double"), "DATE": parse_event_date, "VARIANT": parse_json_container}
+
+
+def typed_by_schema(lines: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """The records of one file, typed by its own inferred ``columns`` (name, type) in header order.
+
+    Records with another number of fields are left out. A column named ID is
+    the key: if one is invalid or occurs twice, the file fails and no row is given.
+    """
+    body = body_records(lines).filter(F.col("N_FIELDS") == len(columns))
+    texts = body.select(*[load_null(field(i)).alias(f"c{i}") for i in range(len(columns))])
+    typed = texts.select(*[READERS.get(kind, lambda text: text)(F.col(f"c{i}")).alias(name) for i, (name, kind) in enumerate(columns)])
+    names = [name for name, _ in columns]
+    if "ID" in names:
+        text = F.col(f"c{names.index('ID')}")
+        keys = texts.filter(text.isNotNull()).groupBy(parse_key(text).alias("key")).count()
+        if not keys.filter("key IS NULL OR count > 1").isEmpty():
+            return typed.limit(0)
+    return typed
+
+
 def strict_typed_batch(staged: DataFrame) -> DataFrame:
     """Typed rows of one staged file; raises KeyCastError when a key is invalid."""
     typed = type_records(staged)

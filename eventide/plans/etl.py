@@ -13,7 +13,6 @@ import datetime as dt
 import logging
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +20,11 @@ from eventide.operators import events as ev
 from eventide.operators.inference import detect_schema
 from eventide.operators.merge import load_in_order
 from eventide.operators.quality import validation_report
-from eventide.operators.staging import EVENT_COLUMNS, accepted_records, data_files, load_order
+from eventide.operators.staging import EVENT_COLUMNS, accepted_records, data_files, load_order, quarantined_records
 from eventide.operators.typing import file_failures, type_records
 from eventide.plans.store import EventTable, StepLog
 from eventide.session import configure, run_dir
+from eventide.sources.tables import materialize
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +40,7 @@ class LoadResult:
     files: DataFrame
     failures: DataFrame
     schema: DataFrame
+    rejected: DataFrame
     rows_staged: int = 0
     merge_result: dict = field(default_factory=dict)
     views: list = field(default_factory=list)
@@ -96,34 +97,35 @@ def run_load(
     chosen = lines.join(order.select(F.col("OBJECT_KEY").alias("object_key")), "object_key", "left_semi")
 
     try:
-        result = _steps(spark, steps, table, lines, objects, base, order, chosen, validate, minimum_rows, start)
+        result = _steps(spark, steps, table, lines, base, order, chosen, f"{work}/rejected", validate, minimum_rows, start)
     finally:
         steps.flush()
     result.end_time = dt.datetime.now(dt.timezone.utc)
     return result
 
 
-def _steps(spark, steps, table, lines, objects, base, order, chosen, validate, minimum_rows, start) -> LoadResult:
+def _steps(spark, steps, table, lines, base, order, chosen, rejected, validate, minimum_rows, start) -> LoadResult:
     with steps.step("infer"):
-        schema = detect_schema(chosen)
+        schema = materialize(detect_schema(chosen))
     with steps.step("create"):
-        if not table.exists():
-            table.write(base if base is not None else spark.createDataFrame([], _empty_schema()))
+        if not table.exists() and base is None:
+            table.write(spark.createDataFrame([], _empty_schema()))
+        # A given table is merged straight into the first version.
+        before = table.read() if table.exists() else base
     with steps.step("stage"):
-        typed = typed_file_records(lines, order).persist(StorageLevel.MEMORY_AND_DISK)
+        typed = materialize(typed_file_records(lines, order))
         rows_staged = typed.count()
+        quarantined_records(chosen).write.mode("append").parquet(rejected)
     with steps.step("merge"):
-        failures = file_failures(typed).persist(StorageLevel.MEMORY_AND_DISK)
+        failures = materialize(file_failures(typed))
         loadable = typed.join(failures.select(F.col("FILE").alias("OBJECT_KEY")), "OBJECT_KEY", "left_anti")
-        before = table.read()
         merge_result = merge_summary(before, loadable)
         table.write(load_in_order(before, loadable))
-        failures.unpersist()
     with steps.step("publish"):
         views = publish_default_views(table)
     with steps.step("cleanup"):
-        typed.unpersist()
-    result = LoadResult(table, steps, order, failures, schema, rows_staged, merge_result, views, start_time=start)
+        del typed, loadable  # Spark removes a checkpoint that nothing refers to, if set to
+    result = LoadResult(table, steps, order, failures, schema, spark.read.parquet(rejected), rows_staged, merge_result, views, start_time=start)
     if validate:
         with steps.step("validate"):
             relations = [(table.name, table.qualified)] + [(v, table.view_name(v)) for v in views]

@@ -20,8 +20,8 @@ from eventide.operators.merge import merge_counts, upsert
 from eventide.operators.staging import (
     EVENT_COLUMNS, accepted_records, data_file_lines, data_files, quarantined_records, stage_object,
 )
-from eventide.operators.typing import file_failures, strict_typed_batch
-from eventide.plans.etl import DEFAULT_TAG, base_table, ordered_files, run_load, typed_file_records
+from eventide.operators.typing import file_failures, strict_typed_batch, typed_by_schema
+from eventide.plans.etl import DEFAULT_TAG, base_table, merge_summary, ordered_files, publish_default_views, run_load, typed_file_records
 from eventide.plans.store import EventTable, StepLog
 from eventide.session import configure, run_dir
 from eventide.sources.tables import materialize, read_table, spread
@@ -40,6 +40,13 @@ def parent(spark: SparkSession, data_dir: str) -> DataFrame:
     return base_table(spread(_t(spark, data_dir, "parent_events")))
 
 
+def stored_table(spark: SparkSession, data_dir: str, run: str, name: str = "PARENT_EVENTS") -> EventTable:
+    """The event table as given under a name in the catalog; its rows are read in place, not copied."""
+    table = EventTable(spark, run_dir(spark, run), name)
+    table.read_in_place(ev.typed_table_sql(f"{data_dir.rstrip('/')}/parent_events.parquet"))
+    return table
+
+
 def flat(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.flatten(parent(spark, data_dir))
 
@@ -93,10 +100,8 @@ def view_signups(spark, data_dir):
 
 
 def _published(spark, data_dir, view):
-    """Publish the load's two views over a table holding the given events and read one."""
-    from eventide.plans.etl import publish_default_views
-    table = EventTable(spark, run_dir(spark, "views"))
-    table.write(parent(spark, data_dir))
+    """Publish the load's two views over the given events and read one."""
+    table = stored_table(spark, data_dir, "views")
     publish_default_views(table)
     return spark.table(table.view_name(view))
 
@@ -160,9 +165,7 @@ def heavy_hitter_users(spark, data_dir):
 # ---- quality --------------------------------------------------------------------------
 
 def _table_with_views(spark, data_dir):
-    from eventide.plans.etl import publish_default_views
-    table = EventTable(spark, run_dir(spark, "quality"))
-    table.write(parent(spark, data_dir))
+    table = stored_table(spark, data_dir, "quality")
     publish_default_views(table)
     return table
 
@@ -177,8 +180,7 @@ def validate_row_counts(spark, data_dir, minimum=1):
 
 
 def json_column_check(spark, data_dir):
-    table = EventTable(spark, run_dir(spark, "json-check"))
-    table.write(parent(spark, data_dir))
+    table = stored_table(spark, data_dir, "json-check")
     return quality.json_column_check(spark, "PARENT_EVENTS", table.qualified).withColumn(
         "TABLE_NAME", F.lit("PARENT_EVENTS")
     )
@@ -355,8 +357,11 @@ def _first_data_file(spark, data_dir) -> str:
 
 def stage_csv_batch(spark, data_dir, object_key=None):
     key = object_key or _first_data_file(spark, data_dir)
-    staged = stage_object(_lines(spark, data_dir), key)
-    log.info("staged %s rows from %s", staged.count(), key)
+    lines = _lines(spark, data_dir)
+    staged = stage_object(lines, key)
+    rejected = run_dir(spark, "rejected")
+    quarantined_records(lines.filter(F.col("object_key") == key)).write.parquet(rejected)
+    log.info("staged %s rows from %s; rejected records are kept in %s", staged.count(), key, rejected)
     return staged
 
 
@@ -378,6 +383,12 @@ def batch_change_classification(spark, data_dir):
     return landed.change_classification(typed, parent(spark, data_dir), file_failures(typed))
 
 
+def event_version_history(spark, data_dir):
+    """Every version of each event that the landed files delivered, with its period of validity."""
+    typed = materialize(landed.ordered_typed_records(_lines(spark, data_dir), _objects(spark, data_dir)))
+    return landed.version_history(typed, file_failures(typed))
+
+
 # ---- merging --------------------------------------------------------------------------
 
 def _full_export_batch(spark, data_dir):
@@ -393,11 +404,19 @@ def _checked_batch(batch: DataFrame) -> DataFrame:
 
 
 def upsert_full_export(spark, data_dir):
-    """The event table after upserting the full export, written as a new table version."""
+    """The event table after upserting the full export."""
+    return apply_full_export(spark, data_dir)[0].read()
+
+
+def apply_full_export(spark, data_dir) -> tuple[EventTable, dict]:
+    """Upsert the full export into a new table version; returns it with the inserted, updated and total row counts."""
     batch = materialize(_checked_batch(_full_export_batch(spark, data_dir)))
+    before = parent(spark, data_dir)
+    counts = merge_summary(before, batch)
     table = EventTable(spark, run_dir(spark, "upsert"))
-    table.write(upsert(parent(spark, data_dir), batch))
-    return table.read()
+    table.write(upsert(before, batch))
+    log.info("full export: %s", counts)
+    return table, counts
 
 
 def replay_is_noop(spark, data_dir):
@@ -437,21 +456,15 @@ def tagged_step_log(spark, data_dir, tag=DEFAULT_TAG):
     return result.steps.read().select("STEP", "QUERY_TAG", "START_TIME", "ELAPSED_MS")
 
 
-def etl_first_load(spark, data_dir):
-    lines, objects = _lines(spark, data_dir), _objects(spark, data_dir)
-    first = _first_data_file(spark, data_dir)
-    schema = inference.detect_schema(lines.filter(F.col("object_key") == first))
-    table = EventTable(spark, run_dir(spark, "first-load"))
-    if not table.exists():
-        cols = schema.orderBy("POSITION").collect()
-        ddl = ", ".join(f"`{r['COLUMN_NAME']}` {SPARK_TYPES[r['COLUMN_TYPE']]}" for r in cols)
-        table.write(spark.createDataFrame([], ddl))
-    if [c.upper() for c in table.read().columns] == list(EVENT_COLUMNS):
-        run_load(spark, lines, objects, None, [first], validate=False, table=table)
-    return schema.select("POSITION", "COLUMN_NAME", "COLUMN_TYPE")
-
-
-SPARK_TYPES = {"INTEGER": "bigint", "FLOAT": "double", "DATE": "date", "VARIANT": "variant", "VARCHAR": "string"}
+def etl_first_load(spark, data_dir, table: EventTable | None = None):
+    """Create the event table from the earliest file's own columns and load that file; an existing ``table`` is left as it is."""
+    own = _lines(spark, data_dir).filter(F.col("object_key") == _first_data_file(spark, data_dir))
+    schema = materialize(inference.detect_schema(own).select("POSITION", "COLUMN_NAME", "COLUMN_TYPE"))
+    table = table or EventTable(spark, run_dir(spark, "first-load"))
+    columns = [(r["COLUMN_NAME"], r["COLUMN_TYPE"]) for r in schema.orderBy("POSITION").collect()]
+    if columns and not table.exists():
+        table.write(typed_by_schema(own, columns))
+    return schema
 
 
 # ---- custom views ---------------------------------------------------------------------
@@ -483,11 +496,9 @@ def apply_view_requests(spark, data_dir, default_table="PARENT_EVENTS", tag=DEFA
     views, are each computed in one scan of the table.
     """
     configure(spark)
-    work = run_dir(spark, "custom-views")
-    table = EventTable(spark, work, default_table)
-    table.write(parent(spark, data_dir))
+    table = stored_table(spark, data_dir, "custom-views", default_table)
     source = table.read()
-    steps = StepLog(spark, f"{work}/step_log", tag)
+    steps = StepLog(spark, f"{table.root}/step_log", tag)
     requests = _t(spark, data_dir, "view_requests").orderBy("request_id").collect()
     views: dict[str, dict] = {}
     failures = []

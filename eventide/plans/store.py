@@ -78,6 +78,10 @@ class EventTable:
         self.version = n
         return n
 
+    def read_in_place(self, select_sql: str) -> None:
+        """Make the table a view of data stored elsewhere: views and checks over it copy no rows. It can't be written."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified} AS {select_sql}")
+
     def reopen(self) -> None:
         """Register the latest complete version, as a new session must after a restart."""
         if self.version and not self.exists():

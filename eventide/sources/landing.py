@@ -23,7 +23,13 @@ WRITTEN_SCHEMA = "OBJECT_KEY string, BYTES bigint, RECORDS bigint"
 
 
 def _filesystem(root: str):
-    fs, base = pafs.FileSystem.from_uri(root if "://" in root else f"file://{os.path.abspath(root)}")
+    """The filesystem of a plain path or a URI, ``file:/x`` and ``s3a://`` as Spark writes them included, and the path on it."""
+    scheme, colon, rest = root.partition(":/")
+    if not colon or scheme == "file":
+        root = "file://" + os.path.abspath("/" + rest.lstrip("/") if colon else root)
+    elif scheme in ("s3a", "s3n"):
+        root = f"s3:/{rest}"
+    fs, base = pafs.FileSystem.from_uri(root)
     return fs, base.rstrip("/")
 
 
@@ -127,10 +133,12 @@ def _records_of_stream(stream, chunk_bytes: int = 1 << 20):
             line_no += 1
             if not parts:
                 start = line_no
-            parts.append(raw.decode("utf-8"))
-            text = "\n".join(parts)
-            if not ends_inside_quotes(text):
-                yield start, text
+            line = raw.decode("utf-8")
+            # A line that goes on inside quotes reads like one that opens with them.
+            inside = ends_inside_quotes(('"' if parts else "") + line)
+            parts.append(line)
+            if not inside:
+                yield start, "\n".join(parts)
                 parts = []
     if rest:
         line_no += 1

@@ -12,14 +12,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+#: Scans of this many splits or more are never redistributed.
+SMALL_SCAN = 64
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` with at least the cluster's default parallelism in partitions.
+    """``df`` in as many partitions as the cluster has cores, SMALL_SCAN at most.
 
     Parsing records is CPU-bound; a small table stored as one file may scan
-    as a couple of partitions and leave most cores idle. Large inputs already
-    scan as many partitions and are returned unchanged, without a shuffle.
+    as a couple of partitions and leave most cores idle. Only scans
+    of fewer splits than that are shuffled, so a few gigabytes at most.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    want = min_partitions or min(SMALL_SCAN, df.sparkSession.sparkContext.defaultParallelism)
     if df.rdd.getNumPartitions() >= want:
         return df
     return df.repartition(want)
