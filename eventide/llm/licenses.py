@@ -14,6 +14,7 @@ words altogether cannot reach the wanted coverage and is not aligned.
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
@@ -89,69 +90,82 @@ def align(text: list[int], template: list[int]) -> list[tuple[int, int]]:
     return sorted(matched)
 
 
-def best_alignment(text: np.ndarray, template: np.ndarray) -> list[tuple[int, int]]:
-    """The alignment of ``template`` with the part of ``text`` that covers most of it.
+def alignments(text: np.ndarray, template: np.ndarray, coverage: float = COVERAGE) -> Iterator[list[tuple[int, int]]]:
+    """The alignments of ``template`` with places in ``text`` that reach ``coverage``; those of one place may overlap.
 
+    A match begins with one of the template's first words, as few may be lost.
     In a long text a template's words may occur elsewhere too and then are no
-    anchors. So the text is first cut to windows of twice the template's length
-    that start at one of its rarer words.
+    anchors. So the text is cut to windows of the template's length up to twice
+    that, from each such word on.
     """
-    spots = {int(w): np.flatnonzero(text == w) for w in np.unique(template)}
-    best: list[tuple[int, int]] = []
-    known = text.tolist()
-    own = template.tolist()
-    # A match of the wanted coverage keeps one of the rarest words, whichever a fifth of them is lost.
-    present = sorted((w for w in spots if len(spots[w])), key=lambda w: (len(spots[w]), w))
-    starts = sorted({max(0, int(at) - 2 * len(own)) // len(own) * len(own) for w in present[: 1 + int(len(own) * (1 - COVERAGE)) + 1] for at in spots[w]})
-    for start in starts:
-        for first in (start, start + len(own), start + 2 * len(own)):
-            found = align(known[first : first + 2 * len(own)], own)
-            if len(found) > len(best):
-                best = [(first + a, b) for a, b in found]
-        if len(best) == len(own):
-            break
-    return best
+    known, own = text.tolist(), template.tolist()
+    size, theirs = len(own), Counter(own)
+    least = max(1, math.ceil(coverage * size - 1e-9))
+    held = np.concatenate([[0], np.cumsum(np.isin(text, template))])
+    starts = np.flatnonzero(np.isin(text, template[: size - least + 1]))
+    starts = starts[held[np.minimum(starts + 2 * size, len(text))] - held[starts] >= least]
+    done = 0
+    for start in starts.tolist():
+        if start < done or (Counter(known[start : start + 2 * size]) & theirs).total() < least:
+            continue
+        for length in (size, size + size // 2, 2 * size):
+            found = align(known[start : start + length], own)
+            if len(found) >= least:
+                yield [(start + a, b) for a, b in found]
+            if len(found) == size:
+                # Nothing that begins inside a verbatim copy is a better match.
+                done = start + size if found[-1][0] == size - 1 else done
+                break
 
 
 def licences(docs: DataFrame, templates: dict[str, str] = TEMPLATES, coverage: float = COVERAGE) -> DataFrame:
-    """(doc_id, licence, coverage, first_word, last_word) for each template that a document covers so far.
+    """(doc_id, licence, coverage, first_word, last_word) for each place where a document covers a template so far.
 
-    Where templates match the same words, only the one with the most matched
-    words is given (then the better covered, then the first by name). Null and
-    empty texts hold none. Words are runs of letters or digits, and their
+    Where matches overlap, only the one with the most matched words is given
+    (then the better covered, then the shortest, then the first by name). Null
+    and empty texts hold none. Words are runs of letters or digits, and their
     positions count from 0.
     """
     known = {name: grams.words(pa.array([text]), signs=False)[0] for name, text in sorted(templates.items())}
+    vocabulary = np.unique(np.concatenate([np.empty(0, np.uint64), *known.values()]))
+    holds = np.array([np.isin(vocabulary, own) for own in known.values()], np.float32).reshape(len(known), -1)
+    # A text that covers a template holds so many of its different words.
+    least = np.array([max(1, len(np.unique(own)) - len(own) + math.ceil(coverage * len(own) - 1e-9)) for own in known.values()])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = np.unique(np.concatenate(list(known.values())))
         for batch in batches:
-            found = []
+            kept: list[tuple] = []
             for first, texts in grams.slices(batch["text"]):
                 words, row, _ = grams.words(texts, signs=False)
                 hit = np.flatnonzero(np.isin(words, vocabulary))
-                # For each template, the texts that hold enough of its different words.
-                for name, template in known.items():
-                    own = np.unique(template)
-                    used = hit[np.isin(words[hit], own)]
-                    pairs = np.unique(np.stack([row[used].astype(np.uint64), words[used]], axis=1), axis=0)
-                    count = np.bincount(pairs[:, 0].astype(np.int64), minlength=len(texts))
-                    lost = len(template) - int(np.ceil(coverage * len(template) - 1e-9))
-                    for text in np.flatnonzero(count >= max(1, len(own) - lost)):
-                        start, end = np.searchsorted(row, [text, text + 1])
-                        match = best_alignment(words[start:end], template)
-                        if len(match) >= coverage * len(template) - 1e-9:
-                            found.append((first + int(text), -len(match), -len(match) / len(template), name, match[0][0], match[-1][0]))
-            kept: list[tuple] = []
-            for one in sorted(found):
-                if not any(one[0] == x[0] and one[4] <= x[5] and x[4] <= one[5] for x in kept[-len(known) :]):
-                    kept.append(one)
+                held = np.zeros((len(texts), len(vocabulary)), np.float32)
+                held[row[hit], np.searchsorted(vocabulary, words[hit])] = 1
+                likely = held @ holds.T >= least
+                for text in np.flatnonzero(likely.any(axis=1)).tolist():
+                    start, end = np.searchsorted(row, [text, text + 1])
+                    found = []
+                    for (name, template), is_likely in zip(known.items(), likely[text]):
+                        for match in alignments(words[start:end], template, coverage) if is_likely else ():
+                            found.append((-len(match), -len(match) / len(template), match[-1][0] - match[0][0], name, match[0][0], match[-1][0]))
+                    kept += [(first + text, *one) for one in apart(found)]
             doc = batch["doc_id"].take(pa.array([x[0] for x in kept], pa.int64()))
-            yield pa.RecordBatch.from_arrays([doc, pa.array([x[3] for x in kept], pa.string()), pa.array([-x[2] for x in kept], pa.float64()), *(pa.array([x[i] for x in kept], pa.int64()) for i in (4, 5))], ["doc_id", "licence", "coverage", "first_word", "last_word"])
+            yield pa.RecordBatch.from_arrays([doc, pa.array([x[4] for x in kept], pa.string()), pa.array([-x[2] for x in kept], pa.float64()), *(pa.array([x[i] for x in kept], pa.int64()) for i in (5, 6))], ["doc_id", "licence", "coverage", "first_word", "last_word"])
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(find, "doc_id long, licence string, coverage double, first_word long, last_word long")
 
 
+def apart(found: list[tuple]) -> list[tuple]:
+    """The least of ``found`` (which end with first and last word), then the least that overlaps none before it, and so on."""
+    kept: list[tuple] = []
+    places: list[tuple[int, int]] = []
+    for one in sorted(found):
+        at = bisect_left(places, one[-2:])
+        if (at == 0 or places[at - 1][1] < one[-2]) and (at == len(places) or one[-1] < places[at][0]):
+            places.insert(at, one[-2:])
+            kept.append(one)
+    return kept
+
+
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence notices that each document holds."""
     return licences(table(spark, data_dir, "documents"))

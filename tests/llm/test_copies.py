@@ -119,7 +119,16 @@ def test_documents_with_items_are_dropped(spark):
 def test_licences_survive_small_changes(spark):
     texts = ["x y\nLicensed under the Apache License, Version 2.0.", "released under the new MIT license", "Licensed to drive under a bridge", None, "", "licensed under CC BY-NC 4.0 " * 2]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    assert sorted((r.doc_id, r.licence, r.first_word) for r in licenses.licences(docs).collect()) == [(0, "Apache-2.0", 2), (1, "MIT", 0), (5, "CC-BY-NC-4.0", 0)]
+    assert sorted((r.doc_id, r.licence, r.first_word) for r in licenses.licences(docs).collect()) == [(0, "Apache-2.0", 2), (1, "MIT", 0), (5, "CC-BY-NC-4.0", 0), (5, "CC-BY-NC-4.0", 7)]
+
+
+@pytest.mark.parametrize("between", ["", " and some words", " word" * 500])
+def test_every_notice_of_a_document_is_found(spark, between):
+    lesser, general = licenses.TEMPLATES["LGPL-3.0"], licenses.TEMPLATES["GPL-3.0"]
+    texts = [f"Licensed under CC BY-SA 4.0{between} Licensed under CC BY 4.0", f"{lesser}{between} {general}", f"{general}{between} {general}{between} {lesser}"]
+    found = licenses.licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id", "first_word").collect()
+    assert [(r.doc_id, r.licence) for r in found] == [(0, "CC-BY-SA-4.0"), (0, "CC-BY-4.0"), (1, "LGPL-3.0"), (1, "GPL-3.0"), (2, "GPL-3.0"), (2, "GPL-3.0"), (2, "LGPL-3.0")]
+    assert all(r.coverage == 1 for r in found)
 
 
 def test_alignment_ascends_on_both_sides():
