@@ -6,7 +6,8 @@ both sides is kept. The stretches between kept anchors are aligned in the same
 way, until none has anchors of its own; what is equal at the ends of a stretch
 is matched too. The coverage is the share of the template's words that are
 matched, so a notice is found with words added, lost or changed, and wherever
-it stands.
+it stands. The words that tell the licence from others must be among them, and
+none that tells another from it may stand between.
 
 Few documents hold a licence. A document that lacks too many of a template's
 words altogether cannot reach the wanted coverage and is not aligned.
@@ -15,9 +16,11 @@ words altogether cannot reach the wanted coverage and is not aligned.
 from __future__ import annotations
 
 import math
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,26 +31,147 @@ from eventide.llm.common import table
 
 COVERAGE = 0.8
 
-#: Short notices by which texts and files declare their licence, by SPDX name.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3",
-    "MIT": "Released under the MIT License",
+#: Creative Commons licences: the short name of each and the ways its words are written in full.
+_ALIKE, _WHOLE = ("{ShareAlike}", "{Share} {Alike}"), ("{NoDerivatives}", "{NoDerivs}", "No {Derivative} Works")
+_COMMONS = {
+    "BY": ("{Attribution}",),
+    "BY-SA": tuple(f"{{Attribution}}-{x}" for x in _ALIKE),
+    "BY-NC": ("{Attribution}-{NonCommercial}",),
+    "BY-ND": tuple(f"{{Attribution}}-{x}" for x in _WHOLE),
+    "BY-NC-SA": tuple(f"{{Attribution}}-{{NonCommercial}}-{x}" for x in _ALIKE),
+    "BY-NC-ND": tuple(f"{{Attribution}}-{{NonCommercial}}-{x}" for x in _WHOLE),
+}
+#: GNU licences: name in full, version and date.
+_GNU = {
+    "GPL-2.0": ("{GNU} {General} Public License", "{2}", "June 1991"),
+    "GPL-3.0": ("{GNU} {General} Public License", "{3}", "29 June 2007"),
+    "LGPL-2.0": ("{GNU} {Library} {General} Public License", "{2}", "June 1991"),
+    "LGPL-2.1": ("{GNU} {Lesser} {General} Public License", "{2}.{1}", "February 1999"),
+    "LGPL-3.0": ("{GNU} {Lesser} {General} Public License", "{3}", "29 June 2007"),
+    "AGPL-3.0": ("{GNU} {Affero} {General} Public License", "{3}", "19 November 2007"),
+}
+_BSD_2 = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+
+#: Texts by which documents declare or hold a licence, by SPDX name; without a version where the text gives none.
+#: ``-notice`` is the longer notice of source files, ``-text`` a passage of the licence itself.
+#: Words in braces tell the licence from others. Several texts are forms of one notice.
+TEMPLATES: dict[str, str | tuple[str, ...]] = {
+    "Apache": "Licensed under the {Apache} License",
+    "Apache-2.0": "Licensed under the {Apache} License, Version {2}.0",
+    "Apache-2.0-text": "{Apache} License Version {2}.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION",
+    "BSD": "Released under the {BSD} License",
+    "BSD-2-Clause": "Released under the {BSD} {2}-Clause License",
+    "BSD-3-Clause": "Released under the {BSD} {3}-Clause License",
+    "BSD-text": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met"
+    ),
+    "BSD-2-Clause-text": _BSD_2,
+    "BSD-3-Clause-text": _BSD_2 + (
+        " 3. {Neither} the name of the copyright holder nor the names of its contributors may be used to {endorse} or promote "
+        "products derived from this software without specific prior written permission."
+    ),
+    "CC0-1.0": "Licensed under {CC}{0} {1}.0",
+    "CC0-1.0-notice": "To the extent possible under law, the author has {waived} all copyright and related or neighboring rights to this work",
+    "CC0-1.0-text": "Creative Commons Legal Code {CC}{0} {1}.0 Universal",
+    "EPL-2.0": "Licensed under the {Eclipse} Public License, version {2}.0",
+    "GFDL": "This work is licensed under the {GNU} Free {Documentation} License",
+    "GFDL-1.3": "This work is licensed under the {GNU} Free {Documentation} License, Version {1}.{3}",
+    "GFDL-1.3-notice": (
+        "Permission is granted to copy, distribute and/or modify this document under the terms of the {GNU} Free {Documentation} "
+        "License, Version {1}.{3} or any later version published by the Free Software Foundation"
+    ),
+    "ISC": "Released under the {ISC} License",
+    "ISC-text": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without {fee} is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies."
+    ),
+    "MIT": "Released under the {MIT} License",
     "MIT-text": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files, to deal in the Software without restriction, including without limitation the rights to use, "
         "copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"
     ),
-    "BSD-text": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met"
-    ),
+    "MPL-2.0": "Licensed under the {Mozilla} Public License, version {2}.0",
+    "MPL-2.0-notice": "This Source Code Form is subject to the terms of the {Mozilla} Public License, v. {2}.0.",
+    "MPL-2.0-text": "{Mozilla} Public License Version {2}.0 1. Definitions 1.1. Contributor",
+    "Unlicense-text": "This is free and {unencumbered} software released into the public domain.",
 }
+for _name, (_words, _version, _date) in _GNU.items():
+    TEMPLATES[_name.split("-")[0]] = f"This work is licensed under the {_words}"
+    TEMPLATES[_name] = f"This work is licensed under the {_words}, version {_version}"
+    TEMPLATES[f"{_name}-notice"] = (
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the {_words} as published "
+        f"by the Free Software Foundation, either version {_version} of the License, or (at your option) any later version."
+    )
+    TEMPLATES[f"{_name}-text"] = (
+        f"{_words} Version {_version}, {_date} Copyright (C) Free Software Foundation, Inc. Everyone is permitted to copy and "
+        "distribute verbatim copies of this license document, but changing it is not allowed."
+    )
+for _name, _forms in _COMMONS.items():
+    _short = "-".join(f"{{{x}}}" for x in _name.split("-"))
+    for _version in ("", "-1.0", "-2.0", "-2.5", "-3.0", "-4.0"):
+        _number = re.sub("([1-9])", r"{\1}", _version[1:])
+        TEMPLATES[f"CC-{_name}{_version}"] = f"Licensed under {{CC}} {_short} {_number}"
+        TEMPLATES[f"CC-{_name}{_version}-notice"] = tuple(f"This work is licensed under a Creative Commons {x} {_number} International License" for x in _forms)
+
+
+class Template(NamedTuple):
+    name: str
+    words: np.ndarray
+    marks: frozenset[int]  # places of the words that tell the licence from others
+    foreign: frozenset[int]  # words that tell others from it
+    sizes: list[int]  # bytes of each word
+
+
+def prepared(templates: dict[str, str | tuple[str, ...]]) -> list[Template]:
+    """The templates in the order of their names.
+
+    Where a licence is named by all marked words of another and more, as CC BY-ND
+    is by those of CC BY, the further ones are foreign to the other. Version
+    numbers are foreign to a licence with another version.
+    """
+    numbers = frozenset(_hashes([str(i) for i in range(1, 10)]).tolist())
+    read = []
+    for name, texts in sorted(templates.items()):
+        for text in (texts,) if isinstance(texts, str) else texts:
+            # Every second piece is marked.
+            pieces = [re.findall(r"[^\W\d_]+|\d+", x) for x in re.split(r"[{}]", text)]
+            flat = [(word, i % 2 == 1) for i, piece in enumerate(pieces) for word in piece]
+            marks = [i for i, (_, marked) in enumerate(flat) if marked]
+            words = _hashes([word for word, _ in flat])
+            read.append((name, words, marks, frozenset(words[marks].tolist()), [len(word.encode()) for word, _ in flat]))
+    named = {own - numbers for *_, own, _ in read}
+    out = []
+    for name, words, marks, own, sizes in read:
+        foreign = frozenset().union(*(x for x in named if own and own - numbers < x), numbers if own & numbers else ())
+        out.append(Template(name, words, frozenset(marks), foreign - own, sizes))
+    return out
+
+
+def _hashes(words: list[str]) -> np.ndarray:
+    return grams.words(pa.array([" ".join(words)]), signs=False)[0]
+
+
+def names_it(match: list[tuple[int, int]], template: Template, text: np.ndarray, start: np.ndarray) -> bool:
+    """Whether a match holds all marked words of its template, and no foreign one from the first of them on.
+
+    A word joined to the last one counts as inside: the 1 of "2.1", the ND of "BY-ND". ``start`` is the first byte of each word.
+    """
+    place = {b: a for a, b in match}
+    if not template.marks <= place.keys():
+        return False
+    if not template.foreign:
+        return True
+    (last, end), matched = match[-1], set(place.values())
+    joined = last + 1 < len(text) and start[last + 1] - start[last] == template.sizes[end] + 1
+    inside = range(place[min(template.marks)], last + 1 + int(joined))
+    return not any(int(text[i]) in template.foreign for i in inside if i not in matched)
 
 
 def in_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -118,7 +242,7 @@ def alignments(text: np.ndarray, template: np.ndarray, coverage: float = COVERAG
                 break
 
 
-def licences(docs: DataFrame, templates: dict[str, str] = TEMPLATES, coverage: float = COVERAGE) -> DataFrame:
+def licences(docs: DataFrame, templates: dict[str, str | tuple[str, ...]] = TEMPLATES, coverage: float = COVERAGE) -> DataFrame:
     """(doc_id, licence, coverage, first_word, last_word) for each place where a document covers a template so far.
 
     Where matches overlap, only the one with the most matched words is given
@@ -126,27 +250,28 @@ def licences(docs: DataFrame, templates: dict[str, str] = TEMPLATES, coverage: f
     and empty texts hold none. Words are runs of letters or digits, and their
     positions count from 0.
     """
-    known = {name: grams.words(pa.array([text]), signs=False)[0] for name, text in sorted(templates.items())}
-    vocabulary = np.unique(np.concatenate([np.empty(0, np.uint64), *known.values()]))
-    holds = np.array([np.isin(vocabulary, own) for own in known.values()], np.float32).reshape(len(known), -1)
+    known = prepared(templates)
+    vocabulary = np.unique(np.concatenate([np.empty(0, np.uint64), *(x.words for x in known)]))
+    holds, marked = (np.array([np.isin(vocabulary, own) for own in x], np.float32).reshape(len(known), -1) for x in ([x.words for x in known], [x.words[sorted(x.marks)] for x in known]))
     # A text that covers a template holds so many of its different words.
-    least = np.array([max(1, len(np.unique(own)) - len(own) + math.ceil(coverage * len(own) - 1e-9)) for own in known.values()])
+    least = np.array([max(1, len(np.unique(own)) - len(own) + math.ceil(coverage * len(own) - 1e-9)) for own in (x.words for x in known)])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept: list[tuple] = []
             for first, texts in grams.slices(batch["text"]):
-                words, row, _ = grams.words(texts, signs=False)
+                words, row, begin = grams.words(texts, signs=False)
                 hit = np.flatnonzero(np.isin(words, vocabulary))
                 held = np.zeros((len(texts), len(vocabulary)), np.float32)
                 held[row[hit], np.searchsorted(vocabulary, words[hit])] = 1
-                likely = held @ holds.T >= least
+                likely = (held @ holds.T >= least) & (held @ marked.T >= marked.sum(axis=1))
                 for text in np.flatnonzero(likely.any(axis=1)).tolist():
                     start, end = np.searchsorted(row, [text, text + 1])
                     found = []
-                    for (name, template), is_likely in zip(known.items(), likely[text]):
-                        for match in alignments(words[start:end], template, coverage) if is_likely else ():
-                            found.append((-len(match), -len(match) / len(template), match[-1][0] - match[0][0], name, match[0][0], match[-1][0]))
+                    for template, is_likely in zip(known, likely[text]):
+                        for match in alignments(words[start:end], template.words, coverage) if is_likely else ():
+                            if names_it(match, template, words[start:end], begin[start:end]):
+                                found.append((-len(match), -len(match) / len(template.words), match[-1][0] - match[0][0], template.name, match[0][0], match[-1][0]))
                     kept += [(first + text, *one) for one in apart(found)]
             doc = batch["doc_id"].take(pa.array([x[0] for x in kept], pa.int64()))
             yield pa.RecordBatch.from_arrays([doc, pa.array([x[4] for x in kept], pa.string()), pa.array([-x[2] for x in kept], pa.float64()), *(pa.array([x[i] for x in kept], pa.int64()) for i in (5, 6))], ["doc_id", "licence", "coverage", "first_word", "last_word"])

@@ -124,13 +124,41 @@ def test_licences_survive_small_changes(spark):
 
 @pytest.mark.parametrize("between", ["", " and some words", " word" * 500])
 def test_every_notice_of_a_document_is_found(spark, between):
-    lesser, general = licenses.TEMPLATES["LGPL-3.0"], licenses.TEMPLATES["GPL-3.0"]
+    lesser, general = (f"This work is licensed under the GNU {x}General Public License, version 3" for x in ("Lesser ", ""))
     texts = [f"Licensed under CC BY-SA 4.0{between} Licensed under CC BY 4.0", f"{lesser}{between} {general}", f"{general}{between} {general}{between} {lesser}"]
     found = licenses.licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id", "first_word").collect()
     assert [(r.doc_id, r.licence) for r in found] == [(0, "CC-BY-SA-4.0"), (0, "CC-BY-4.0"), (1, "LGPL-3.0"), (1, "GPL-3.0"), (2, "GPL-3.0"), (2, "GPL-3.0"), (2, "LGPL-3.0")]
     assert all(r.coverage == 1 for r in found)
 
 
+@pytest.mark.parametrize(
+    "text, found",
+    [
+        ("Released under the BSD License", ["BSD"]),
+        ("Released under the BSD 3-Clause License", ["BSD-3-Clause"]),
+        ("Released under the Some Other License", []),
+        ("Licensed under CC BY-ND 4.0", ["CC-BY-ND-4.0"]),
+        ("Licensed by Acme SA under CC BY 4.0", ["CC-BY-4.0"]),
+        ("Licensed under CC BY-NC-SA 3.0", ["CC-BY-NC-SA-3.0"]),
+        ("Licensed under CC0 1.0", ["CC0-1.0"]),
+        ("This work is licensed under the GNU Affero General Public License, version 3", ["AGPL-3.0"]),
+        ("This work is licensed under the GNU Lesser General Public License, version 2.1", ["LGPL-2.1"]),
+        ("This work is licensed under the GNU General Public License, version 3. See chapter 2.", ["GPL-3.0"]),
+        ("This work is licensed under the GNU General Public License", ["GPL"]),
+        ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.", ["GPL-2.0-notice"]),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0-notice"]),
+        ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.", ["ISC-text"]),
+        ("This work is licensed under the GNU Free Documentation License", ["GFDL"]),
+        ("This work is licensed under a Creative Commons Attribution-Noncommercial-Share Alike 3.0 Unported License.", ["CC-BY-NC-SA-3.0-notice"]),
+        ("Licensed under CC BY 2.1", ["CC-BY"]),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0-notice"]),
+    ],
+)
+def test_licences_are_told_apart(spark, text, found):
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert [r.licence for r in licenses.licences(docs).collect()] == found
+
+
 def test_alignment_ascends_on_both_sides():
     rng = random.Random(8)
     for _ in range(100):
