@@ -2,7 +2,11 @@
 
 A document holds an item if some stretch of its words turns into the item's
 words by editing (inserting, dropping or replacing) at most a fifth of them.
-Only letters and digits count, lower-cased in ASCII.
+Only letters and digits count, lower-cased in ASCII. In scripts that put no
+spaces between words, such as Chinese or Thai, each character is a word.
+
+Items of very few words occur in part in any text. A document holds such an item
+if its words, without edits, are the whole text or whole lines of it.
 
 The search embeds edit distance into Hamming distance by a random walk: a
 pointer moves over the words, one step at a time, and at each step a random bit
@@ -35,13 +39,14 @@ from eventide.llm import grams
 from eventide.llm.common import table
 
 SIMILARITY = 0.8
-#: Items of fewer words take no part: their words occur in any text.
+#: Items of fewer words are found as whole lines only; a character of a script without spaces counts as half a word.
 LEAST_WORDS = 5
 RECALL = 0.99
 #: Steps compared in a repetition, and the share of steps at least that agree at the most edits allowed.
 STEPS, AGREEMENT = 3, 0.5
 #: Items searched for in one pass, which bounds what is sent to the tasks.
 BLOCK = 20_000
+LINE_ENDS = (10, 13)
 
 _PAD = np.uint64(0)
 
@@ -54,6 +59,7 @@ class Index(NamedTuple):
     edits: np.ndarray  # allowed
     pieces: dict[int, np.ndarray]  # by length in words, the sorted hashes of the pieces
     tables: list[tuple[np.ndarray, np.ndarray, np.ndarray]]  # steps compared, sorted keys, item of each key
+    short: dict[int, tuple[np.ndarray, np.ndarray]]  # by length in words, the sorted hashes of the short items and their ids
 
 
 def repetitions(recall: float) -> int:
@@ -73,9 +79,17 @@ def walk(words: np.ndarray, start: np.ndarray, steps: np.ndarray, seed: int) ->
 
 
 def build(ids: list[int], texts: pa.Array, similarity: float = SIMILARITY, recall: float = RECALL) -> Index:
-    hashes, row, _ = grams.words(texts, signs=False)
+    hashes, row, start = grams.words(texts, signs=False, characters=True)
     cuts = np.searchsorted(row, np.arange(len(texts) + 1))
-    kept = [(i, hashes[a:b]) for i, a, b in zip(ids, cuts, cuts[1:]) if b - a >= LEAST_WORDS]
+    characters = np.isin(start, grams.unspaced(grams.text_bytes(texts)[0])[0][0])
+    weight = np.concatenate([[0], np.cumsum(np.where(characters, 0.5, 1))])
+    kept, few = [], {}
+    for i, a, b in zip(ids, cuts.tolist(), cuts[1:].tolist()):
+        if weight[b] - weight[a] >= LEAST_WORDS:
+            kept.append((i, hashes[a:b]))
+        elif b > a:
+            few.setdefault(b - a, []).append((int(_runs(hashes[a:b], b - a)[0]), i))
+    short = {n: (np.array([x for x, _ in sorted(own)], np.uint64), np.array([i for _, i in sorted(own)], np.int64)) for n, own in few.items()}
     items = [words for _, words in kept]
     sizes = np.array([len(x) for x in items], np.int64)
     edits = np.floor(sizes * (1 - similarity) + 1e-9).astype(np.int64)
@@ -96,7 +110,7 @@ def build(ids: list[int], texts: pa.Array, similarity: float = SIMILARITY, recal
             keys = walk(padded, np.arange(len(own)) * longest * 2, steps, seed)
             order = np.argsort(keys)
             tables.append((steps, keys[order], own[order]))
-    return Index(np.array([i for i, _ in kept], np.int64), items, edits, {k: np.sort(np.fromiter(v, np.uint64)) for k, v in pieces.items()}, tables)
+    return Index(np.array([i for i, _ in kept], np.int64), items, edits, {k: np.sort(np.fromiter(v, np.uint64)) for k, v in pieces.items()}, tables, short)
 
 
 def _runs(words: np.ndarray, length: int) -> np.ndarray:
@@ -129,13 +143,36 @@ def edit_distance(item: np.ndarray, text: np.ndarray) -> int:
     return best
 
 
+def whole_lines(index: Index, words: np.ndarray, row: np.ndarray, line: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """(row, item id, word) once for each text and short item that is one or more whole lines of it; ``line`` is the line of each word."""
+    new = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(line, prepend=-1) != 0))
+    begins, ends = np.zeros(len(words) + 1, bool), np.zeros(len(words) + 1, bool)
+    begins[new] = ends[new] = ends[-1] = True
+    for length, (keys, ids) in index.short.items():
+        at = np.flatnonzero(begins[: max(0, len(words) - length + 1)])
+        at = at[ends[at + length]]
+        at = at[row[at] == row[at + length - 1]]
+        key = words[at]
+        for i in range(1, length):
+            key = grams.chain(key, words[at + i])
+        low, high = np.searchsorted(keys, key), np.searchsorted(keys, key, side="right")
+        seen = set()
+        for i in np.flatnonzero(high > low).tolist():
+            for item in ids[low[i] : high[i]].tolist():
+                if (row[at[i]], item) not in seen:
+                    seen.add((row[at[i]], item))
+                    yield int(row[at[i]]), item, int(at[i])
+
+
 def search(index: Index, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
     """(row, item id, first word, edits) once for each text and item it holds."""
-    if not index.items:
-        return
-    longest = max(map(len, index.items))
+    longest = max(map(len, index.items), default=0)
     for first, part in grams.slices(texts):
-        words, row, _ = grams.words(part, signs=False)
+        words, row, begin = grams.words(part, signs=False, characters=True)
+        if index.short and len(words):
+            line = np.searchsorted(np.flatnonzero(np.isin(grams.text_bytes(part)[0], LINE_ENDS)), begin)
+            for text, item, at in whole_lines(index, words, row, line):
+                yield first + text, item, at - int(np.searchsorted(row, text)), 0
         # Windows that can hold a piece start at most an item and its edits before it.
         near = np.zeros(len(words) + 1, np.int64)
         for length, pieces in index.pieces.items():

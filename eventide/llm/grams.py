@@ -2,7 +2,8 @@
 
 Texts are handled as the bytes of Arrow string arrays. A word is a run of
 bytes of one class (letters, digits or other signs; bytes of non-ASCII
-characters count as letters). Its hash is the difference of two prefix sums of
+characters count as letters). On request, scripts written without spaces are
+cut into characters instead. A word's hash is the difference of two prefix sums of
 a polynomial over the bytes, so no word becomes a Python object.
 """
 
@@ -35,6 +36,14 @@ LOWER[65:91] += 32
 #: Bytes as read for language: lower-cased letters, all else blank.
 LETTERS = np.where(_CLASS == LETTER, LOWER, 32).astype(np.uint8)
 
+#: By code point below 65,536: characters of scripts without spaces between words, and the signs used with them.
+_UNSPACED, _UNSPACED_SIGN = np.zeros(1 << 16, bool), np.zeros(1 << 16, bool)
+# Thai, Lao, Tibetan, Myanmar, Khmer; Chinese and Japanese; their compatible and half-width forms.
+for _first, _last in ((0x0E00, 0x109F), (0x1780, 0x17FF), (0x2E80, 0x312F), (0x31A0, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F)):
+    _UNSPACED[_first : _last + 1] = True
+for _first, _last in ((0x0F0B, 0x0F14), (0x104A, 0x104F), (0x17D4, 0x17DA), (0x3000, 0x3004), (0x3008, 0x3020), (0x3030, 0x3030), (0x30FB, 0x30FB), (0xFF00, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65)):
+    _UNSPACED_SIGN[_first : _last + 1] = True
+
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -91,10 +100,36 @@ def hashed(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return mix((total[end] - total[start]) * _power(_INVERSE, len(data) + 1, "down")[start])
 
 
-def words(texts: pa.Array, signs: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, row, start byte in the slice) of every word, lower-cased in ASCII, in order; without ``signs``, of letters and digits alone."""
+def unspaced(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(first byte, length) of each character of a script without spaces, and the first bytes of the signs used with them (three bytes each)."""
+    lead = np.flatnonzero(data >= 0xE0)
+    lead = lead[lead < len(data) - 2]
+    first, second, third = (data[lead + i].astype(np.int64) for i in range(3))
+    code = (first & 15) << 12 | (second & 63) << 6 | third & 63
+    short = first < 0xF0
+    # Four bytes from F0 A0 on are rarer Chinese characters.
+    rare = (first == 0xF0) & (second >= 0xA0) & (lead < len(data) - 3)
+    sign = short & _UNSPACED_SIGN[code]
+    own = (short & _UNSPACED[code] & ~sign) | rare
+    return np.stack([lead[own], 3 + rare[own]]), lead[sign]
+
+
+def words(texts: pa.Array, signs: bool = True, characters: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, row, start byte in the slice) of every word, lower-cased in ASCII, in order.
+
+    Without ``signs``, of letters and digits alone. With ``characters``, each
+    character of a script that puts no spaces between words is a word.
+    """
     data, offsets = text_bytes(texts)
     kind = _CLASS[data]
+    if characters:
+        (first, length), other = unspaced(data)
+        for i in range(4):
+            # Neighbours are of different classes and so are cut apart.
+            own = np.flatnonzero(length > i)
+            kind[first[own] + i] = SIGN + 1 + own % 2
+            if i < 3:
+                kind[other + i] = SIGN
     start, end = runs(data, offsets, kind)
     if not signs:
         kept = kind[start] != SIGN
@@ -102,6 +137,11 @@ def words(texts: pa.Array, signs: bool = True) -> tuple[np.ndarray, np.ndarray,
     return hashed(LOWER[data], start, end), np.searchsorted(offsets, start, side="right") - 1, start
 
 
+def chain(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The hashes of runs of words, each one word longer than ``before``."""
+    return mix(before * np.uint64(0xA24BAED4963EE407) + word)
+
+
 def ngrams(hashes: np.ndarray, row: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """(hash, row) of every run of ``n`` words within one text."""
     if len(hashes) < n:
@@ -109,6 +149,6 @@ def ngrams(hashes: np.ndarray, row: np.ndarray, n: int) -> tuple[np.ndarray, np.
     m = len(hashes) - n + 1
     out = hashes[:m].copy()
     for i in range(1, n):
-        out = mix(out * np.uint64(0xA24BAED4963EE407) + hashes[i : i + m])
+        out = chain(out, hashes[i : i + m])
     whole = row[:m] == row[n - 1 :]
     return out[whole], row[:m][whole]

@@ -105,7 +105,21 @@ def test_edited_items_are_found_and_others_left_alone():
     found = [x for x in decontaminate.search(index, pa.array(texts))]
     assert {x[1] for x in found} == {7} and len({x[0] for x in found}) >= 99 and all(x[3] <= 3 for x in found)
     far = [" ".join(reversed(ITEM.split())), "a river bends where the old stones lie and nothing else is the same as there", None, "", "too short"]
-    assert not list(decontaminate.search(index, pa.array(far)))
+    assert list(decontaminate.search(index, pa.array(far))) == [(4, 8, 0, 0)]  # a short item, but the whole text
+
+
+def test_short_items_are_found_as_whole_lines():
+    index = decontaminate.build([1, 2, 3, 4, 5], pa.array(["Who wrote Hamlet?", "yes", "who wrote\nHamlet", "?!", "天空"]))
+    texts = ["who wrote hamlet", "A quiz:\r\nWho wrote Hamlet?\r\nNobody knows.", "He asked who wrote Hamlet.", "who wrote\nHamlet\nyes\nyes", "who wrote", "hamlet", None, "?!", "天空。\nx", "天空海"]
+    found = sorted(decontaminate.search(index, pa.array(texts)))
+    assert found == [(0, 1, 0, 0), (0, 3, 0, 0), (1, 1, 2, 0), (1, 3, 2, 0), (3, 1, 0, 0), (3, 2, 3, 0), (3, 3, 0, 0), (8, 5, 0, 0)]
+
+
+@pytest.mark.parametrize("item", ["古い石が苔の下に眠る川の曲がり角で、夜明け前に通る舟を数える者はいない。", "河流在古老的石头旁转弯，没有人数过黎明前经过的船只。", "แม่น้ำโค้งไปตามก้อนหินเก่าใต้ตะไคร่น้ำ"])
+def test_items_without_spaces_are_found_with_edits(item):
+    index = decontaminate.build([7], pa.array([item]))
+    texts = [f"前の文{item}次の文", "x " + item[:6] + "新" + item[7:] + " y", item[::-1], "天" * 40]
+    assert [(row, edits) for row, _, _, edits in sorted(decontaminate.search(index, pa.array(texts)))] == [(0, 0), (1, 1)]
 
 
 def test_documents_with_items_are_dropped(spark):
