@@ -113,13 +113,27 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return flat.to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1 if len(flat) else 0)
 
 
+def once(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows without those that repeat both id and vector of another."""
+    different, number = np.unique(ids, return_inverse=True)
+    if len(different) == len(ids):
+        return ids, vectors
+    kept = np.unique(np.column_stack([number, vectors]), axis=0, return_index=True)[1]
+    return ids[kept], vectors[kept]
+
+
 def neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """(query_id, rank, vec_id, score): for each row of ``queries`` the ``k`` rows of ``vectors`` with the highest inner product.
 
     Both are (vec_id, vector, size) of whole numbers. A row is no neighbour of
     its own id, vectors of another size take no part, ties go to the smaller
     vec_id, and ranks start at 1. With fewer rows than ``k``, all are returned.
+
+    Ids may be repeated. Of the queries of one id the least vector is searched
+    for. Among ``vectors``, equal rows count once, and different vectors of one
+    id are ranked each by itself.
     """
+    queries = queries.groupBy("vec_id").agg(F.min(F.struct("size", "vector")).alias("least")).select("vec_id", "least.vector", "least.size")
     shards = max(1, math.ceil(vectors.count() / shard_rows))
     blocks = max(1, math.ceil(queries.count() / BLOCK_QUERIES))
     dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
@@ -131,7 +145,8 @@ def neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, shar
         if not len(shard) or not len(block):
             return pa.table([pa.array([], pa.int64())] * 3, names)
         ids, query_ids = shard["vec_id"].to_numpy(), block["query_id"].to_numpy()
-        query, row, score = nearest(_matrix(shard["vector"]), ids, _matrix(block["query"]), query_ids, block["least"].to_numpy(), k)
+        ids, own = once(ids, _matrix(shard["vector"]))
+        query, row, score = nearest(own, ids, _matrix(block["query"]), query_ids, block["least"].to_numpy(), k)
         return pa.table([pa.array(query_ids[query]), pa.array(ids[row]), pa.array(score)], names)
 
     def searched(numbers: list[int], bounded: DataFrame) -> DataFrame:

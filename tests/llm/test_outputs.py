@@ -72,6 +72,15 @@ def test_neighbours_against_brute_force(spark, shard_rows):
     assert [tuple(r) for r in found] == wanted
 
 
+@pytest.mark.parametrize("shard_rows", [40, 1000])
+def test_repeated_rows_take_one_rank(spark, shard_rows):
+    rng = np.random.default_rng(2)
+    rows = [(i, rng.normal(size=4).tolist()) for i in range(200)]
+    once, twice = (search.whole_vectors(spark.createDataFrame(x, "vec_id long, embedding array<float>")) for x in (rows, rows + rows[:100]))
+    wanted, found = (search.neighbours(v, v.where("vec_id % 20 = 0"), k=7, shard_rows=shard_rows).orderBy("query_id", "rank").collect() for v in (once, twice))
+    assert len(wanted) == 70 and found == wanted
+
+
 def test_large_components_stay_exact():
     vectors = np.array([[2.0**29, 1.0], [2.0**29, 2.0], [1.0, 1.0]])
     query, row, score = search.nearest(vectors, np.array([5, 6, 7]), vectors[:1], np.array([5]), np.array([-(2.0**62)]), 2)
