@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.common import bounded_sample, table
+from eventide.llm.common import table
 
 #: Kind and pattern. A run of hexadecimal digits or key characters that is too short holds no longer one, so these patterns ask for the length.
 PATTERNS = (
@@ -32,8 +32,10 @@ KINDS = (*(kind for kind, _ in PATTERNS), "random")
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 #: The mean log-likelihood ratio of a step from which a string counts as random.
 THRESHOLD = 1.0
-#: Documents read for ordinary identifiers (about), and random strings made, to train the models.
-TRAINING_ROWS, RANDOM_STRINGS = 2_000, 20_000
+#: Random strings made to train their model.
+RANDOM_STRINGS = 20_000
+#: Steps that a model's counts stand for at most, so that steps never seen are as unlikely in a large corpus as in a small one.
+MOST_STEPS = 1 << 24
 
 SPANS = "array<struct<start:int,kind:int,end:int,match:string>>"
 
@@ -66,8 +68,11 @@ def fit(samples: DataFrame) -> list[float]:
     all are 0. Strings that are null or not ASCII take no part.
     """
     plain = samples.where(F.col("string").rlike(r"^[\x00-\x7F]{2,}$"))
-    counts = plain.select("random", F.explode(_steps(F.col("string"))).alias("step")).groupBy("random", "step").count().collect()
-    total = {(r.random, r.step): r["count"] for r in counts}
+    # Every two neighbouring characters, line breaks included.
+    pairs = F.regexp_extract_all("string", F.lit("(?s)(?=(..))"), F.lit(1))
+    counts = plain.select("random", F.explode(pairs).alias("pair")).groupBy("random", "pair").count().collect()
+    seen = {kind: sum(r["count"] for r in counts if r.random == kind) for kind in (True, False)}
+    total = {(r.random, ord(r.pair[0]) * 128 + ord(r.pair[1])): r["count"] * min(1, MOST_STEPS / seen[r.random]) for r in counts}
     start = {}
     for (random, step), n in total.items():
         start[random, step // 128] = start.get((random, step // 128), 0) + n
@@ -109,13 +114,13 @@ def as_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", F.get(names, x["kind"]), x["start"], x["end"])), ",")
 
 
-def training_strings(docs: DataFrame, rows: int = TRAINING_ROWS, strings: int = RANDOM_STRINGS) -> DataFrame:
-    """Labelled samples (string, random): digests in base 64, and the words of about ``rows`` documents, joined as names are."""
+def training_strings(docs: DataFrame, strings: int = RANDOM_STRINGS) -> DataFrame:
+    """Labelled samples (string, random): digests in base 64, and the words of all documents, joined as names are."""
     digest = F.sha2(F.col("id").cast("string").cast("binary"), 256)
     made = docs.sparkSession.range(strings).select(F.base64(F.unhex(digest)).alias("string"), F.lit(True).alias("random"))
     # Words alone would make every capital or underscore inside a name look random.
     styles = F.array(F.regexp_replace(F.initcap("text"), "[^A-Za-z]+", ""), F.regexp_replace(F.lower("text"), "[^a-z]+", "_"), F.regexp_replace(F.upper("text"), "[^A-Z]+", "_"), F.regexp_replace("text", "[^A-Za-z/-]+", "/"))
-    names = bounded_sample(docs.select("doc_id", "text"), "doc_id", rows).select(F.explode(styles).alias("string"), F.lit(False).alias("random"))
+    names = docs.select(F.explode(styles).alias("string"), F.lit(False).alias("random"))
     return made.union(names)
 
 
