@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.session import configure
+from eventide.session import configure, shared_dir
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,8 +36,5 @@ def materialize(df: DataFrame) -> DataFrame:
     later steps; a lost executor re-reads the checkpoint instead of
     re-parsing the input.
     """
-    shared = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None and shared:
-        sc.setCheckpointDir(shared)
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
