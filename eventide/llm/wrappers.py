@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.common import computed, table
+from eventide.llm.common import new_dir, table
 
 #: Elements within a line of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -342,7 +342,10 @@ def extract(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([b["page_id"], b["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     own = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
-    wrappers = computed(infer(own).mapInArrow(slots, "_host string, _slots string"))
+    # A written table has a known size, so Spark sends it to all tasks where it is small and pages stay where they are.
+    path = new_dir(pages.sparkSession, "wrappers")
+    infer(own).mapInArrow(slots, "_host string, _slots string").write.parquet(path)
+    wrappers = pages.sparkSession.read.parquet(path)
     return own.withColumn("_host", host(F.col("url"))).join(wrappers, "_host").select("page_id", "url", "html", "_slots").mapInArrow(read, "page_id long, url string, text string")
 
 
