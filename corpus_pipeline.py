@@ -5,8 +5,13 @@ Each stage reads what the one before has kept, as a Parquet table:
 1. ``quality`` drops documents that the quality classifier rejects.
 2. ``copies`` keeps the first document of each group of near copies.
 3. ``benchmark`` drops documents that hold a benchmark item.
-4. ``mix`` repeats documents of small sources, up to half of them once more.
-5. ``tokens`` writes the token shards and returns each document's place in them.
+4. ``mix`` repeats documents of small sources, up to half of them once more, and
+   stores all in the order of the mix, so that any stretch has the target weights.
+5. ``tokens`` writes the token shards in that order and returns each document's
+   place in them.
+
+Documents may have no doc_id or share one, and any other columns; these go
+through unchanged up to the last stage.
 """
 
 from __future__ import annotations
@@ -22,12 +27,12 @@ from eventide.llm.common import new_dir, table
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     weights = quality.fit(quality.training_rows(docs, table(spark, data_dir, "labels")))
-    return quality.score(docs, weights).where("predicted = 1").select(*docs.columns)
+    good = quality.score(docs.select(F.struct(*docs.columns).alias("doc"), "text"), weights)
+    return good.where("predicted = 1").select("doc.*")
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    first = simhash.near_duplicates(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    return simhash.first_copies(docs)
 
 
 def keep_clean_of_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,11 +40,11 @@ def keep_clean_of_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return mixing.mixed(docs).select(*docs.columns)
+    return mixing.in_mixed_order(docs)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return tokenshards.encode_documents(docs)
+    return tokenshards.encode_documents(docs, sort=False)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

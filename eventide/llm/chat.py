@@ -10,7 +10,9 @@ The template puts turns to be learned between ``<s>`` and ``</s>`` and all other
 between ``[INST]`` and ``[/INST]``; each begins with its role and a line break.
 Where a text or role itself holds one of these strings, a backslash is put after
 its first character (one more, if there are some already), so that control
-strings come from the template alone and reading back is exact.
+strings come from the template alone and reading back is exact. Neighbouring text
+parts are joined first, as a control string may begin in one and end in the next.
+A line break in a role is written as ``<line>``.
 
 Everything is a DataFrame expression and runs inside the JVM.
 """
@@ -28,7 +30,7 @@ TOKENS = {"image": 256, "audio": 25, "document": 600}
 #: Text tokens are estimated at so many characters each.
 CHARACTERS_PER_TOKEN = 4
 
-_NAMES = r"(/?(?:s|image|audio|document|part)>|/?INST\])"
+_NAMES = r"(/?(?:s|image|audio|document|part|line)>|/?INST\])"
 _TURN = r"(?s)\[INST\].*?\[/INST\]|<s>.*?</s>"
 
 
@@ -46,19 +48,30 @@ def text_part(text: Column) -> Column:
     return F.array(F.struct(F.lit("text").alias("type"), F.coalesce(text, F.lit("")).alias("text"), F.lit(None).cast("string").alias("ref"), F.lit(None).cast("double").alias("amount")))
 
 
-def _visit(parts: Column) -> tuple[Column, Column]:
+def _other_parts(parts: Column) -> Column:
+    """The places of all parts that aren't text, from 1, and one place behind the last part."""
+    places = F.sequence(F.lit(1), F.size(parts) + 1)
+    return F.filter(places, lambda i: (i > F.size(parts)) | ~F.equal_null(F.get(parts, i - 1)["type"], F.lit("text")))
+
+
+def _visit(parts: Column, others: Column) -> tuple[Column, Column]:
     """(the turn's text, its attachments) of a list of parts. A part of an unknown type is a ``<part>``."""
 
     def kind(part: Column) -> Column:
         return F.when(part["type"].isin(*TOKENS), part["type"]).otherwise("part")
 
-    written = F.transform(parts, lambda p: F.when(p["type"] == "text", escaped(F.coalesce(p["text"], F.lit("")))).otherwise(F.concat(F.lit("<"), kind(p), F.lit(">"))))
+    def written(place: Column, i: Column) -> Column:
+        """The text since the part before, and this part's placeholder."""
+        before = F.coalesce(F.get(others, i - 1), F.lit(0))
+        text = F.array_join(F.transform(F.slice(parts, before + 1, place - before - 1), lambda p: F.coalesce(p["text"], F.lit(""))), "")
+        return F.concat(escaped(text), F.when(place > F.size(parts), "").otherwise(F.concat(F.lit("<"), kind(F.get(parts, place - 1)), F.lit(">"))))
+
     rate = F.create_map(*(F.lit(x) for pair in {**TOKENS, "part": 1}.items() for x in pair))
     attached = F.transform(
         F.filter(parts, lambda p: ~F.equal_null(p["type"], F.lit("text"))),
         lambda p: F.struct(kind(p).alias("type"), p["ref"].alias("ref"), F.ceil(F.coalesce(p["amount"], F.lit(1.0)) * F.element_at(rate, kind(p))).cast("long").alias("tokens")),
     )
-    return F.array_join(written, ""), attached
+    return F.array_join(F.transform(others, written), ""), attached
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
@@ -70,10 +83,11 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     formatted before they are brought together.
     """
     role = F.coalesce(F.col("role"), F.lit(""))
-    text, attached = _visit(F.coalesce(F.col("parts"), F.expr(f"cast(array() as {PARTS})")))
-    body = F.concat(escaped(role), F.lit("\n"), F.col("_text"))
+    given = turns.select("conv_id", "turn", "role", F.coalesce(F.col("parts"), F.expr(f"cast(array() as {PARTS})")).alias("parts"))
+    text, attached = _visit(F.col("parts"), F.col("others"))
+    body = F.concat(F.replace(escaped(role), F.lit("\n"), F.lit("<line>")), F.lit("\n"), F.col("_text"))
     wrapped = F.when(role == LEARNED_ROLE, F.concat(F.lit("<s>"), body, F.lit("</s>"))).otherwise(F.concat(F.lit("[INST]"), body, F.lit("[/INST]")))
-    each = turns.select("conv_id", "turn", "role", text.alias("_text"), attached.alias("attached")).select("conv_id", F.struct("turn", role.alias("role"), wrapped.alias("text"), "attached").alias("one"))
+    each = given.withColumn("others", _other_parts(F.col("parts"))).select("conv_id", "turn", "role", text.alias("_text"), attached.alias("attached")).select("conv_id", F.struct("turn", role.alias("role"), wrapped.alias("text"), "attached").alias("one"))
     whole = each.groupBy("conv_id").agg(F.sort_array(F.collect_list("one")).alias("all"))
     written = whole.select("conv_id", F.array_join("all.text", "").alias("formatted"), F.flatten("all.attached").alias("attachments"))
     tokens = F.aggregate("attachments", F.lit(0).cast("long"), lambda n, a: n + a["tokens"])
@@ -87,7 +101,7 @@ def read_turns(formatted: Column) -> Column:
         learned = string.startswith("<s>")
         body = F.when(learned, F.substring(string, F.lit(4), F.length(string) - 7)).otherwise(F.substring(string, F.lit(7), F.length(string) - 13))
         role = F.substring_index(body, "\n", 1)
-        return F.struct(unescaped(role).alias("role"), unescaped(F.substring(body, F.length(role) + 2, F.length(body))).alias("text"), learned.alias("learned"))
+        return F.struct(unescaped(F.replace(role, F.lit("<line>"), F.lit("\n"))).alias("role"), unescaped(F.substring(body, F.length(role) + 2, F.length(body))).alias("text"), learned.alias("learned"))
 
     return F.transform(F.regexp_extract_all(formatted, F.lit(_TURN), F.lit(0)), turn)
 

@@ -3,8 +3,10 @@
 Texts are handled as the bytes of Arrow string arrays. A word is a run of
 bytes of one class (letters, digits or other signs; bytes of non-ASCII
 characters count as letters). On request, scripts written without spaces are
-cut into characters instead. A word's hash is the difference of two prefix sums of
-a polynomial over the bytes, so no word becomes a Python object.
+cut into characters instead. A word's hash comes from the difference of two prefix
+sums of a polynomial over the bytes, so no word becomes a Python object. The
+polynomial is taken modulo a prime at two points: modulo a power of two, some long
+words of two letters would have the hash of their mirror image, whatever the point.
 """
 
 from __future__ import annotations
@@ -20,8 +22,9 @@ SLICE_BYTES = 1 << 20
 
 SPACE, LETTER, DIGIT, SIGN = range(4)
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+_PRIME = (1 << 31) - 1
+#: Where the polynomial is taken.
+_POINTS = (0x1E3779B9, 0x5A7C15F3)
 
 _CLASS = np.full(256, SIGN, np.uint8)
 _CLASS[:33] = SPACE
@@ -44,15 +47,21 @@ for _first, _last in ((0x0E00, 0x109F), (0x1780, 0x17FF), (0x2E80, 0x312F), (0x3
 for _first, _last in ((0x0F0B, 0x0F14), (0x104A, 0x104F), (0x17D4, 0x17DA), (0x3000, 0x3004), (0x3008, 0x3020), (0x3030, 0x3030), (0x30FB, 0x30FB), (0xFF00, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65)):
     _UNSPACED_SIGN[_first : _last + 1] = True
 
-_powers: dict[str, np.ndarray] = {}
+_powers: dict[int, np.ndarray] = {}
 
 
-def _power(base: np.uint64, n: int, name: str) -> np.ndarray:
-    if name not in _powers or len(_powers[name]) < n:
-        steps = np.full(max(n, SLICE_BYTES), base, np.uint64)
-        steps[0] = 1
-        _powers[name] = np.cumprod(steps, dtype=np.uint64)
-    return _powers[name][:n]
+def _power(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base`` modulo the prime."""
+    own = _powers.get(base, np.ones(1, np.uint64))
+    while len(own) < n:
+        own = np.concatenate([own, own * np.uint64(pow(base, len(own), _PRIME)) % np.uint64(_PRIME)])
+    _powers[base] = own
+    return own[:n]
+
+
+def _reduced(x: np.ndarray) -> np.ndarray:
+    """``x`` modulo the prime, or that plus a little: below 2 ** 32."""
+    return (x & np.uint64(_PRIME)) + (x >> np.uint64(31))
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -95,9 +104,25 @@ def runs(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray) -> tuple[np.nd
 
 def hashed(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """The hash of each stretch of bytes."""
+    own, out = data.astype(np.uint64) + np.uint64(1), np.zeros(len(start), np.uint64)
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power(_BASE, len(data), "up"), dtype=np.uint64, out=total[1:])
-    return mix((total[end] - total[start]) * _power(_INVERSE, len(data) + 1, "down")[start])
+    for point in _POINTS:
+        # Sums of terms below 2 ** 40 have room for 16 million bytes; longer texts take smaller terms.
+        terms = own * _power(point, len(data))
+        np.cumsum(terms if len(data) < 1 << 23 else _reduced(terms), out=total[1:])
+        down = _power(pow(point, -1, _PRIME), len(data) + 1)[start]
+        out = (out << np.uint64(31)) | ((total[end] - total[start]) % np.uint64(_PRIME) * down % np.uint64(_PRIME))
+    return mix(out)
+
+
+def outer_bytes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each stretch's length and its first and last 8 bytes, which are all of a short one."""
+    window = np.lib.stride_tricks.sliding_window_view(np.concatenate([data, np.zeros(8, np.uint8)]), 8)
+    size = end - start
+    first, last = (np.ascontiguousarray(window[at]).view("<u8").ravel() for at in (start, np.maximum(start, end - 8)))
+    # Of a stretch below 8 bytes, what follows it is cut off.
+    kept = np.uint64(0xFFFFFFFFFFFFFFFF) >> (np.uint64(8) * (8 - np.minimum(size, 8)).astype(np.uint64))
+    return chain(chain(mix(first & kept), last & kept), size.astype(np.uint64))
 
 
 def unspaced(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -76,25 +76,21 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long") + 1
 
 
-def mixed(docs: DataFrame, target_entropy: float | None = None, repeats: float = REPEATS, budget: float | None = None, seed: int = 1) -> DataFrame:
-    """``docs`` (doc_id, text, source and more) as often as the mix takes each, with four more columns.
+#: What a mix says of each row.
+ORDER = ("n_words", "copy", "block", "place")
 
-    ``n_words`` is the size that budgets are counted in, ``copy`` numbers the
-    times a document is used from 0, and ``block`` and ``place`` give the order
-    of the output. Null and empty sources are one source. Without ``budget``
-    (in words) no document is left out. An empty table gives an empty one.
-    """
+
+def _mix(docs: DataFrame, target_entropy: float | None, repeats: float, budget: float | None, seed: int) -> DataFrame:
+    """Each row of ``docs`` as a struct ``doc``, as often as the mix takes it, with the columns of ORDER."""
     spark = docs.sparkSession
     buckets = max(1, math.ceil(docs.count() / BUCKET_DOCS))
-    turn = F.xxhash64(F.lit(seed), "doc_id")
-    sized = (
-        docs.withColumn("n_words", word_count(F.col("text")))
-        .withColumn("_source", F.coalesce(F.col("source"), F.lit("")))
-        .withColumn("_turn", turn)
-        .withColumn("_bucket", F.pmod(F.shiftrightunsigned("_turn", 8), F.lit(buckets)))
-    )
-    totals = computed(sized.groupBy("_source", "_bucket").agg(F.sum("n_words").alias("own")))
-    sources = totals.groupBy("_source").agg(F.sum("own").alias("tokens")).orderBy("_source").limit(MOST_SOURCES + 1).collect()
+    sized = docs.select(
+        F.struct(*docs.columns).alias("doc"), word_count(F.col("text")).alias("n_words"), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"),
+        # Ids may be null or repeated; their texts still differ.
+        F.xxhash64(F.lit(seed), "doc_id", "text").alias("turn"),
+    ).withColumn("bucket", F.pmod(F.shiftrightunsigned("turn", 8), F.lit(buckets)))
+    totals = computed(sized.groupBy("source", "bucket").agg(F.sum("n_words").alias("own")))
+    sources = totals.groupBy("source").agg(F.sum("own").alias("tokens")).orderBy("source").limit(MOST_SOURCES + 1).collect()
     if len(sources) > MOST_SOURCES:
         raise ValueError(f"more than {MOST_SOURCES} sources")
     rates = []
@@ -102,21 +98,35 @@ def mixed(docs: DataFrame, target_entropy: float | None = None, repeats: float =
         tokens = [float(r.tokens) for r in sources]
         weights = tempered(tokens, exponent_for(tokens, target_entropy, repeats, budget))
         # Sums and shares are rounded, so a source that just is used up may come out a hair below a whole pass.
-        rates = [(r._source, t, min(repeats, round(p, 9))) for r, t, p in zip(sources, tokens, passes(tokens, weights, budget))]
-    plan = F.broadcast(spark.createDataFrame(rates, "_source string, tokens double, passes double"))
-    before = totals.withColumn("before", F.sum("own").over(Window.partitionBy("_source").orderBy("_bucket")) - F.col("own")).join(plan, "_source").drop("own")
+        rates = [(r.source, t, min(repeats, round(p, 9))) for r, t, p in zip(sources, tokens, passes(tokens, weights, budget))]
+    plan = F.broadcast(spark.createDataFrame(rates, "source string, tokens double, passes double"))
+    before = totals.withColumn("before", F.sum("own").over(Window.partitionBy("source").orderBy("bucket")) - F.col("own")).join(plan, "source").drop("own")
 
-    order = Window.partitionBy("_source", "_bucket").orderBy("_turn", "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    order = Window.partitionBy("source", "bucket").orderBy("turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # The part of its source that lies before a document: used once more in the last pass if that gets so far.
     at = (F.col("before") + F.sum("n_words").over(order) - F.col("n_words")) / F.col("tokens")
     blocks = max(1, math.ceil(sum(t * p for _, t, p in rates) / BLOCK_TOKENS))
-    used = sized.join(before, ["_source", "_bucket"]).withColumn("_at", at).withColumn("_times", F.ceil(F.col("passes") - F.col("_at")).cast("int")).where("_times > 0")
-    return (
-        used.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("_times") - 1)))
-        .withColumn("block", F.floor((F.col("copy") + F.col("_at")) / F.col("passes") * blocks))
-        .withColumn("place", F.xxhash64(F.lit(seed), "doc_id", "copy"))
-        .select(*docs.columns, "n_words", "copy", "block", "place")
-    )
+    used = sized.join(before, ["source", "bucket"]).withColumn("at", at).withColumn("times", F.ceil(F.col("passes") - F.col("at")).cast("int")).where("times > 0")
+    return used.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("times") - 1))).select(
+        "doc", "n_words", "copy", F.floor((F.col("copy") + F.col("at")) / F.col("passes") * blocks).alias("block"), F.xxhash64(F.lit(seed), "turn", "copy").alias("place"))
+
+
+def mixed(docs: DataFrame, target_entropy: float | None = None, repeats: float = REPEATS, budget: float | None = None, seed: int = 1) -> DataFrame:
+    """``docs`` (doc_id, text, source and more) as often as the mix takes each, with four more columns.
+
+    ``n_words`` is the size that budgets are counted in, ``copy`` numbers the
+    times a document is used from 0, and ``block`` and ``place`` give the order
+    of the output; columns of these names in ``docs`` give way. Null and empty
+    sources are one source. Without ``budget`` (in words) no document is left
+    out. An empty table gives an empty one.
+    """
+    own = [F.col("doc")[c].alias(c) for c in docs.columns if c not in ORDER]
+    return _mix(docs, target_entropy, repeats, budget, seed).select(*own, *ORDER)
+
+
+def in_mixed_order(docs: DataFrame, target_entropy: float | None = None, repeats: float = REPEATS, budget: float | None = None, seed: int = 1) -> DataFrame:
+    """The rows of :func:`mixed` with the columns of ``docs`` alone, each task holding a stretch of blocks in their order."""
+    return _mix(docs, target_entropy, repeats, budget, seed).repartitionByRange("block", "place").sortWithinPartitions("block", "place").select("doc.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

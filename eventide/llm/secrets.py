@@ -131,4 +131,4 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("found", lambda x: x["kind"] < len(PATTERNS))
     kinds = F.transform("found", lambda x: x["kind"])
     counts = [F.size(F.filter(kinds, lambda k: k == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
-    return found.select("doc_id", *counts, F.sha2(as_text(base).cast("binary"), 256).alias("base_sha256"), as_text(F.col("found")).alias("spans"))
+    return found.select("doc_id", *counts[:-1], F.sha2(as_text(base).cast("binary"), 256).alias("base_sha256"), as_text(F.col("found")).alias("spans"), counts[-1])

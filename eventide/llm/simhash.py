@@ -54,14 +54,14 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, bits) of every document; ``bits`` is the fingerprint as a signed 64-bit integer, 0 for null text."""
+    """(doc_id, text_key, bits) of every document: a hash of its text, and its fingerprint as a signed 64-bit integer, 0 for null text."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = np.fromiter((fingerprint(x.as_buffer().to_pybytes() if x.is_valid else b"", shingle_words) for x in batch["text"]), np.uint64, len(batch))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(own.view(np.int64))], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], pa.array(own.view(np.int64))], ["doc_id", "text_key", "bits"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary")).mapInArrow(compute, "doc_id long, bits long")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), F.col("text").cast("string").cast("binary")).mapInArrow(compute, "doc_id long, text_key long, bits long")
 
 
 def _segment_counts(bits: Column) -> Column:
@@ -100,6 +100,17 @@ def near_links(points: DataFrame, crowd: int = CROWD) -> DataFrame:
     return pairs.union(members.select("a", F.explode("all").alias("b")).where("a <> b")).distinct()
 
 
+def grouped(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> tuple[DataFrame, DataFrame]:
+    """(the fingerprints of ``docs``, (bits, group, low) for each different one).
+
+    ``group`` is the same for all fingerprints that are linked, and ``low`` the smallest doc_id with these bits.
+    """
+    prints = computed(fingerprints(docs, shingle_words))
+    own = computed(prints.groupBy("bits").agg(F.min("doc_id").alias("low")))
+    roots = components(near_links(own.select("bits")))
+    return prints, own.join(roots, own.bits == roots.node, "left").select("bits", F.coalesce("root", "bits").alias("group"), "low")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """(doc_id, bits, component_id) for each row of ``docs`` (doc_id, text).
 
@@ -107,14 +118,27 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     fingerprints with 2 differing bits or fewer, the document itself included.
     Null and empty texts have fingerprint 0 and are linked like any others.
     """
-    prints = computed(fingerprints(docs, shingle_words))
-    groups = computed(prints.groupBy("bits").agg(F.min("doc_id").alias("low")))
-    roots = components(near_links(groups.select("bits")))
-    linked = groups.join(roots, groups.bits == roots.node)
-    lowest = linked.groupBy("root").agg(F.min("low").alias("component_id"))
-    moved = linked.join(lowest, "root").select("bits", "component_id")
-    named = groups.join(moved, "bits", "left").select("bits", F.coalesce("component_id", "low").alias("component_id"))
-    return prints.join(named, "bits").select("doc_id", "bits", "component_id")
+    prints, groups = grouped(docs, shingle_words)
+    lowest = groups.groupBy("group").agg(F.min("low").alias("component_id"))
+    return prints.join(groups.join(lowest, "group").select("bits", "component_id"), "bits").select("doc_id", "bits", "component_id")
+
+
+def first_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text and more) without near copies: one of each group stays.
+
+    It is the one with the smallest doc_id; null ids come last, and equal ids
+    are told apart by their texts. Of rows with the same id and text any one stays.
+    """
+    prints, groups = grouped(docs, shingle_words)
+    rows = prints.groupBy("bits", "doc_id", "text_key").agg(F.count("*").alias("n")).join(groups.select("bits", "group"), "bits")
+    first = rows.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key", "n")).alias("f")).select(
+        F.col("f.doc_id").alias("_id"), F.col("f.text_key").alias("_key"), F.col("f.n").alias("_rows"))
+    named = docs.withColumns({"_own_id": F.col("doc_id").cast("long"), "_own_key": F.xxhash64("text")})
+    same = F.expr("_own_id <=> _id and _own_key = _key")
+    once = named.join(first.where("_rows = 1"), same, "left_semi")
+    # Only rows that occur again need a look at each other.
+    again = named.join(first.where("_rows > 1"), same, "left_semi").dropDuplicates(["_own_id", "_own_key"])
+    return once.unionByName(again).select(*docs.columns)
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

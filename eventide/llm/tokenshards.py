@@ -45,9 +45,9 @@ END_ID = 2
 SHARD_IDS = 1 << 20
 #: Symbols from here on are rules. Vocabularies must stay below.
 FIRST_RULE = 1 << 16
-#: A round of replacements takes pairs that occur so often, in shards of SHARD_IDS.
-ROUNDS = (256, 64, 24)
-#: Pairs are counted in so many slots.
+#: Pairs that occur so often are replaced, the most frequent first: a round takes those above its number, and the last one is repeated until there are none.
+ROUNDS = (256, 64, 16)
+#: Pairs are first counted in so many slots, which rules out most of them.
 TABLE_BITS = 17
 #: A task keeps the ids of about so many words at hand, found over a table of 2 ** KNOWN_BITS slots.
 KNOWN_WORDS, KNOWN_BITS = 1_000_000, 20
@@ -78,8 +78,8 @@ class Encoder:
 
     Holds for tokenizers that drop white space and never join two words, as
     the one used here; the result is that of encoding the whole text. Words are
-    told apart by a 64-bit hash of their bytes, so that only new ones become
-    Python objects.
+    told apart by two hashes of 64 bits, one of all their bytes and one of their
+    length and ends, so that only new ones become Python objects.
     """
 
     def __init__(self, definition: str) -> None:
@@ -92,7 +92,7 @@ class Encoder:
 
     def forget(self) -> None:
         """Start with the end id as the only known word."""
-        self.known, self.place = np.zeros(1 << KNOWN_BITS, np.uint64), np.zeros(1 << KNOWN_BITS, np.int32)
+        self.known, self.place = np.zeros((2, 1 << KNOWN_BITS), np.uint64), np.zeros(1 << KNOWN_BITS, np.int32)
         self.flat, self.size = np.array([END_ID], np.uint32), np.array([1])
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -125,29 +125,33 @@ class Encoder:
         start, end = np.insert(start, where + 1, end[where] - 1), np.insert(end, where, end[where] - 1)
         # Case never matters to the ids but in the tokenizer's own control strings, which have this sign.
         own = data if (data == ord("<")).any() else grams.LOWER[data]
-        place = self.places(data, start, end, grams.hashed(own, start, end))
+        place = self.places(data, start, end, grams.hashed(own, start, end), grams.outer_bytes(own, start, end))
         cuts = np.searchsorted(start, offsets[1:])
         used = np.insert(place, cuts, 0)
         total = np.concatenate([[0], np.cumsum(self.size[used])])
         bounds = np.concatenate([[0], cuts + np.arange(1, len(cuts) + 1)])
         return gather(self.flat, np.cumsum(self.size) - self.size, self.size, used), np.diff(total[bounds])
 
-    def places(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, key: np.ndarray) -> np.ndarray:
-        """Where the ids of each word are kept; new words are encoded first."""
+    def places(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, key: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Where the ids of each word are kept; new words are encoded first. ``key`` and ``ends`` are the words' hashes."""
         if len(self.size) > KNOWN_WORDS:
             self.forget()
         slot = (key >> np.uint64(64 - KNOWN_BITS)).astype(np.int64)
         place = self.place[slot].astype(np.int64)
-        missed = np.flatnonzero((self.known[slot] != key) | (place == 0))
+        missed = np.flatnonzero((self.known[0][slot] != key) | (self.known[1][slot] != ends) | (place == 0))
         if len(missed):
-            new, first = np.unique(key[missed], return_index=True)
-            text, at = data.tobytes(), missed[first]
+            order = missed[np.lexsort((ends[missed], key[missed]))]
+            new = np.concatenate([[True], (key[order[1:]] != key[order[:-1]]) | (ends[order[1:]] != ends[order[:-1]])])
+            text, at = data.tobytes(), order[new]
             flat, size = self.encode([text[a:b].decode() for a, b in zip(start[at].tolist(), end[at].tolist())])
-            places = len(self.size) + np.arange(len(new))
+            places = len(self.size) + np.arange(len(at))
             self.size, self.flat = np.concatenate([self.size, size]), np.concatenate([self.flat, flat])
-            slots = (new >> np.uint64(64 - KNOWN_BITS)).astype(np.int64)
-            self.known[slots], self.place[slots] = new, places
-            place[missed] = places[np.searchsorted(new, key[missed])]
+            # Words that share a slot: the last one stays in all three tables.
+            last = {s: i for i, s in enumerate(slot[at].tolist())}
+            kept = np.fromiter(last.values(), np.int64, len(last))
+            slots = slot[at[kept]]
+            self.known[0][slots], self.known[1][slots], self.place[slots] = key[at[kept]], ends[at[kept]], places[kept]
+            place[order] = places[np.cumsum(new) - 1]
         return place
 
 
@@ -166,38 +170,61 @@ def gather(flat: np.ndarray, start: np.ndarray, size: np.ndarray, used: np.ndarr
     return flat[np.repeat(start[used] - (end - n), n) + np.arange(end[-1] if len(end) else 0)]
 
 
-def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(symbols, left, right): the ids with frequent pairs replaced in rounds, and the rules.
+def frequent_pairs(symbols: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(places, which pair begins there, the pairs, their counts) of all neighbouring symbols that occur ``least`` times or more."""
+    pair = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
+    slot = ((pair * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TABLE_BITS)).view(np.int64)
+    at = np.flatnonzero((np.bincount(slot, minlength=1 << TABLE_BITS) >= least)[slot])
+    pairs, which, often = np.unique(pair[at], return_inverse=True, return_counts=True)
+    kept = often[which] >= least
+    return at[kept], which[kept], pairs, often
+
 
-    Pairs are counted in a hash table whose slots each stand for one pair. Of
-    overlapping pairs the more frequent is replaced.
+def apart(at: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """Which of the pairs at places ``at`` to replace, so that none overlap.
+
+    Of two neighbouring pairs that is the one of the higher ``rank``. Where a
+    pair overlaps itself, as in a run of one id, it is every second place.
     """
-    symbols, left, right, made = ids.astype(np.uint32), [], [], FIRST_RULE
-    for least in ROUNDS:
-        if len(symbols) < 2:
-            break
-        pair = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-        slot = ((pair * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-        often = np.bincount(slot, minlength=1 << TABLE_BITS)
-        meant = np.zeros(1 << TABLE_BITS, np.uint64)
-        meant[slot] = pair
-        count = often.astype(np.uint32)[slot] * (meant[slot] == pair)
-        taken = count >= max(4, least * min(1, len(ids) / SHARD_IDS))
-        taken[:-1] &= count[:-1] >= count[1:]
-        taken[1:] &= count[1:] > count[:-1]
-        at = np.flatnonzero(taken)
-        used = np.bincount(slot[at], minlength=1 << TABLE_BITS) >= 3
-        at = at[used[slot[at]]]
+    close = np.diff(at) == 1
+    same = close & (rank[1:] == rank[:-1])
+    start = np.concatenate([[True], ~same])
+    run = np.flatnonzero(start)
+    taken = (np.arange(len(at)) - run[np.cumsum(start) - 1]) % 2 == 0
+    taken[1:] &= ~close | same | (rank[1:] > rank[:-1])
+    taken[:-1] &= ~close | same | (rank[:-1] > rank[1:])
+    return taken
+
+
+def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(symbols, left, right): the ids with all frequent pairs replaced, and the rules."""
+    symbols, left, right, made, level = ids.astype(np.uint32), [], [], FIRST_RULE, 0
+    while len(symbols) > 1:
+        at, which, pairs, often = frequent_pairs(symbols, ROUNDS[level])
+        if len(at):
+            taken = apart(at, often[which] * len(pairs) + which)
+            at, which = at[taken], which[taken]
+            # A pair that mostly overlaps more frequent ones waits for a later round.
+            used = np.bincount(which, minlength=len(pairs)) >= ROUNDS[-1] // 4
+            at, which = at[used[which]], which[used[which]]
+        if not len(at):
+            if level == len(ROUNDS) - 1:
+                break
+            level += 1
+            continue
         rules = np.flatnonzero(used)
-        if not len(rules) or made + len(rules) >= 1 << 24:
+        if made + len(rules) >= 1 << 24:
             break
-        name = np.zeros(1 << TABLE_BITS, np.uint32)
+        name = np.zeros(len(pairs), np.uint32)
         name[rules] = np.arange(made, made + len(rules))
-        left.append((meant[rules] >> np.uint64(32)).astype(np.uint32))
-        right.append(meant[rules].astype(np.uint32))
+        left.append((pairs[rules] >> np.uint64(32)).astype(np.uint32))
+        right.append(pairs[rules].astype(np.uint32))
         made += len(rules)
-        symbols[at] = name[slot[at]]
-        symbols = np.delete(symbols, at + 1)
+        symbols[at] = name[which]
+        kept = np.ones(len(symbols), bool)
+        kept[at + 1] = False
+        symbols = symbols[kept]
+        level = min(level + 1, len(ROUNDS) - 1)
     none = np.empty(0, np.uint32)
     return symbols, np.concatenate([none, *left]), np.concatenate([none, *right])
 
@@ -239,9 +266,12 @@ class Shard:
         return expand(self.symbols[first : last + 1], self.left, self.right)[start - skipped : stop - skipped]
 
 
-def write_shards(docs: DataFrame, path: str, definition: str, shard_ids: int = SHARD_IDS) -> None:
+def write_shards(docs: DataFrame, path: str, definition: str, shard_ids: int = SHARD_IDS, sort: bool = True) -> None:
     """Encode ``docs`` (doc_id, text) into a new table at ``path``; null texts are empty.
 
+    Without ``sort``, documents stay in the order in which they are stored, as a
+    mix has put them. Otherwise null doc_ids come first.
+
     ``definition`` is the tokenizer's JSON text, which is sent to the tasks, so
     executors need no file of it. Repeated doc_ids are kept, next to each other.
     """
@@ -251,20 +281,20 @@ def write_shards(docs: DataFrame, path: str, definition: str, shard_ids: int = S
         start = shard = held = 0
         ids: list[np.ndarray] = []
         sizes: list[np.ndarray] = []
-        names: list[np.ndarray] = []
+        names: list[pa.Array] = []
 
         def row() -> pa.RecordBatch:
             symbols, left, right = compress(np.concatenate(ids))
             arrays = [left, right, rule_lengths(left, right), symbols.astype("<u2"), (symbols >> np.uint32(16)).astype(np.uint8)]
             return pa.RecordBatch.from_pydict(
-                {"part": pa.array([part], pa.int32()), "shard": pa.array([shard], pa.int32()), "start": [start], "doc_ids": pa.array([np.concatenate(names)], pa.list_(pa.int64())), "sizes": pa.array([np.concatenate(sizes)], pa.list_(pa.int64()))}
+                {"part": pa.array([part], pa.int32()), "shard": pa.array([shard], pa.int32()), "start": [start], "doc_ids": pa.ListArray.from_arrays([0, sum(map(len, names))], pa.concat_arrays(names)), "sizes": pa.array([np.concatenate(sizes)], pa.list_(pa.int64()))}
                 | {k: pa.array([v.tobytes()], pa.binary()) for k, v in zip(("left", "right", "lengths", "low", "high"), arrays)}
             )
 
         for batch in batches:
             for first, texts in grams.slices(batch["text"]):
                 own, size = encoder.texts(texts)
-                doc, done = batch["doc_id"].slice(first, len(texts)).to_numpy(zero_copy_only=False), 0
+                doc, done = batch["doc_id"].slice(first, len(texts)), 0
                 ends = np.cumsum(size)
                 while done < len(texts):
                     # Up to the document that fills the shard.
@@ -272,7 +302,7 @@ def write_shards(docs: DataFrame, path: str, definition: str, shard_ids: int = S
                     a, b = int(ends[done - 1]) if done else 0, int(ends[stop - 1])
                     ids.append(own[a:b])
                     sizes.append(size[done:stop])
-                    names.append(doc[done:stop])
+                    names.append(doc.slice(done, stop - done))
                     held, done = held + b - a, stop
                     if held >= shard_ids:
                         yield row()
@@ -281,7 +311,9 @@ def write_shards(docs: DataFrame, path: str, definition: str, shard_ids: int = S
         if held:
             yield row()
 
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = docs.select(F.col("doc_id").cast("long"), "text")
+    if sort:
+        ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(encode, SCHEMA).write.parquet(path)
 
 
@@ -316,11 +348,11 @@ def tokenizer_definition(folder: str | None = None, name: str = TOKENIZER) -> st
         return f.read()
 
 
-def encode_documents(docs: DataFrame) -> DataFrame:
+def encode_documents(docs: DataFrame, sort: bool = True) -> DataFrame:
     """Write the token shards of ``docs`` to a new folder and read every document back."""
     spark = docs.sparkSession
     path = new_dir(spark, "token-shards")
-    write_shards(docs, path, tokenizer_definition())
+    write_shards(docs, path, tokenizer_definition(), sort=sort)
     return read_documents(spark, path)
 
 

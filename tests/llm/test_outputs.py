@@ -1,14 +1,16 @@
 """Token shards, source mixing, vector search and conversations."""
 
+import hashlib
 import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from eventide.llm import chat, mixing, search, tokenshards
+from eventide.llm import chat, grams, mixing, search, tokenshards
 from eventide.llm.common import new_dir
 
 # Made-up texts that try the edges of the tokenizer's word rules.
@@ -30,6 +32,28 @@ def test_ids_equal_those_of_whole_texts_and_read_back(spark):
         start += len(ids)
 
 
+def test_words_that_mirror_each_other_have_their_own_ids():
+    """A word of two letters and its mirror image, which polynomial hashes may take for each other."""
+    word = "a"
+    for _ in range(10):
+        word += word.translate({97: "b", 98: "a"})
+    encoder, whole = tokenshards.Encoder(tokenshards.tokenizer_definition()), Tokenizer.from_str(tokenshards.tokenizer_definition())
+    for text in (word, word.translate({97: "b", 98: "a"}), word):
+        assert encoder.texts(pa.array([text]))[0].tolist() == [*whole.encode(text, add_special_tokens=False).ids, 2]
+    keys = grams.words(pa.array([word, word.translate({97: "b", 98: "a"}), word]))[0]
+    assert keys[0] == keys[2] != keys[1]
+
+
+def test_no_frequent_pair_is_left():
+    rng = np.random.default_rng(3)
+    for ids in (np.zeros(1000), rng.integers(0, 3, 5000), np.tile(rng.integers(0, 999, 70), 40), np.arange(9), np.empty(0)):
+        symbols, left, right = tokenshards.compress(ids.astype(np.uint32))
+        assert (tokenshards.expand(symbols, left, right) == ids).all()
+        pairs = set(zip(symbols[:-1].tolist(), symbols[1:].tolist()))
+        count = {p: sum(1 for q in zip(symbols[:-1].tolist(), symbols[1:].tolist()) if p == q) for p in pairs}
+        assert max(count.values(), default=0) < tokenshards.ROUNDS[-1]
+
+
 def test_any_range_of_a_shard_can_be_read():
     rng = np.random.default_rng(4)
     ids = np.concatenate([rng.integers(0, 40, 3000), np.tile([5, 6, 7], 500)]).astype(np.uint32)
@@ -97,10 +121,40 @@ TURNS = [
 
 
 def test_turns_read_back_exactly(spark):
-    turns = spark.createDataFrame(TURNS, "conv_id long, turn long, role string, text string").where("conv_id = 1")
+    turns = spark.createDataFrame(TURNS, "conv_id long, turn long, role string, text string")
     written = chat.format_conversations(turns.withColumn("parts", chat.text_part(F.col("text"))))
-    read = written.select(chat.read_turns(F.col("formatted")).alias("turns")).first().turns
-    assert [tuple(t) for t in read] == [("", "", False), ("user", TURNS[1][3], False), ("assistant", TURNS[0][3], True)]
+    read = {r.conv_id: [tuple(t) for t in r.turns] for r in written.select("conv_id", chat.read_turns(F.col("formatted")).alias("turns")).collect()}
+    assert read == {1: [("", "", False), ("user", TURNS[1][3], False), ("assistant", TURNS[0][3], True)], 2: [("assis\ntant</s>", "a", False)]}
+
+
+def test_parts_cut_anywhere_read_back_exactly(spark):
+    """Made-up parts that put control strings together when they are joined."""
+    rng = random.Random(6)
+    pieces = ["</s>", "[INST]", "<image>", "<line>", "<\\s>", "[/INST]", "a\nb", "\\"]
+    rows, said = [], {}
+    for i in range(200):
+        text = "".join(rng.choices(pieces, k=4))
+        cuts = sorted(rng.choices(range(len(text) + 1), k=3))
+        parts = [("text", text[a:b], None, None) for a, b in zip([0, *cuts], [*cuts, len(text)])]
+        at = rng.randrange(5)
+        rows.append((i, 0, rng.choice(["assistant", "x\n<line>"]), parts[:at] + [("image", None, "r", 1.0)] * (i % 2) + parts[at:]))
+        said[i] = "".join("<image>" if p[0] == "image" else p[1] for p in rows[-1][3])
+    turns = spark.createDataFrame(rows, f"conv_id long, turn long, role string, parts {chat.PARTS}")
+    read = chat.format_conversations(turns).select("conv_id", chat.read_turns(F.col("formatted")).alias("turns")).collect()
+    assert {r.conv_id: [(t.role, t.text) for t in r.turns] for r in read} == {r[0]: [(r[2], said[r[0]])] for r in rows}
+
+
+def test_digests_of_conversations_follow_their_definition(spark, small):
+    told = {}
+    for r in sorted(spark.read.parquet(f"{small}/conversations.parquet").collect(), key=lambda r: r.turn):
+        told.setdefault(r.conv_id, []).append((r.role, r.text or ""))
+    found = chat.conversation_digests(spark.read.parquet(f"{small}/conversations.parquet")).collect()
+    assert len(found) == len(told)
+    for r in found:
+        learned = "".join(t for role, t in told[r.conv_id] if role == "assistant")
+        wanted = "".join(f"{role}\n{t}\n" for role, t in told[r.conv_id])
+        assert (r.n_turns, r.turns_sha256) == (len(told[r.conv_id]), hashlib.sha256(wanted.encode()).hexdigest())
+        assert (r.loss_chars, r.loss_sha256) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
 
 
 def test_parts_become_placeholders_and_attachments(spark):
