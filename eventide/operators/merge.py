@@ -45,15 +45,14 @@ def latest_per_key(batches: DataFrame, order_col: str = "SEQ", extra=()) -> Data
     )
 
 
-def load_in_order(target: DataFrame, batches: DataFrame, order_col: str = "SEQ") -> DataFrame:
-    """The table after applying the batches in ``order_col`` order.
+def in_order(batches: DataFrame, order_col: str = "SEQ") -> DataFrame:
+    """What the batches come to when they are applied in ``order_col`` order: one row for each non-null ID, and all others.
 
     ``batches`` holds typed records of loadable files only, tagged with their
-    file's position. NULL-key records are all inserted.
+    file's position.
     """
-    latest = latest_per_key(batches, order_col)
     null_keys = batches.filter(F.col("ID").isNull()).select(*EVENT_COLUMNS)
-    return keep_unmatched(target, latest.select("ID")).unionByName(latest).unionByName(null_keys)
+    return latest_per_key(batches, order_col).unionByName(null_keys)
 
 
 # A quoted text, or the empty fraction of a number.
@@ -61,8 +60,19 @@ _TEXT_OR_FRACTION = r'''("[^"\\]*+(?:\\.[^"\\]*+)*+")|(?<=[0-9])\.0+(?![0-9eE])'
 
 
 def json_value_text(value: F.Column) -> F.Column:
-    """The JSON text of a variant, alike for equal values: keys are sorted and 100.0 or 1e2 reads 100."""
-    return F.regexp_replace(F.to_json(value), _TEXT_OR_FRACTION, "$1")
+    """The JSON text of a variant, alike for equal values: keys are sorted, and 100.0 or 1e2 reads 100."""
+    text = F.to_json(value)
+    # Spark writes doubles from 1e7 on in exponent form; few texts have one, and only these are taken apart.
+    number = r"-?[0-9]+(?:\.[0-9]+)?[eE][+-]?[0-9]+"
+    pieces = F.regexp_extract_all(text, F.lit(rf'''(?s)"[^"\\]*+(?:\\.[^"\\]*+)*+"|{number}|[^"0-9-]++|.'''), F.lit(0))
+    plain = F.transform(pieces, lambda p: F.when(p.rlike(f"^{number}$"), F.coalesce(_plain_digits(p), p)).otherwise(p))
+    spelt = F.when(text.rlike("[0-9][eE][+-]?[0-9]"), F.array_join(plain, "")).otherwise(text)
+    return F.regexp_replace(spelt, _TEXT_OR_FRACTION, "$1")
+
+
+def _plain_digits(number: F.Column) -> F.Column:
+    """A positive number with a positive exponent in plain digits, where a decimal can hold it; else null."""
+    return F.when(~number.contains("-"), F.regexp_replace(number.try_cast("decimal(38,10)").cast("string"), r"\.?0+$", ""))
 
 
 def row_fingerprint(prefix: str = "") -> F.Column:

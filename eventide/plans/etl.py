@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from eventide.operators import events as ev
 from eventide.operators.inference import detect_schema
-from eventide.operators.merge import load_in_order
+from eventide.operators.merge import in_order, upsert
 from eventide.operators.quality import validation_report
 from eventide.operators.staging import EVENT_COLUMNS, accepted_records, data_files, load_order, quarantined_records
 from eventide.operators.typing import file_failures, type_records
 from eventide.plans.store import EventTable, StepLog
-from eventide.session import configure, run_dir
+from eventide.session import configure, run_dir, shared_dir
 from eventide.sources.tables import materialize
 
 log = logging.getLogger(__name__)
@@ -86,32 +86,40 @@ def run_load(
     minimum_rows: int = 1,
     table: EventTable | None = None,
     work: str | None = None,
+    log_dir: str | None = None,
+    base_ids: DataFrame | None = None,
 ) -> LoadResult:
-    """Load the files into the event table, starting from ``base`` when no table exists."""
+    """Load the files into the event table, starting from ``base`` when no table exists.
+
+    Steps are appended to the log at ``log_dir``, by default the one below the
+    shared folder. ``base_ids`` may give the IDs of ``base`` at less cost than
+    reading them from it.
+    """
     configure(spark)
     work = work or run_dir(spark, "load")
     table = table or EventTable(spark, work)
-    steps = StepLog(spark, f"{work}/step_log", tag)
+    steps = StepLog(spark, log_dir or f"{shared_dir(spark)}/eventide/step_log", tag)
     start = dt.datetime.now(dt.timezone.utc)
     order = ordered_files(objects, files)
     chosen = lines.join(order.select(F.col("OBJECT_KEY").alias("object_key")), "object_key", "left_semi")
 
     try:
-        result = _steps(spark, steps, table, lines, base, order, chosen, f"{work}/rejected", validate, minimum_rows, start)
+        result = _steps(spark, steps, table, lines, base, base_ids, order, chosen, f"{work}/rejected", validate, minimum_rows, start)
     finally:
         steps.flush()
     result.end_time = dt.datetime.now(dt.timezone.utc)
     return result
 
 
-def _steps(spark, steps, table, lines, base, order, chosen, rejected, validate, minimum_rows, start) -> LoadResult:
+def _steps(spark, steps, table, lines, base, base_ids, order, chosen, rejected, validate, minimum_rows, start) -> LoadResult:
     with steps.step("infer"):
         schema = materialize(detect_schema(chosen))
     with steps.step("create"):
         if not table.exists() and base is None:
             table.write(spark.createDataFrame([], _empty_schema()))
         # A given table is merged straight into the first version.
-        before = table.read() if table.exists() else base
+        stored = table.exists()
+        before = table.read().select("ID") if stored else base.select("ID") if base_ids is None else base_ids
     with steps.step("stage"):
         typed = materialize(typed_file_records(lines, order))
         rows_staged = typed.count()
@@ -120,11 +128,15 @@ def _steps(spark, steps, table, lines, base, order, chosen, rejected, validate,
         failures = materialize(file_failures(typed))
         loadable = typed.join(failures.select(F.col("FILE").alias("OBJECT_KEY")), "OBJECT_KEY", "left_anti")
         merge_result = merge_summary(before, loadable)
-        table.write(load_in_order(before, loadable))
+        batch = in_order(loadable)
+        if stored:
+            table.merge(batch)
+        else:
+            table.write(upsert(base, batch))
     with steps.step("publish"):
         views = publish_default_views(table)
     with steps.step("cleanup"):
-        del typed, loadable  # Spark removes a checkpoint that nothing refers to, if set to
+        del typed, loadable, batch  # Spark removes a checkpoint that nothing refers to, if set to
     result = LoadResult(table, steps, order, failures, schema, spark.read.parquet(rejected), rows_staged, merge_result, views, start_time=start)
     if validate:
         with steps.step("validate"):

@@ -23,7 +23,7 @@ from eventide.operators.staging import (
 from eventide.operators.typing import file_failures, strict_typed_batch, typed_by_schema
 from eventide.plans.etl import DEFAULT_TAG, base_table, merge_summary, ordered_files, publish_default_views, run_load, typed_file_records
 from eventide.plans.store import EventTable, StepLog
-from eventide.session import configure, run_dir
+from eventide.session import configure, run_dir, shared_dir
 from eventide.sources.tables import materialize, read_table, spread
 
 log = logging.getLogger(__name__)
@@ -40,6 +40,11 @@ def parent(spark: SparkSession, data_dir: str) -> DataFrame:
     return base_table(spread(_t(spark, data_dir, "parent_events")))
 
 
+def parent_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The IDs of the event table as given, read without its other columns."""
+    return _t(spark, data_dir, "parent_events").select(F.col("id").cast("bigint").alias("ID"))
+
+
 def stored_table(spark: SparkSession, data_dir: str, run: str, name: str = "PARENT_EVENTS") -> EventTable:
     """The event table as given under a name in the catalog; its rows are read in place, not copied."""
     table = EventTable(spark, run_dir(spark, run), name)
@@ -412,7 +417,7 @@ def apply_full_export(spark, data_dir) -> tuple[EventTable, dict]:
     """Upsert the full export into a new table version; returns it with the inserted, updated and total row counts."""
     batch = materialize(_checked_batch(_full_export_batch(spark, data_dir)))
     before = parent(spark, data_dir)
-    counts = merge_summary(before, batch)
+    counts = merge_summary(parent_ids(spark, data_dir), batch)
     table = EventTable(spark, run_dir(spark, "upsert"))
     table.write(upsert(before, batch))
     log.info("full export: %s", counts)
@@ -424,12 +429,12 @@ def replay_is_noop(spark, data_dir):
     batch = materialize(_checked_batch(_full_export_batch(spark, data_dir)))
     table = EventTable(spark, run_dir(spark, "replay"))
     table.write(upsert(parent(spark, data_dir), batch))
-    table.write(upsert(table.read(), batch))
+    table.merge(batch.select(*EVENT_COLUMNS))
     return table.read()
 
 
 def etl_batch_load(spark, data_dir, files=None, tag=DEFAULT_TAG, validate=True):
-    result = run_load(spark, _lines(spark, data_dir), _objects(spark, data_dir), parent(spark, data_dir), files, tag, validate)
+    result = run_load(spark, _lines(spark, data_dir), _objects(spark, data_dir), parent(spark, data_dir), files, tag, validate, base_ids=parent_ids(spark, data_dir))
     return result.table.read()
 
 
@@ -488,7 +493,7 @@ def publish_custom_views(spark, data_dir, default_table="PARENT_EVENTS", tag=DEF
     return apply_view_requests(spark, data_dir, default_table, tag)[1]
 
 
-def apply_view_requests(spark, data_dir, default_table="PARENT_EVENTS", tag=DEFAULT_TAG):
+def apply_view_requests(spark, data_dir, default_table="PARENT_EVENTS", tag=DEFAULT_TAG, log_dir=None):
     """Apply view requests in order; returns the table and the views left with match counts.
 
     Requests are metadata (tens of rows), so they are applied one by one on the
@@ -498,7 +503,7 @@ def apply_view_requests(spark, data_dir, default_table="PARENT_EVENTS", tag=DEFA
     configure(spark)
     table = stored_table(spark, data_dir, "custom-views", default_table)
     source = table.read()
-    steps = StepLog(spark, f"{table.root}/step_log", tag)
+    steps = StepLog(spark, log_dir or f"{shared_dir(spark)}/eventide/step_log", tag)
     requests = _t(spark, data_dir, "view_requests").orderBy("request_id").collect()
     views: dict[str, dict] = {}
     failures = []
@@ -570,10 +575,10 @@ def _watch(spark, data_dir, state=None, **options):
     from eventide.streaming.watcher import watch
     state = state or run_dir(spark, "watch")
 
-    def read_lines():
-        return spark.read.parquet(f"{data_dir.rstrip('/')}/landed_lines*.parquet")
+    def read_now(name):
+        return lambda: spark.read.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
 
-    return watch(spark, data_dir, read_lines, _t(spark, data_dir, "processed_marks"), parent(spark, data_dir), state, **options)
+    return watch(spark, data_dir, read_now("landed_lines"), read_now("landing_objects"), _t(spark, data_dir, "processed_marks"), parent(spark, data_dir), state, **options)
 
 
 def watch_ingest_once(spark, data_dir, state_dir=None):

@@ -1,23 +1,32 @@
-"""A versioned Parquet event table, its published views and the step log.
-
-Parquet has no row-level update, so every merge writes a complete new table
-version in its own folder; the catalog table is then pointed at it. A write
-that fails never touches the previous version, which stays readable. Views
-are stored as SQL text over the catalog table, so they see each new version.
+"""A stored table whose loads replace only what they touch, its published views and the step log.
+
+Parquet has no row-level update. The table is therefore kept in parts by a hash
+of its key, and a load writes only the parts that hold its keys anew. A version
+of the table is a small file that names the folder of every part; untouched
+parts keep theirs. The file is written after the data, and then one view is
+pointed at the new version. A load that breaks off so leaves the table as it
+was, and readers see a version as a whole, never a mix. Published views are
+stored as SQL text over that view and follow it. No stored file is ever changed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+import re
 import time
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.session import configure
 
+#: Parts of a table. A part should fit a task: take some thousands for a table of many terabytes.
+PARTS = 64
+PART = "TABLE_PART"
+
 
 def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -38,55 +47,149 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file; it appears under its name once it is complete."""
+    p, fs = hadoop_path(spark, path)
+    draft, _ = hadoop_path(spark, f"{path}.{uuid.uuid4().hex[:8]}.draft")
+    out = fs.create(draft, False)
+    out.write(text.encode("utf-8"))
+    out.close()
+    if not fs.rename(draft, p):
+        raise OSError(f"can't write {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    p, fs = hadoop_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def version_numbers(spark: SparkSession, folder: str) -> list[int]:
+    """The versions with an entry named ``v<number>`` or ``v<number>.json`` in ``folder``, ascending."""
+    found = (re.fullmatch(r"v([0-9]+)(\.json)?", name) for name in child_names(spark, folder))
+    return sorted(int(m[1]) for m in found if m)
+
+
 class EventTable:
-    """The typed event table of one run, kept as numbered Parquet versions."""
+    """A typed table matched on ``key``, kept in versions below ``root``.
 
-    def __init__(self, spark: SparkSession, root: str, name: str = "PARENT_EVENTS", database: str | None = None):
+    Reopening the same ``root`` finds the latest version again. One writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str = "PARENT_EVENTS", database: str | None = None, key: str = "ID", parts: int = PARTS):
         self.spark = configure(spark)
         self.root = root.rstrip("/")
         self.name = name.upper()
+        self.key, self.parts = key, parts
         self.database = database or f"eventide_{uuid.uuid4().hex[:10]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/catalog'")
-        self.version = self._latest_committed()
+        self.version, self.folders, self.schema = 0, {}, ""
+        self.open(max(self.versions(), default=0))
 
     @property
     def qualified(self) -> str:
         return f"`{self.database}`.`{self.name}`"
 
-    def version_path(self, n: int) -> str:
-        return f"{self.root}/{self.name.lower()}/v{n:06d}"
+    @property
+    def _folder(self) -> str:
+        return f"{self.root}/{self.name.lower()}"
 
-    def _latest_committed(self) -> int:
-        n = 0
-        while path_exists(self.spark, f"{self.version_path(n + 1)}/_SUCCESS"):
-            n += 1
-        return n
+    def versions(self) -> list[int]:
+        return version_numbers(self.spark, f"{self._folder}/versions")
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{self.name}")
 
-    def write(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version and make it current; returns the version."""
-        n = self.version + 1
-        path = self.version_path(n)
-        df.write.mode("overwrite").parquet(path)
-        if self.exists():
-            self.spark.sql(f"ALTER TABLE {self.qualified} SET LOCATION '{path}'")
-            self.spark.sql(f"REFRESH TABLE {self.qualified}")
-        else:
-            self.spark.catalog.createTable(f"{self.database}.{self.name}", path=path, source="parquet")
-        self.version = n
+    def open(self, version: int) -> None:
+        """Make a stored version the current one."""
+        if version:
+            stored = json.loads(read_text(self.spark, f"{self._folder}/versions/v{version:06d}.json"))
+            self.parts, self.key = stored["parts"], stored["key"]
+            self._use(version, {int(k): v for k, v in stored["folders"].items()}, stored["schema"])
+
+    def stored(self, version: int | None = None) -> DataFrame:
+        """The rows of a version opened in this session with TABLE_PART, the part that each lies in."""
+        return self.spark.table(f"`{self.database}`.`{self.name}_V{version or self.version}`")
+
+    def _use(self, version: int, folders: dict[int, str], schema: str) -> None:
+        own = f"`{self.database}`.`{self.name}_V{version}`"
+        if not self.spark.catalog.tableExists(f"{self.database}.{self.name}_V{version}"):
+            self.spark.sql(f"CREATE TABLE {own} ({schema}, {PART} INT) USING parquet PARTITIONED BY ({PART}) LOCATION '{self._folder}/data'")
+            places = " ".join(f"PARTITION ({PART} = {k}) LOCATION '{self._folder}/data/{v}'" for k, v in sorted(folders.items()))
+            if places:
+                self.spark.sql(f"ALTER TABLE {own} ADD {places}")
+        columns = ", ".join(f"`{c}`" for c in self.spark.table(own).columns if c != PART)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified} AS SELECT {columns} FROM {own}")
+        self.version, self.folders, self.schema = version, folders, schema
+
+    def _part(self, among: list[int] | None = None) -> Column:
+        """The part of a row: by its key or, where that is null, by its other values, ``among`` parts that are written anyway."""
+        key = F.col(self.key)
+        others = [F.col(f.name) for f in self._fields if f.name != self.key and f.dataType.simpleString() not in ("variant", "map")]
+        spread = F.xxhash64(F.lit(0), *others)
+        free = F.pmod(spread, F.lit(self.parts)) if among is None else F.element_at(F.array(*map(F.lit, among)), (F.pmod(spread, F.lit(len(among))) + 1).cast("int"))
+        return F.when(key.isNull(), free).otherwise(F.pmod(F.xxhash64(key), F.lit(self.parts))).cast("int")
+
+    def _write_parts(self, rows: DataFrame) -> dict[int, str]:
+        """Store ``rows`` (with TABLE_PART) in a new folder; returns the folder of each part that has rows."""
+        load = uuid.uuid4().hex[:12]
+        rows.hint("rebalance", PART).write.partitionBy(PART).parquet(f"{self._folder}/data/{load}")
+        names = (n for n in child_names(self.spark, f"{self._folder}/data/{load}") if n.startswith(f"{PART}="))
+        return {int(n.partition("=")[2]): f"{load}/{n}" for n in names}
+
+    def _commit(self, folders: dict[int, str], schema: str) -> int:
+        n = max([self.version, *self.versions()]) + 1
+        write_text(self.spark, f"{self._folder}/versions/v{n:06d}.json", json.dumps({"parts": self.parts, "key": self.key, "schema": schema, "folders": folders}))
+        self._use(n, folders, schema)
         return n
 
+    def write(self, df: DataFrame) -> int:
+        """Write ``df`` as the whole table and make it current; returns the version."""
+        self._fields = df.schema.fields
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        return self._commit(self._write_parts(df.withColumn(PART, self._part())), schema)
+
+    def merge(self, batch: DataFrame) -> int:
+        """Upsert ``batch``, which holds each non-null key once; returns the version.
+
+        Its rows replace all rows with their key, in all columns, and rows with
+        a null key are added. Only parts that hold a key of the batch are read
+        and written; added rows with a null key go there too. An empty batch
+        writes no version.
+        """
+        self._fields = batch.schema.fields
+        by_key = F.when(F.col(self.key).isNotNull(), F.pmod(F.xxhash64(self.key), F.lit(self.parts)).cast("int"))
+        touched = [r[0] for r in batch.select(by_key).distinct().collect()]
+        if not touched:
+            return self.version
+        places = sorted(p for p in touched if p is not None) or [0]
+        rows = batch.withColumn(PART, self._part(places))
+        keys = batch.select(F.col(self.key).alias("_key")).where("_key is not null")
+        before = self.stored().where(F.col(PART).isin(places))
+        # Null keys can never match; past the join, they aren't brought together in one task.
+        kept = before.where(F.col(self.key).isNotNull()).join(keys, F.col(self.key) == F.col("_key"), "left_anti").unionByName(before.where(F.col(self.key).isNull()))
+        folders = {k: v for k, v in self.folders.items() if k not in places} | self._write_parts(kept.unionByName(rows))
+        return self._commit(folders, self.schema)
+
+    def changed_parts(self, since: int) -> int:
+        """In how many parts the stored files differ from those of version ``since``."""
+
+        def files(version: int) -> dict[str, set[str]]:
+            out: dict[str, set[str]] = {}
+            for path in self.stored(version).inputFiles():
+                out.setdefault(re.search(rf"{PART}=([0-9]+)/", path)[1], set()).add(path)
+            return out
+
+        old, new = files(since), files(self.version)
+        return sum(old.get(k) != new.get(k) for k in old | new)
+
     def read_in_place(self, select_sql: str) -> None:
         """Make the table a view of data stored elsewhere: views and checks over it copy no rows. It can't be written."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified} AS {select_sql}")
 
-    def reopen(self) -> None:
-        """Register the latest complete version, as a new session must after a restart."""
-        if self.version and not self.exists():
-            self.spark.catalog.createTable(f"{self.database}.{self.name}", path=self.version_path(self.version), source="parquet")
-
     def read(self) -> DataFrame:
         return self.spark.table(self.qualified)
 
@@ -109,10 +212,11 @@ STEP_LOG_SCHEMA = "RUN_ID string, STEP string, QUERY_TAG string, START_TIME time
 
 
 class StepLog:
-    """Times each step of a run under a query tag and appends the rows durably.
+    """Times each step of a run under a query tag and appends the rows to a log that all runs share.
 
-    Spark jobs started inside a step carry the tag as a job tag, so cluster
-    metrics can be traced back to the run as well.
+    Each run has a folder of its own in the log, so runs may end at the same
+    time. Spark jobs started inside a step carry the tag as a job tag, so
+    cluster metrics can be traced back to the run as well.
     """
 
     def __init__(self, spark: SparkSession, path: str, tag: str = "etl_ingest", run_id: str | None = None):
@@ -134,8 +238,14 @@ class StepLog:
 
     def flush(self) -> None:
         if self.rows:
-            self.spark.createDataFrame(self.rows, STEP_LOG_SCHEMA).write.mode("append").parquet(self.path)
+            self.spark.createDataFrame(self.rows, STEP_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/run={self.run_id}")
             self.rows = []
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).filter(F.col("RUN_ID") == self.run_id)
+        """The steps of this run."""
+        return self.spark.read.schema(STEP_LOG_SCHEMA).parquet(f"{self.path}/run={self.run_id}")
+
+
+def step_log(spark: SparkSession, path: str) -> DataFrame:
+    """The steps of all runs that were logged at ``path``, in this session or an earlier one."""
+    return configure(spark).read.schema(STEP_LOG_SCHEMA).parquet(f"{path}/run=*")
