@@ -16,7 +16,7 @@ from pyspark.sql.utils import AnalysisException, ParseException
 
 from eventide.functions.predicates import json_paths_to_sql, valid_view_name
 from eventide.operators import activity, audit, events as ev, inference, landed, ledger, quality, runlog
-from eventide.operators.merge import merge_counts, upsert
+from eventide.operators.merge import in_order, merge_counts, upsert
 from eventide.operators.staging import (
     EVENT_COLUMNS, accepted_records, data_file_lines, data_files, quarantined_records, stage_object,
 )
@@ -676,3 +676,77 @@ def merge_metrics(spark, data_dir):
     return spark.createDataFrame(
         [(m["merge_result"], m["inserted"], m["updated"], m["total_rows"], result.rows_staged)],
         "MERGE_RESULT bigint, INSERTED bigint, UPDATED bigint, TOTAL_ROWS bigint, ROWS_STAGED bigint")
+
+
+# ---- landing folders ------------------------------------------------------------------
+
+def load_landing_folder(spark, data_dir, folder=None, tag=DEFAULT_TAG):
+    """Load the CSV files that lie in ``folder`` into the event table; by default one that is written first."""
+    from eventide.sources.folder import folder_listing, read_folder
+    if folder is None:
+        folder = run_dir(spark, "landing")
+        land_csv_files(spark, data_dir, folder)
+    listing = data_files(folder_listing(spark, folder))
+    lines = materialize(read_folder(spark, folder, listing))
+    return run_load(spark, lines, listing, parent(spark, data_dir), tag=tag, base_ids=parent_ids(spark, data_dir)).table.read()
+
+
+def watch_folder(spark, data_dir, folder, state_dir=None, poll_seconds=60, polls=None, between=None):
+    """Load files from ``folder`` as they arrive there, polling until stopped or for ``polls`` polls; returns the watcher.
+
+    ``between`` is called with the watcher after each poll.
+    """
+    from eventide.sources.folder import folder_listing, folder_stream, poll, read_folder
+    from eventide.streaming.watcher import FileWatcher
+    state = state_dir or run_dir(spark, "watch-folder")
+    now = lambda: folder_listing(spark, folder)
+    watcher = FileWatcher(spark, None, now, _t(spark, data_dir, "processed_marks"), parent(spark, data_dir), state)
+
+    def process(listing, batch_id):
+        # Only files that will be tried are read.
+        watcher.read_lines = lambda: materialize(read_folder(spark, folder, data_files(listing).join(watcher.processed(), "object_key", "left_anti")))
+        watcher.process(listing, batch_id)
+        if between:
+            between(watcher)
+
+    poll(folder_stream(spark, folder), process, f"{state}/checkpoint", poll_seconds, polls)
+    return watcher
+
+
+def watch_landing_folder(spark, data_dir, arrival="2024-07-01", poll_seconds=1):
+    """Every try of a watcher to load a file, while objects arrive in its folder: those from before ``arrival`` first, then all, then none."""
+    from eventide.sources.landing import land_files
+    folder, lines, objects = run_dir(spark, "landing"), _lines(spark, data_dir), _objects(spark, data_dir)
+    early = F.col("last_modified") < F.lit(arrival).cast("timestamp")
+
+    def land(which):
+        land_files(spark, lines, objects, folder, manifest_dir=run_dir(spark, "landed"), keys=objects.where(which).select("object_key"))
+
+    def between(watcher):
+        if watcher.polls == 1:
+            land(~early)
+
+    land(early)
+    log_ = watch_folder(spark, data_dir, folder, poll_seconds=poll_seconds, polls=3, between=between).run_log()
+    return log_.select((F.col("batch_id") + 1).cast("int").alias("POLL"), F.col("file").alias("FILE"), F.col("status").alias("STATUS"))
+
+
+def upsert_touched_parts(spark, data_dir, singles=5):
+    """Load all data files but the last ``singles`` at once and these one by one, and report how many parts of the table each load wrote."""
+    order = ordered_files(_objects(spark, data_dir))
+    typed = materialize(typed_file_records(_lines(spark, data_dir), order))
+    failures = materialize(file_failures(typed)).select(F.col("FILE").alias("OBJECT_KEY"))
+    loadable = typed.join(failures, "OBJECT_KEY", "left_anti")
+    table = EventTable(spark, run_dir(spark, "touched-parts"))
+    table.write(parent(spark, data_dir))
+    last = order.orderBy(F.desc("SEQ")).limit(singles).collect()[::-1]
+    first = last[0]["SEQ"] if last else 0
+    loads = [(None, loadable.where(F.col("SEQ") < first))] + [(r["OBJECT_KEY"], loadable.where(F.col("SEQ") == r["SEQ"])) for r in last]
+    rows = []
+    for i, (key, records) in enumerate(loads):
+        before = table.version
+        table.merge(in_order(records))
+        held = records.agg(F.count_distinct("ID"), F.count_if(F.col("ID").isNull())).first()
+        rows.append((i, key, held[0], held[1], table.changed_parts(before), table.read().count()))
+    log.info("loaded into %s", table.qualified)
+    return spark.createDataFrame(rows, "LOAD int, OBJECT_KEY string, KEYS bigint, NULL_KEYS bigint, PARTS_REWRITTEN bigint, TABLE_ROWS bigint")

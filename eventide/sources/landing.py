@@ -22,7 +22,7 @@ from eventide.session import configure
 WRITTEN_SCHEMA = "OBJECT_KEY string, BYTES bigint, RECORDS bigint"
 
 
-def _filesystem(root: str):
+def filesystem(root: str):
     """The filesystem of a plain path or a URI, ``file:/x`` and ``s3a://`` as Spark writes them included, and the path on it."""
     scheme, colon, rest = root.partition(":/")
     if not colon or scheme == "file":
@@ -36,13 +36,13 @@ def _filesystem(root: str):
 def _set_mtime(fs, path: str, when) -> None:
     if isinstance(fs, pafs.LocalFileSystem) and when is not None:
         ts = pd.Timestamp(when)
-        ts = ts.tz_localize("UTC") if ts.tzinfo is None else ts
-        os.utime(path, (ts.timestamp(), ts.timestamp()))
+        ns = (ts.tz_localize("UTC") if ts.tzinfo is None else ts).as_unit("ns").value
+        os.utime(path, ns=(ns, ns))
 
 
 def _writer(root: str, compress: bool):
     def write(batches):
-        fs, base = _filesystem(root)
+        fs, base = filesystem(root)
         out, current, stats, mtime = None, None, {}, {}
 
         def close():
@@ -89,7 +89,7 @@ def land_files(spark: SparkSession, lines: DataFrame, objects: DataFrame, target
     configure(spark)
     listed = objects if keys is None else objects.join(keys, "object_key", "left_semi")
     folders = listed.filter(F.col("object_key").endswith("/")).select("object_key")
-    fs, base = _filesystem(target_dir)
+    fs, base = filesystem(target_dir)
     for row in folders.toLocalIterator():
         fs.create_dir(f"{base}/{row['object_key'].rstrip('/')}", recursive=True)
     files = listed.filter(~F.col("object_key").endswith("/")).select("object_key", "last_modified")
@@ -151,7 +151,7 @@ def _records_of_stream(stream, chunk_bytes: int = 1 << 20):
 
 def _gzip_reader(root: str, batch_rows: int = 10000):
     def read(batches):
-        fs, base = _filesystem(root)
+        fs, base = filesystem(root)
         for pdf in batches:
             for key in pdf["object_key"]:
                 out = {"object_key": [], "line_no": [], "record": []}
