@@ -73,7 +73,8 @@ PLAIN_NUMBER_TEXT = "^[+-]?[0-9]+([.][0-9]*)?$"
 
 
 def _json_text_sql(column: str, path: str) -> str:
-    return f"trim(try_variant_get({column}, '$.{path}', 'string'))"
+    """``path`` may be a plain key or start at the root, as in ``$.a.b``."""
+    return f"trim(try_variant_get({column}, '{path if path.startswith('$') else '$.' + path}', 'string'))"
 
 
 def json_whole_number_sql(column: str, path: str) -> str:

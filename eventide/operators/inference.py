@@ -50,10 +50,11 @@ def _is_whole(v):
     )
 
 
-def _is_any_date(v):
+def any_date(v):
+    """The date that a value stands for in one of the forms of the all-dates rule, else null."""
     forms = [F.when(v.rlike(shape), F.try_to_date(v, f)) for shape, f in FALLBACK_DATE_FORMS]
     iso_time = F.when(v.rlike(ISO_DATE_TIME), F.try_to_date(F.substring(v, 1, 10), "yyyy-MM-dd"))
-    return F.coalesce(*forms, iso_time).isNotNull()
+    return F.coalesce(*forms, iso_time)
 
 
 def header_fields(lines: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def value_tests(lines: DataFrame) -> DataFrame:
         F.count_if(v.rlike(EU_SHAPE)).alias("EU_DATES"),
         F.count_if(numeric).alias("NUMERIC"),
         F.count_if(numeric & _is_whole(v)).alias("WHOLE"),
-        F.count_if(_is_any_date(v)).alias("ALL_DATES"),
+        F.count_if(any_date(v).isNotNull()).alias("ALL_DATES"),
     )
     # Only records as wide as their header count. Widths are compared on the counts, so no record text is shuffled.
     widths = headers(lines).select("OBJECT_KEY", F.size("HEADER_FIELDS").alias("N_FIELDS")).distinct()
@@ -113,6 +114,16 @@ def detect_schema(lines: DataFrame) -> DataFrame:
     return column_profile(lines).select("OBJECT_KEY", "POSITION", "COLUMN_NAME", type_rule().alias("COLUMN_TYPE"))
 
 
+def unique_names(names: list[str]) -> list[str]:
+    """Column names for a table: an empty one becomes COLUMN_<position>, and one that is taken gets the next free number behind it."""
+    out: list[str] = []
+    for i, name in enumerate(names, 1):
+        name = name or f"COLUMN_{i}"
+        free = (n for n in (name, *(f"{name}_{k}" for k in range(2, len(names) + 2))) if n not in out and (n == name or n not in names))
+        out.append(next(free))
+    return out
+
+
 def schema_drift(schema: DataFrame) -> DataFrame:
     """Positions where a file's inferred columns differ from the event table's."""
     exp_names = F.array(*[F.lit(c) for c in EVENT_COLUMNS])

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.csv import load_null
+from eventide.functions.csv import load_null, strip_ws
 from eventide.functions.plan import with_columns_once
 from eventide.functions.typing import bad_key, parse_event_date, parse_json_container, parse_key
+from eventide.operators.inference import any_date
 from eventide.operators.staging import EVENT_COLUMNS, body_records, field
 
 
@@ -69,25 +70,34 @@ def _whole(text: Column) -> Column:
     return F.coalesce(parse_key(text), text.try_cast("decimal(38,18)").try_cast("bigint"))
 
 
-READERS = {"INTEGER": _whole, "FLOAT": lambda text: text.try_cast("double"), "DATE": parse_event_date, "VARIANT": parse_json_container}
+def _date(text: Column) -> Column:
+    """Any date that loads or inference know."""
+    return F.coalesce(parse_event_date(text), any_date(strip_ws(text)))
 
 
-def typed_by_schema(lines: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
-    """The records of one file, typed by its own inferred ``columns`` (name, type) in header order.
+READERS = {"INTEGER": _whole, "FLOAT": lambda text: text.try_cast("double"), "DATE": _date, "VARIANT": parse_json_container}
 
-    Records with another number of fields are left out. A column named ID is
-    the key: if one is invalid or occurs twice, the file fails and no row is given.
+
+def typed_by_schema(lines: DataFrame, columns: list[tuple[str, str]], key: str = "ID") -> tuple[DataFrame, DataFrame, str | None]:
+    """(rows, rejected records, why the file fails) of one file, typed by its own inferred ``columns`` (name, type) in header order.
+
+    Values that don't fit their column are null. Records with another number of
+    fields are rejected. If a value of the column named ``key`` doesn't fit or
+    occurs twice, the file fails and has no rows.
     """
-    body = body_records(lines).filter(F.col("N_FIELDS") == len(columns))
-    texts = body.select(*[load_null(field(i)).alias(f"c{i}") for i in range(len(columns))])
-    typed = texts.select(*[READERS.get(kind, lambda text: text)(F.col(f"c{i}")).alias(name) for i, (name, kind) in enumerate(columns)])
+    body = body_records(lines)
+    texts = body.filter(F.col("N_FIELDS") == len(columns)).select(*[load_null(field(i)).alias(f"c{i}") for i in range(len(columns))])
+    read = [READERS.get(kind, lambda text: text)(F.col(f"c{i}")) for i, (_, kind) in enumerate(columns)]
+    typed = texts.select(*[value.alias(name) for value, (name, _) in zip(read, columns)])
+    rejected = body.filter(F.col("N_FIELDS") != len(columns)).select("OBJECT_KEY", "LINE_NO", F.col("N_FIELDS").cast("int").alias("FIELDS"), "RECORD")
     names = [name for name, _ in columns]
-    if "ID" in names:
-        text = F.col(f"c{names.index('ID')}")
-        keys = texts.filter(text.isNotNull()).groupBy(parse_key(text).alias("key")).count()
-        if not keys.filter("key IS NULL OR count > 1").isEmpty():
-            return typed.limit(0)
-    return typed
+    if key in names:
+        i = names.index(key)
+        keys = texts.filter(F.col(f"c{i}").isNotNull()).groupBy((parse_key(F.col(f"c{i}")) if key == "ID" else read[i]).alias("key")).count()
+        bad = keys.filter("key IS NULL OR count > 1").orderBy("key").first()
+        if bad:
+            return typed.limit(0), rejected, "invalid_key" if bad["key"] is None else "duplicate_key"
+    return typed, rejected, None
 
 
 def strict_typed_batch(staged: DataFrame) -> DataFrame:

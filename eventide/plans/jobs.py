@@ -466,26 +466,36 @@ def etl_first_load(spark, data_dir, table: EventTable | None = None):
     own = _lines(spark, data_dir).filter(F.col("object_key") == _first_data_file(spark, data_dir))
     schema = materialize(inference.detect_schema(own).select("POSITION", "COLUMN_NAME", "COLUMN_TYPE"))
     table = table or EventTable(spark, run_dir(spark, "first-load"))
-    columns = [(r["COLUMN_NAME"], r["COLUMN_TYPE"]) for r in schema.orderBy("POSITION").collect()]
-    if columns and not table.exists():
-        table.write(typed_by_schema(own, columns))
+    inferred = schema.orderBy("POSITION").collect()
+    if inferred and not table.exists():
+        names = inference.unique_names([r["COLUMN_NAME"] for r in inferred])
+        rows, rejected, failure = typed_by_schema(own, [(n, r["COLUMN_TYPE"]) for n, r in zip(names, inferred)])
+        kept = run_dir(spark, "rejected")
+        rejected.write.parquet(kept)
+        if failure:
+            log.warning("the first file can't be loaded: %s", failure)
+        table.write(rows)
+        log.info("created %s; rejected records are kept in %s", table.qualified, kept)
     return schema
 
 
 # ---- custom views ---------------------------------------------------------------------
 
-def _log_previews(source: DataFrame, previews: list) -> None:
-    """Log each create request's match count (all in one scan) and three matching keys.
-
-    ``take`` scans partitions incrementally and stops once it has its rows,
-    so a preview touches a few partitions however large the table is.
-    """
-    if not previews:
-        return
-    counts = source.agg(*[F.count_if(F.coalesce(F.expr(p), F.lit(False))).alias(f"c{i}") for i, (_, _, p) in enumerate(previews)]).first()
-    for i, (rid, name, p) in enumerate(previews):
-        sample = [r["ID"] for r in source.filter(F.expr(p)).select("ID").take(3)]
-        log.info("view request %s (%s): %s matching rows, e.g. ids %s", rid, name, counts[f"c{i}"], sample)
+def _log_previews(source: DataFrame, previews: list) -> dict[str, int]:
+    """Log each create request's match count and up to three matching rows; returns the counts by predicate, all from one scan."""
+    wanted = sorted({p for _, _, p in previews})
+    if not wanted:
+        return {}
+    hits = F.array_compact(F.array(*[F.when(F.expr(p), F.lit(i)) for i, p in enumerate(wanted)]))
+    # Of each view's rows, the smallest ID in each of three groups: counts and minimums combine in each task.
+    first = source.select(F.explode(hits).alias("i"), "ID").groupBy("i", F.pmod(F.xxhash64("ID"), F.lit(3))).agg(F.count("*").alias("n"), F.min("ID").alias("ID")).collect()
+    counts = {p: sum(r["n"] for r in first if r["i"] == i) for i, p in enumerate(wanted)}
+    ids = {r["ID"] for r in first if r["ID"] is not None}
+    rows = {r["ID"]: r.asDict() for r in source.where(F.col("ID").isin(ids)).withColumn("EVENT_METADATA", F.to_json("EVENT_METADATA")).collect()}
+    for rid, name, p in previews:
+        sample = [rows[r["ID"]] for r in first if wanted[r["i"]] == p and r["ID"] in rows]
+        log.info("view request %s (%s): %s matching rows, e.g. %s", rid, name, counts[p], sample)
+    return counts
 
 
 def publish_custom_views(spark, data_dir, default_table="PARENT_EVENTS", tag=DEFAULT_TAG):
@@ -497,14 +507,22 @@ def apply_view_requests(spark, data_dir, default_table="PARENT_EVENTS", tag=DEFA
     """Apply view requests in order; returns the table and the views left with match counts.
 
     Requests are metadata (tens of rows), so they are applied one by one on the
-    driver; the preview counts of all creates, and the final counts of all
-    views, are each computed in one scan of the table.
+    driver; the match counts and preview rows of all creates come from one scan
+    of the table.
     """
     configure(spark)
     table = stored_table(spark, data_dir, "custom-views", default_table)
-    source = table.read()
     steps = StepLog(spark, log_dir or f"{shared_dir(spark)}/eventide/step_log", tag)
-    requests = _t(spark, data_dir, "view_requests").orderBy("request_id").collect()
+    with steps.step("publish"):
+        views, counts = _apply_requests(table, _t(spark, data_dir, "view_requests").orderBy("request_id").collect(), default_table)
+    steps.flush()
+    return table, _as_listed(spark, views, counts)
+
+
+def _apply_requests(table: EventTable, requests: list, default_table: str) -> tuple[dict[str, dict], dict[str, int]]:
+    """The views left after the requests, by name, and the match count of every predicate."""
+    source = table.read()
+    types = dict(source.dtypes)
     views: dict[str, dict] = {}
     failures = []
     previews = []
@@ -514,21 +532,19 @@ def apply_view_requests(spark, data_dir, default_table="PARENT_EVENTS", tag=DEFA
             failures.append((r["request_id"], "invalid view name"))
             continue
         if r["action"] == "drop":
-            with steps.step("drop_view"):
-                table.drop_view(name)
+            table.drop_view(name)
             views.pop(name, None)
             continue
         src = (r["source_table"] or default_table).upper()
         if src != table.name:
             failures.append((r["request_id"], f"unknown table {src}"))
             continue
-        predicate = json_paths_to_sql(r["filter_condition"] or "")
         try:
+            predicate = json_paths_to_sql(r["filter_condition"] or "", types)
             source.filter(F.expr(predicate)).schema
             flatten = True if r["flatten_json"] is None else bool(r["flatten_json"])
             select = ev.flatten_select_sql() if flatten else "*"
-            with steps.step("create_view"):
-                table.publish_view(name, select, predicate, secure=True)
+            table.publish_view(name, select, predicate, secure=True)
         except (AnalysisException, ParseException) as err:
             failures.append((r["request_id"], (str(err).strip().splitlines() or [type(err).__name__])[0]))
             continue
@@ -537,17 +553,15 @@ def apply_view_requests(spark, data_dir, default_table="PARENT_EVENTS", tag=DEFA
         previews.append((r["request_id"], name, predicate))
     for rid, why in failures:
         log.warning("view request %s failed: %s", rid, why)
-    with steps.step("preview_views"):
-        _log_previews(source, previews)
-    steps.flush()
+    return views, _log_previews(source, previews)
+
+
+def _as_listed(spark, views: dict[str, dict], counts: dict[str, int]) -> DataFrame:
     if not views:
-        return table, spark.createDataFrame([], "VIEW_NAME string, SOURCE_TABLE string, FILTER_CONDITION string, FLATTENED boolean, CREATED timestamp, ROW_COUNT bigint")
-    names = sorted(views)
-    counts = source.agg(*[F.count_if(F.coalesce(F.expr(views[n]["predicate"]), F.lit(False))).alias(f"c{i}") for i, n in enumerate(names)]).first()
-    rows = [(n, views[n]["SOURCE_TABLE"], views[n]["FILTER_CONDITION"], views[n]["FLATTENED"], views[n]["CREATED"], int(counts[f"c{i}"]))
-            for i, n in enumerate(names)]
+        return spark.createDataFrame([], "VIEW_NAME string, SOURCE_TABLE string, FILTER_CONDITION string, FLATTENED boolean, CREATED timestamp, ROW_COUNT bigint")
+    rows = [(n, v["SOURCE_TABLE"], v["FILTER_CONDITION"], v["FLATTENED"], v["CREATED"], counts[v["predicate"]]) for n, v in sorted(views.items())]
     out = spark.createDataFrame(rows, "VIEW_NAME string, SOURCE_TABLE string, FILTER_CONDITION string, FLATTENED boolean, CREATED timestamp, ROW_COUNT bigint")
-    return table, out.orderBy(F.desc("CREATED"))
+    return out.orderBy(F.desc("CREATED"))
 
 
 # ---- landing area as files ------------------------------------------------------------
@@ -578,7 +592,8 @@ def _watch(spark, data_dir, state=None, **options):
     def read_now(name):
         return lambda: spark.read.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
 
-    return watch(spark, data_dir, read_now("landed_lines"), read_now("landing_objects"), _t(spark, data_dir, "processed_marks"), parent(spark, data_dir), state, **options)
+    options = {"read_objects": read_now("landing_objects")} | options
+    return watch(spark, data_dir, read_now("landed_lines"), options.pop("read_objects"), _t(spark, data_dir, "processed_marks"), parent(spark, data_dir), state, **options)
 
 
 def watch_ingest_once(spark, data_dir, state_dir=None):

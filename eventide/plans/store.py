@@ -86,7 +86,7 @@ class EventTable:
         self.key, self.parts = key, parts
         self.database = database or f"eventide_{uuid.uuid4().hex[:10]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/catalog'")
-        self.version, self.folders, self.schema = 0, {}, ""
+        self.version, self.folders, self.schema, self.notes = 0, {}, "", {}
         self.open(max(self.versions(), default=0))
 
     @property
@@ -106,21 +106,42 @@ class EventTable:
     def open(self, version: int) -> None:
         """Make a stored version the current one."""
         if version:
-            stored = json.loads(read_text(self.spark, f"{self._folder}/versions/v{version:06d}.json"))
-            self.parts, self.key = stored["parts"], stored["key"]
-            self._use(version, {int(k): v for k, v in stored["folders"].items()}, stored["schema"])
+            stored = self.description(version)
+            self.parts, self.key, self.notes = stored["parts"], stored["key"], stored["notes"]
+            self._use(version, stored["folders"], stored["schema"])
 
-    def stored(self, version: int | None = None) -> DataFrame:
-        """The rows of a version opened in this session with TABLE_PART, the part that each lies in."""
-        return self.spark.table(f"`{self.database}`.`{self.name}_V{version or self.version}`")
+    def description(self, version: int) -> dict:
+        """What is stored about a version: parts, key, schema, the folder of each part, and the writer's notes."""
+        stored = json.loads(read_text(self.spark, f"{self._folder}/versions/v{version:06d}.json"))
+        return stored | {"folders": {int(k): v for k, v in stored["folders"].items()}}
 
-    def _use(self, version: int, folders: dict[int, str], schema: str) -> None:
+    def stored(self, version: int | None = None) -> DataFrame:
+        """The rows of a version with TABLE_PART, the part that each lies in."""
+        version = version or self.version
+        if version != self.version:
+            old = self.description(version)
+            self._register(version, old["folders"], old["schema"])
+        return self.spark.table(f"`{self.database}`.`{self.name}_V{version}`")
+
+    def changes(self, since: int) -> tuple[DataFrame, DataFrame]:
+        """(rows of version ``since``, rows now) in the parts that were written in between; all other parts are the same."""
+        old = self.description(since)["folders"]
+        parts = [k for k in old | self.folders if old.get(k) != self.folders.get(k)]
+        before, now = (self.stored(v).where(F.col(PART).isin(parts)).drop(PART) for v in (since, self.version))
+        return before, now
+
+    def _register(self, version: int, folders: dict[int, str], schema: str) -> str:
+        """A catalog table of a version's parts."""
         own = f"`{self.database}`.`{self.name}_V{version}`"
         if not self.spark.catalog.tableExists(f"{self.database}.{self.name}_V{version}"):
             self.spark.sql(f"CREATE TABLE {own} ({schema}, {PART} INT) USING parquet PARTITIONED BY ({PART}) LOCATION '{self._folder}/data'")
             places = " ".join(f"PARTITION ({PART} = {k}) LOCATION '{self._folder}/data/{v}'" for k, v in sorted(folders.items()))
             if places:
                 self.spark.sql(f"ALTER TABLE {own} ADD {places}")
+        return own
+
+    def _use(self, version: int, folders: dict[int, str], schema: str) -> None:
+        own = self._register(version, folders, schema)
         columns = ", ".join(f"`{c}`" for c in self.spark.table(own).columns if c != PART)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified} AS SELECT {columns} FROM {own}")
         self.version, self.folders, self.schema = version, folders, schema
@@ -140,19 +161,20 @@ class EventTable:
         names = (n for n in child_names(self.spark, f"{self._folder}/data/{load}") if n.startswith(f"{PART}="))
         return {int(n.partition("=")[2]): f"{load}/{n}" for n in names}
 
-    def _commit(self, folders: dict[int, str], schema: str) -> int:
+    def _commit(self, folders: dict[int, str], schema: str, notes: dict) -> int:
         n = max([self.version, *self.versions()]) + 1
-        write_text(self.spark, f"{self._folder}/versions/v{n:06d}.json", json.dumps({"parts": self.parts, "key": self.key, "schema": schema, "folders": folders}))
+        write_text(self.spark, f"{self._folder}/versions/v{n:06d}.json", json.dumps({"parts": self.parts, "key": self.key, "schema": schema, "notes": notes, "folders": folders}))
+        self.notes = notes
         self._use(n, folders, schema)
         return n
 
-    def write(self, df: DataFrame) -> int:
-        """Write ``df`` as the whole table and make it current; returns the version."""
+    def write(self, df: DataFrame, notes: dict | None = None) -> int:
+        """Write ``df`` as the whole table and make it current; returns the version, which keeps ``notes``."""
         self._fields = df.schema.fields
         schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-        return self._commit(self._write_parts(df.withColumn(PART, self._part())), schema)
+        return self._commit(self._write_parts(df.withColumn(PART, self._part())), schema, notes or {})
 
-    def merge(self, batch: DataFrame) -> int:
+    def merge(self, batch: DataFrame, notes: dict | None = None) -> int:
         """Upsert ``batch``, which holds each non-null key once; returns the version.
 
         Its rows replace all rows with their key, in all columns, and rows with
@@ -172,7 +194,7 @@ class EventTable:
         # Null keys can never match; past the join, they aren't brought together in one task.
         kept = before.where(F.col(self.key).isNotNull()).join(keys, F.col(self.key) == F.col("_key"), "left_anti").unionByName(before.where(F.col(self.key).isNull()))
         folders = {k: v for k, v in self.folders.items() if k not in places} | self._write_parts(kept.unionByName(rows))
-        return self._commit(folders, self.schema)
+        return self._commit(folders, self.schema, notes or {})
 
     def changed_parts(self, since: int) -> int:
         """In how many parts the stored files differ from those of version ``since``."""

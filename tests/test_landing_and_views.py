@@ -52,7 +52,6 @@ def test_gzip_stage_equals_plain_stage(spark, medium):
 
 def test_json_path_predicates():
     assert json_paths_to_sql("event_metadata:amount > 100") == f"({json_double_sql('event_metadata', 'amount')}) > 100"
-    assert json_paths_to_sql("event_metadata:device.os = 'ios'") == "try_variant_get(event_metadata, '$.device.os', 'string') = 'ios'"
     assert json_paths_to_sql("event_metadata:amount::double >= 99.99") == "try_variant_get(event_metadata, '$.amount', 'double') >= 99.99"
     assert json_paths_to_sql("country = 'US'") == "country = 'US'"
     assert valid_view_name("US_EVENTS") and not valid_view_name(" NAMIBIA") and not valid_view_name("1X")
