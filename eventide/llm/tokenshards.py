@@ -49,8 +49,8 @@ FIRST_RULE = 1 << 16
 ROUNDS = (256, 64, 16)
 #: Pairs are first counted in so many slots, which rules out most of them.
 TABLE_BITS = 17
-#: A task keeps the ids of about so many words at hand, found over a table of 2 ** KNOWN_BITS slots.
-KNOWN_WORDS, KNOWN_BITS = 1_000_000, 20
+#: A worker keeps the ids of about so many words at hand, found over a table of 2 ** KNOWN_BITS slots.
+KNOWN_WORDS, KNOWN_BITS = 1_000_000, 21
 
 #: White space, as the tokenizer drops it between words; full stop and comma; ASCII letters.
 BLANK = np.where(np.isin(np.arange(256), [9, 10, 11, 12, 13, 32]), grams.SPACE, grams.LETTER).astype(np.uint8)
@@ -155,6 +155,12 @@ class Encoder:
         return place
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str) -> Encoder:
+    """The encoder of this worker, which knows the words of the tasks before."""
+    return Encoder(definition)
+
+
 def between_stops(tokenizer, words: list[str], at_once: int = 1000) -> tuple[np.ndarray, np.ndarray]:
     """(ids in a row, how many of each word) of words without a full stop, encoded many to a text with stops between them."""
     texts = [" . ".join([*words[i : i + at_once], ""]) for i in range(0, len(words), at_once)]
@@ -170,14 +176,21 @@ def gather(flat: np.ndarray, start: np.ndarray, size: np.ndarray, used: np.ndarr
     return flat[np.repeat(start[used] - (end - n), n) + np.arange(end[-1] if len(end) else 0)]
 
 
-def frequent_pairs(symbols: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(places, which pair begins there, the pairs, their counts) of all neighbouring symbols that occur ``least`` times or more."""
-    pair = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-    slot = ((pair * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TABLE_BITS)).view(np.int64)
-    at = np.flatnonzero((np.bincount(slot, minlength=1 << TABLE_BITS) >= least)[slot])
-    pairs, which, often = np.unique(pair[at], return_inverse=True, return_counts=True)
+def frequent_pairs(symbols: np.ndarray, least: int, places: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(places, which pair begins there, the pairs, their counts) of all neighbouring symbols that occur ``least`` times or more.
+
+    Only ``places`` are looked at, if given.
+    """
+    if places is None:
+        pair = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
+        slot = ((pair * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TABLE_BITS)).view(np.int64)
+        places = np.flatnonzero((np.bincount(slot, minlength=1 << TABLE_BITS) >= least)[slot])
+        pair = pair[places]
+    else:
+        pair = (symbols[places].astype(np.uint64) << np.uint64(32)) | symbols[places + 1]
+    pairs, which, often = np.unique(pair, return_inverse=True, return_counts=True)
     kept = often[which] >= least
-    return at[kept], which[kept], pairs, often
+    return places[kept], which[kept], pairs, often
 
 
 def apart(at: np.ndarray, rank: np.ndarray) -> np.ndarray:
@@ -198,9 +211,10 @@ def apart(at: np.ndarray, rank: np.ndarray) -> np.ndarray:
 
 def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(symbols, left, right): the ids with all frequent pairs replaced, and the rules."""
-    symbols, left, right, made, level = ids.astype(np.uint32), [], [], FIRST_RULE, 0
+    symbols, left, right, made, level, places = ids.astype(np.uint32), [], [], FIRST_RULE, 0, None
     while len(symbols) > 1:
-        at, which, pairs, often = frequent_pairs(symbols, ROUNDS[level])
+        at, which, pairs, often = frequent_pairs(symbols, ROUNDS[level], places)
+        before = at
         if len(at):
             taken = apart(at, often[which] * len(pairs) + which)
             at, which = at[taken], which[taken]
@@ -210,7 +224,7 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if not len(at):
             if level == len(ROUNDS) - 1:
                 break
-            level += 1
+            level, places = level + 1, None
             continue
         rules = np.flatnonzero(used)
         if made + len(rules) >= 1 << 24:
@@ -223,8 +237,16 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         symbols[at] = name[which]
         kept = np.ones(len(symbols), bool)
         kept[at + 1] = False
+        if level < len(ROUNDS) - 1:
+            level += 1
+        else:
+            # From now on only pairs that are left over or hold a new symbol can be frequent.
+            near = np.zeros(len(symbols), bool)
+            near[before] = near[at] = near[np.maximum(at - 1, 0)] = True
+            near = near[kept]
+            near[-1] = False
+            places = np.flatnonzero(near)
         symbols = symbols[kept]
-        level = min(level + 1, len(ROUNDS) - 1)
     none = np.empty(0, np.uint32)
     return symbols, np.concatenate([none, *left]), np.concatenate([none, *right])
 
@@ -277,7 +299,7 @@ def write_shards(docs: DataFrame, path: str, definition: str, shard_ids: int = S
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = Encoder(definition), TaskContext.get().partitionId()
+        encoder, part = worker_encoder(definition), TaskContext.get().partitionId()
         start = shard = held = 0
         ids: list[np.ndarray] = []
         sizes: list[np.ndarray] = []
