@@ -55,7 +55,7 @@ def tokenized_records(lines: DataFrame, keep=()) -> DataFrame:
     return base.select("*", once).withColumn("N_FIELDS", F.size("TOKENS"))
 
 
-def field(i: int) -> F.Column:
+def field(i: int | F.Column) -> F.Column:
     """Field ``i`` (0-based) of a tokenized record, NULL when the record is shorter."""
     return unquote(F.get(F.col("TOKENS"), i))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException, ParseException
 
 from eventide.functions.predicates import json_paths_to_sql, valid_view_name
-from eventide.operators import activity, audit, events as ev, inference, landed, ledger, quality, runlog
+from eventide.operators import activity, audit, events as ev, inference, landed, ledger, quality, runlog, warehouses
 from eventide.operators.merge import in_order, merge_counts, upsert
 from eventide.operators.staging import (
     EVENT_COLUMNS, accepted_records, data_file_lines, data_files, quarantined_records, stage_object,
@@ -70,6 +70,10 @@ def cost_by_tag_daily(spark, data_dir):
     return audit.cost_by_tag_daily(_t(spark, data_dir, "query_history"))
 
 
+def warehouse_running_time(spark, data_dir, idle_seconds=60):
+    return warehouses.running_time(_t(spark, data_dir, "query_history"), idle_seconds)
+
+
 def slowest_statements_topk(spark, data_dir, k=5):
     return audit.slowest_statements_topk(_t(spark, data_dir, "query_history"), k)
 

@@ -196,6 +196,34 @@ class EventTable:
         folders = {k: v for k, v in self.folders.items() if k not in places} | self._write_parts(kept.unionByName(rows))
         return self._commit(folders, self.schema, notes or {})
 
+    def exchange(self, removed: DataFrame, added: DataFrame, notes: dict | None = None) -> int:
+        """Take rows out and add others in one step; returns the version.
+
+        All rows with a non-null key of ``removed`` go. Of rows with a null key,
+        one goes for each row of ``removed`` that equals it. Only parts that hold
+        such rows, or keys of ``added``, are read and written.
+        """
+        self._fields = added.schema.fields
+        columns = self.read().columns
+        keyed, values = F.col(self.key).isNotNull(), F.to_json(F.struct(*columns)).alias("_row")
+        keys = removed.where(keyed).select(F.col(self.key).alias("_key")).distinct()
+        gone = removed.where(~keyed).groupBy(values).agg(F.count("*").alias("_gone"))
+        others = self.stored().where(~keyed).select("*", values)
+        by_key = F.pmod(F.xxhash64("_key"), F.lit(self.parts)).cast("int")
+        touched = keys.union(added.where(keyed).select(self.key)).select(by_key).union(others.join(gone, "_row", "left_semi").select(PART)).distinct()
+        places = sorted(r[0] for r in touched.collect())
+        if not places and added.isEmpty():
+            return self.version
+        places = places or [0]
+        kept = self.stored().where(keyed & F.col(PART).isin(places)).join(keys, F.col(self.key) == F.col("_key"), "left_anti")
+        # Equal rows are counted, so that many copies of one meet as a single row for each task.
+        counted = others.where(F.col(PART).isin(places)).groupBy("_row").agg(F.first(F.struct(*columns)).alias("r"), F.count("*").alias("_n")).join(gone, "_row", "left")
+        counted = counted.withColumn("_n", F.col("_n") - F.coalesce("_gone", F.lit(0))).where("_n > 0")
+        still = counted.select("r", F.explode(F.sequence(F.lit(1).cast("bigint"), "_n"))).select("r.*")
+        rows = still.unionByName(added).withColumn(PART, self._part(places))
+        folders = {k: v for k, v in self.folders.items() if k not in places} | self._write_parts(kept.unionByName(rows))
+        return self._commit(folders, self.schema, notes or {})
+
     def changed_parts(self, since: int) -> int:
         """In how many parts the stored files differ from those of version ``since``."""
 

@@ -4,13 +4,15 @@ The records of each object are written by one task in line order: the
 records are hash-partitioned by object and sorted within each partition, and
 the writer streams through them, so an object of any size never sits in
 memory whole. Files go through ``pyarrow.fs``, which reaches local, HDFS and
-object-store paths alike; a retried task simply rewrites its files.
+object-store paths alike. A file appears under its name once it is complete, in
+place of an older one; a retried task simply writes its files again.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import uuid
 
 import pandas as pd
 import pyarrow.fs as pafs
@@ -43,12 +45,13 @@ def _set_mtime(fs, path: str, when) -> None:
 def _writer(root: str, compress: bool):
     def write(batches):
         fs, base = filesystem(root)
-        out, current, stats, mtime = None, None, {}, {}
+        out, current, target, draft, stats, mtime = None, None, None, None, {}, {}
 
         def close():
             if out is not None:
                 out.close()
-                _set_mtime(fs, f"{base}/{current}{'.gz' if compress else ''}", mtime[current])
+                _set_mtime(fs, draft, mtime[current])
+                fs.move(draft, target)
 
         for pdf in batches:
             for key, rec, modified in zip(pdf["object_key"], pdf["record"], pdf["last_modified"]):
@@ -57,7 +60,8 @@ def _writer(root: str, compress: bool):
                     current = key
                     target = f"{base}/{key}{'.gz' if compress else ''}"
                     fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
-                    out = fs.open_output_stream(target, compression="gzip" if compress else None)
+                    draft = f"{target}.{uuid.uuid4().hex[:8]}.draft"
+                    out = fs.open_output_stream(draft, compression="gzip" if compress else None)
                     stats[key] = [0, 0]
                     mtime[key] = modified
                 if rec is None:
