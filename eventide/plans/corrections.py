@@ -1,4 +1,5 @@
-"""Jobs that put right what was loaded: files withdrawn or changed later, users to be erased, and the table as CSV files.
+"""Jobs that put right what was loaded: files withdrawn or changed later, loads at the same time,
+users to be erased, and the table as CSV files.
 
 Like all jobs they take ``(spark, data_dir)``. Each writes its result as one
 version of the stored event table, so that a job that breaks off changes nothing.
@@ -8,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -69,6 +71,36 @@ def apply_changed_files(spark: SparkSession, data_dir: str, state_dir: str | Non
     return watcher.apply_changed()
 
 
+# ---- loads at the same time --------------------------------------------------------------------
+
+def load_beside_others(table: EventTable, lines: DataFrame, objects: DataFrame, files: DataFrame) -> dict[str, int]:
+    """Load ``files`` (object_key) into a table that other loads may write as well; returns the rows staged, merged and applied.
+
+    Where loads overlap, the record from the file later in load order wins. Rows
+    applied are those merged without those that another load had set later.
+    """
+    chosen = objects.join(files, "object_key", "left_semi")
+    typed = materialize(typed_file_records(lines, ordered_files(chosen)))
+    loadable = typed.join(file_failures(typed).select(F.col("FILE").alias("OBJECT_KEY")), "OBJECT_KEY", "left_anti")
+    place = chosen.select(F.col("object_key").alias("OBJECT_KEY"), F.struct("last_modified", "object_key").alias("PLACE"))
+    last = latest_per_key(loadable, extra=("OBJECT_KEY",)).join(place, "OBJECT_KEY").drop("OBJECT_KEY")
+    batch = materialize(last.unionByName(loadable.where("ID IS NULL").select(*EVENT_COLUMNS), allowMissingColumns=True))
+    return {"staged": typed.count(), "merged": batch.count(), "applied": table.merge_beside_others(batch, "PLACE")}
+
+
+def two_loads_at_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the full export and all other data files into one table at the same time; returns the table."""
+    lines, objects, root = jobs._lines(spark, data_dir), jobs._objects(spark, data_dir), run_dir(spark, "two-loads")
+    EventTable(spark, root).write(jobs.parent(spark, data_dir))
+    files, export = data_files(objects).select("object_key"), F.col("object_key") == jobs.FULL_EXPORT
+    # Both open the table before either writes.
+    loads = [(EventTable(spark, root), files.where(which)) for which in (export, ~export)]
+    with ThreadPoolExecutor(len(loads)) as pool:
+        for counts in pool.map(lambda load: load_beside_others(load[0], lines, objects, load[1]), loads):
+            log.info("load: %s", counts)
+    return EventTable(spark, root).read()
+
+
 # ---- users to be erased -----------------------------------------------------------------------
 
 def names_user(text: Column, users: Iterable[int]) -> Column:

@@ -18,6 +18,7 @@ import time
 import uuid
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +59,26 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"can't write {path}")
 
 
+def add_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Like :func:`write_text`, but False and no change if ``path`` exists, also if another writer has just made it.
+
+    This is as safe as the filesystem's own rename: HDFS lets one of two writers win.
+    """
+    draft = f"{path}.{uuid.uuid4().hex[:8]}"
+    write_text(spark, draft, text)
+    (source, _), (target, _), fs = hadoop_path(spark, draft), hadoop_path(spark, path), spark.sparkContext._jvm.org.apache.hadoop.fs
+    context = fs.FileContext.getFileContext(target.toUri() if target.toUri().getScheme() else fs.Path("file:///").toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    no_options = spark.sparkContext._gateway.new_array(getattr(fs, "Options$Rename"), 0)
+    try:
+        context.rename(source, target, no_options)
+        return True
+    except Py4JJavaError as err:
+        if "FileAlreadyExists" not in err.java_exception.getClass().getName():
+            raise
+        context.delete(source, False)
+        return False
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     p, fs = hadoop_path(spark, path)
     stream = fs.open(p)
@@ -73,10 +94,15 @@ def version_numbers(spark: SparkSession, folder: str) -> list[int]:
     return sorted(int(m[1]) for m in found if m)
 
 
+class VersionTaken(RuntimeError):
+    """Another writer has added the version that this one was about to."""
+
+
 class EventTable:
     """A typed table matched on ``key``, kept in versions below ``root``.
 
-    Reopening the same ``root`` finds the latest version again. One writer at a time.
+    Reopening the same ``root`` finds the latest version again. One writer at a
+    time, but for :meth:`merge_beside_others`.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str = "PARENT_EVENTS", database: str | None = None, key: str = "ID", parts: int = PARTS):
@@ -161,9 +187,13 @@ class EventTable:
         names = (n for n in child_names(self.spark, f"{self._folder}/data/{load}") if n.startswith(f"{PART}="))
         return {int(n.partition("=")[2]): f"{load}/{n}" for n in names}
 
-    def _commit(self, folders: dict[int, str], schema: str, notes: dict) -> int:
-        n = max([self.version, *self.versions()]) + 1
-        write_text(self.spark, f"{self._folder}/versions/v{n:06d}.json", json.dumps({"parts": self.parts, "key": self.key, "schema": schema, "notes": notes, "folders": folders}))
+    def _commit(self, folders: dict[int, str], schema: str, notes: dict, next_only: bool = False) -> int:
+        n = self.version + 1 if next_only else max([self.version, *self.versions()]) + 1
+        path, text = f"{self._folder}/versions/v{n:06d}.json", json.dumps({"parts": self.parts, "key": self.key, "schema": schema, "notes": notes, "folders": folders})
+        if not next_only:
+            write_text(self.spark, path, text)
+        elif not add_text(self.spark, path, text):
+            raise VersionTaken(path)
         self.notes = notes
         self._use(n, folders, schema)
         return n
@@ -174,13 +204,14 @@ class EventTable:
         schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
         return self._commit(self._write_parts(df.withColumn(PART, self._part())), schema, notes or {})
 
-    def merge(self, batch: DataFrame, notes: dict | None = None) -> int:
+    def merge(self, batch: DataFrame, notes: dict | None = None, next_only: bool = False) -> int:
         """Upsert ``batch``, which holds each non-null key once; returns the version.
 
         Its rows replace all rows with their key, in all columns, and rows with
         a null key are added. Only parts that hold a key of the batch are read
         and written; added rows with a null key go there too. An empty batch
-        writes no version.
+        writes no version. With ``next_only``, raises VersionTaken if another
+        writer has added a version to the one that is open.
         """
         self._fields = batch.schema.fields
         by_key = F.when(F.col(self.key).isNotNull(), F.pmod(F.xxhash64(self.key), F.lit(self.parts)).cast("int"))
@@ -194,7 +225,34 @@ class EventTable:
         # Null keys can never match; past the join, they aren't brought together in one task.
         kept = before.where(F.col(self.key).isNotNull()).join(keys, F.col(self.key) == F.col("_key"), "left_anti").unionByName(before.where(F.col(self.key).isNull()))
         folders = {k: v for k, v in self.folders.items() if k not in places} | self._write_parts(kept.unionByName(rows))
-        return self._commit(folders, self.schema, notes or {})
+        return self._commit(folders, self.schema, notes or {}, next_only)
+
+    def merge_beside_others(self, batch: DataFrame, order: str) -> int:
+        """Upsert ``batch`` while other loads do the same; returns how many of its rows were applied.
+
+        Of two loads that overlap in time, the row with the larger ``order`` (a
+        column of the batch only) wins for a key that both hold, whichever load
+        ends first. Each load stores the keys that it sets. One that finds new
+        versions when it ends leaves out what these have set later, and merges
+        into the latest; if yet another comes first, it tries again.
+        """
+        since, claims = self.version, f"{self._folder}/claims/{uuid.uuid4().hex[:12]}"
+        keyed = batch.where(F.col(self.key).isNotNull())
+        keyed.select(self.key, order).write.parquet(claims)
+        while True:
+            latest = max(self.versions())
+            if latest != self.version:
+                self.open(latest)
+            others = [c for v in range(since + 1, latest + 1) if (c := self.description(v)["notes"].get("claims"))]
+            rows = batch
+            if others:
+                later = self.spark.read.parquet(*others).groupBy(self.key).agg(F.max(order).alias("_later"))
+                rows = keyed.join(later, self.key, "left").where(F.col("_later").isNull() | (F.col(order) > F.col("_later"))).select(*batch.columns).unionByName(batch.where(F.col(self.key).isNull()))
+            try:
+                self.merge(rows.drop(order), {"claims": claims}, next_only=True)
+                return rows.count()
+            except VersionTaken:
+                continue
 
     def exchange(self, removed: DataFrame, added: DataFrame, notes: dict | None = None) -> int:
         """Take rows out and add others in one step; returns the version.

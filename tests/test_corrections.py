@@ -5,12 +5,13 @@ import os
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import sequential_model as ref
 from eventide.operators.staging import EVENT_COLUMNS
 from eventide.plans import corrections, jobs, widening
-from eventide.plans.store import EventTable
+from eventide.plans.store import EventTable, VersionTaken, add_text
 from eventide.session import run_dir
 
 from test_loading import Model, as_rows
@@ -48,6 +49,30 @@ def test_exchange_takes_out_one_of_equal_rows_without_a_key(spark):
     assert table.exchange(rows((9, "none"), (None, "absent")).limit(0), rows().limit(0)) == version
 
 
+def test_loads_at_the_same_time_lose_nothing(spark, medium):
+    model = Model(spark, medium)
+    assert as_rows(corrections.two_loads_at_once(spark, medium)) == keyed(model.load(model.order, model.base))
+
+
+def test_the_later_file_wins_whichever_load_ends_first(spark):
+    def rows(*values):
+        return spark.createDataFrame(list(values), "ID bigint, NAME string, PLACE int")
+
+    batches = {"old": rows((1, "old", 1), (2, "old", 1), (None, "old", 1)), "new": rows((1, "new", 2), (3, "new", 2), (None, "new", 2))}
+    for order in (("old", "new"), ("new", "old")):
+        root = run_dir(spark, "beside-test")
+        EventTable(spark, root, parts=4).write(rows((1, "given", 0), (4, "given", 0)).drop("PLACE"))
+        loads = [(EventTable(spark, root), batches[name]) for name in order]
+        applied = [table.merge_beside_others(batch, "PLACE") for table, batch in loads]
+        assert applied == ([3, 3] if order[0] == "old" else [3, 2])
+        assert Counter(map(tuple, EventTable(spark, root).read().collect())) == Counter([(1, "new"), (2, "old"), (3, "new"), (4, "given"), (None, "old"), (None, "new")])
+        assert not add_text(spark, f"{root}/parent_events/versions/v000002.json", "taken")
+        with pytest.raises(VersionTaken):
+            stale = EventTable(spark, root)
+            stale.open(2)
+            stale.merge(rows((5, "late", 0)).drop("PLACE"), next_only=True)
+
+
 def test_changed_files_apply_once_and_undo_nothing(spark, medium):
     model = Model(spark, medium)
     marked = {}
