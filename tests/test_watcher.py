@@ -67,3 +67,16 @@ def test_a_stop_before_the_ledger_leaves_one_log_row(spark, bucket):
     w = jobs._watch(spark, bucket.folder, state)
     assert [(r.file, r.status) for r in w.run_log().collect()] == [("a.csv", "success")]
     assert sorted(r.ID for r in w.table.read().collect()) == [1, 2]
+
+
+@pytest.fixture
+def parts(spark, bucket, tmp_path_factory):
+    """The same made-up landing area with each table stored as a folder of files."""
+    out = tmp_path_factory.mktemp("parts")
+    for name in ("landing_objects", "landed_lines", "processed_marks", "parent_events"):
+        spark.read.parquet(f"{bucket.folder}/{name}.parquet").write.parquet(f"{out}/{name}.parquet")
+    return str(out)
+
+
+def test_tables_may_be_folders_of_files(spark, parts):
+    assert sorted(r.ID for r in jobs.watch_ingest_once(spark, parts).collect()) == [1, 2]
