@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.common import computed, table
@@ -149,11 +149,15 @@ def neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, shar
         query, row, score = nearest(own, ids, _matrix(block["query"]), query_ids, block["least"].to_numpy(), k)
         return pa.table([pa.array(query_ids[query]), pa.array(ids[row]), pa.array(score)], names)
 
+    def numbered(first: int, last: int) -> Column:
+        # As long, like the numbers that hashes give: an int of the same value would go to another task.
+        return F.sequence(F.lit(first).cast("long"), F.lit(last).cast("long"))
+
     def searched(numbers: list[int], bounded: DataFrame) -> DataFrame:
         """``bounded`` queries (with ``least``) in the shards ``numbers``."""
         first, last = numbers[0], numbers[-1]
-        left = dealt.where(F.col("shard").between(first, last)).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        right = bounded.withColumn("shard", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        left = dealt.where(F.col("shard").between(first, last)).withColumn("block", F.explode(numbered(0, blocks - 1)))
+        right = bounded.withColumn("shard", F.explode(numbered(first, last)))
         keys = ["shard", "block", "size"]
         return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(search, HITS)
 

@@ -96,6 +96,20 @@ def test_neighbours_against_brute_force(spark, shard_rows):
     assert [tuple(r) for r in found] == wanted
 
 
+def test_neighbours_are_found_across_tasks(spark):
+    rng = np.random.default_rng(4)
+    vectors = search.whole_vectors(spark.createDataFrame([(i, rng.normal(size=6).tolist()) for i in range(300)], "vec_id long, embedding array<float>"))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    own = {r.vec_id: np.array(r.vector) for r in vectors.collect()}
+    wanted = [(q, r, i, -int(s)) for q in range(0, 300, 20) for r, (s, i) in enumerate(sorted((-own[q] @ own[i], i) for i in own if i != q)[:7], 1)]
+    spark.conf.set(setting, "false")
+    try:
+        found = search.neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=7, shard_rows=40).orderBy("query_id", "rank").collect()
+    finally:
+        spark.conf.unset(setting)
+    assert [tuple(r) for r in found] == wanted
+
+
 @pytest.mark.parametrize("shard_rows", [40, 1000])
 def test_repeated_rows_take_one_rank(spark, shard_rows):
     rng = np.random.default_rng(2)
