@@ -28,6 +28,18 @@ def computed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read back, for results that a loop feeds to itself.
+
+    Spark estimates a join as the product of its sides, and a checkpoint keeps
+    that estimate. Over the rounds of a loop it grows to a number of many
+    megabytes; files have a size of their own.
+    """
+    path = new_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fold(key: str, folds: int) -> Column:
     """The fold of a row: crc32 of the key's decimal text, modulo ``folds``."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds

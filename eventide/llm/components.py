@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.common import computed
+from eventide.llm.common import stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def components(links: DataFrame) -> DataFrame:
     a node with very many links is summed up in every task before the shuffle,
     and the join can split it.
     """
-    edges = computed(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = None
     while True:
         both = edges.union(edges.select("b", "a"))
@@ -27,7 +27,7 @@ def components(links: DataFrame) -> DataFrame:
         low = large.groupBy("a").agg(F.min("b").alias("low")).select(F.col("a").alias("n"), "low")
         joined = large.join(low, large.a == low.n)
         small = joined.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b")).union(low.select(F.col("n").alias("a"), F.col("low").alias("b")))
-        edges = computed(small.distinct())
+        edges = stored(small.distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             break

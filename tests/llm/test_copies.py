@@ -32,6 +32,13 @@ def test_components_of_a_chain_a_star_and_a_pair(spark):
     assert components.components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_size_estimates_do_not_grow_with_the_rounds(spark):
+    order = random.Random(5).sample(range(300), 300)
+    found = components.components(spark.createDataFrame(list(zip(order, order[1:])), "a long, b long"))
+    assert found.count() == 300 and found.where("root <> 0").isEmpty()
+    assert int(str(found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 1 << 40
+
+
 @pytest.mark.parametrize("crowd", [2, 32])
 def test_near_links_connect_what_all_pairs_would(spark, crowd):
     rng = random.Random(3)
