@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.functions.plan import shuffled
 from eventide.operators.staging import EVENT_COLUMNS
 
 
@@ -24,7 +25,7 @@ def keep_unmatched(target: DataFrame, keys: DataFrame) -> DataFrame:
     would otherwise send every one of them to the same task.
     """
     null_rows = target.filter(F.col("ID").isNull()).select(*EVENT_COLUMNS)
-    keyed = target.filter(F.col("ID").isNotNull()).join(keys, "ID", "left_anti").select(*EVENT_COLUMNS)
+    keyed = target.filter(F.col("ID").isNotNull()).join(shuffled(keys), "ID", "left_anti").select(*EVENT_COLUMNS)
     return keyed.unionByName(null_rows)
 
 
@@ -98,7 +99,7 @@ def merge_counts(target: DataFrame, batches: DataFrame, files: DataFrame) -> Dat
     tgt = target.filter(F.col("ID").isNotNull()).withColumn("FP", row_fingerprint())
     t_same = tgt.groupBy("ID", "FP").agg(F.count("*").alias("T_SAME"))
     t_rows = t_same.groupBy("ID").agg(F.sum("T_SAME").alias("T_ROWS"))
-    touched = keyed.join(t_rows, "ID", "left").join(t_same, ["ID", "FP"], "left").select(
+    touched = keyed.join(shuffled(t_rows), "ID", "left").join(shuffled(t_same), ["ID", "FP"], "left").select(
         "SEQ",
         F.when(F.col("FIRST"), F.coalesce(F.col("T_ROWS"), F.lit(0))).otherwise(F.lit(1)).alias("REPLACED"),
         F.when(F.col("FIRST"), F.coalesce(F.col("T_ROWS"), F.lit(0)) - F.coalesce(F.col("T_SAME"), F.lit(0)))
