@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.csv import load_null, strip_ws
+from eventide.functions.plan import shuffled
 from eventide.operators.staging import EVENT_COLUMNS, body_records, field, headers
 from eventide.operators.typing import file_failures, type_records
 from eventide.plans import jobs
@@ -77,8 +78,8 @@ def load_by_name(spark: SparkSession, lines: DataFrame, objects: DataFrame, base
     changes = materialize(loadable.where("ID IS NOT NULL").groupBy("ID").agg(
         *[F.max_by(value, last[i]).alias(f"new_{i}") for i, value, _ in columns], *[F.max(last[i]).isNotNull().alias(f"set_{i}") for i, _, _ in columns]))
     given = [F.col(n) if n in EVENT_COLUMNS else F.lit(None).cast("string") for _, _, n in columns]
-    held = base.where("ID IS NOT NULL").join(changes, "ID", "left").select("ID", *[F.when(F.col(f"set_{i}"), F.col(f"new_{i}")).otherwise(old).alias(n) for old, (i, _, n) in zip(given, columns)])
-    new = changes.join(base.select("ID"), "ID", "left_anti").select("ID", *[F.col(f"new_{i}").alias(n) for i, _, n in columns])
+    held = base.where("ID IS NOT NULL").join(shuffled(changes), "ID", "left").select("ID", *[F.when(F.col(f"set_{i}"), F.col(f"new_{i}")).otherwise(old).alias(n) for old, (i, _, n) in zip(given, columns)])
+    new = changes.join(shuffled(base.select("ID")), "ID", "left_anti").select("ID", *[F.col(f"new_{i}").alias(n) for i, _, n in columns])
     # Rows without an ID match nothing; past the joins, they aren't brought together in one task.
     others = base.where("ID IS NULL").select("ID", *[old.alias(n) for old, (_, _, n) in zip(given, columns)])
     keyless = loadable.where("ID IS NULL").select("ID", *[value.alias(n) for _, value, n in columns])
