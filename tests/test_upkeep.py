@@ -52,6 +52,13 @@ def test_idle_runs_change_nothing(spark, small):
     assert rows == [(2, "retried" if failed else "idle", failed, 0, 0, failed, False), (3, "idle", 0, 0, 0, 0, False)]
 
 
+def test_idle_runs_over_tables_stored_as_folders(spark, small, tmp_path):
+    for name in ("landing_objects", "landed_lines", "processed_marks", "parent_events"):
+        spark.read.parquet(f"{small}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    whole, parts = (sorted(map(tuple, upkeep.watch_idle_run(spark, str(d)).collect())) for d in (small, tmp_path))
+    assert parts == whole
+
+
 def test_step_costs_come_from_the_shared_log(spark, small):
     rows = {(r.QUERY_TAG, r.STEP): r.RUNS for r in upkeep.step_log_cost_report(spark, small).collect()}
     assert rows == {("etl_ingest", s): 2 for s in ("infer", "create", "stage", "merge", "publish", "cleanup", "validate")} | {("custom_views", "publish"): 1}
