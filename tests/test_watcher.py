@@ -80,3 +80,15 @@ def parts(spark, bucket, tmp_path_factory):
 
 def test_tables_may_be_folders_of_files(spark, parts):
     assert sorted(r.ID for r in jobs.watch_ingest_once(spark, parts).collect()) == [1, 2]
+
+
+def test_files_that_join_a_folder_load_at_the_next_poll(spark, bucket, parts):
+    def between(w):
+        if w.polls == 1:
+            more = bucket.list("late.csv")
+            bucket.fill("late.csv", "3,Cy,US,signup,2024-05-01,{}", more=more)
+            for name in ("landed_lines", "landing_objects"):
+                spark.read.parquet(f"{bucket.folder}/{name}{more}.parquet").write.mode("append").parquet(f"{parts}/{name}.parquet")
+
+    w = jobs._watch(spark, parts, run_dir(spark, "watch-parts"), polls=2, poll_seconds=0, between=between)
+    assert sorted(r.ID for r in w.table.read().collect()) == [1, 2, 3]
