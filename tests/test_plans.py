@@ -1,3 +1,4 @@
+from eventide.operators.inference import header_fields
 from eventide.operators.staging import accepted_records
 from eventide.operators.typing import type_records
 from eventide.plans import jobs
@@ -27,3 +28,8 @@ def test_staging_parses_each_record_once_in_generated_code(spark, small):
     text = plan_text(type_records(accepted_records(lines)))
     assert text.count("regexp_extract_all") == 1
     assert "*(" in text
+
+
+def test_only_header_lines_are_split_for_the_headers(spark, small):
+    plan = header_fields(jobs._lines(spark, small))._jdf.queryExecution().optimizedPlan().toString()
+    assert not [step for step in plan.splitlines() if "Filter" in step and "regexp_extract_all" in step]
