@@ -33,3 +33,7 @@ def test_staging_parses_each_record_once_in_generated_code(spark, small):
 def test_only_header_lines_are_split_for_the_headers(spark, small):
     plan = header_fields(jobs._lines(spark, small))._jdf.queryExecution().optimizedPlan().toString()
     assert not [step for step in plan.splitlines() if "Filter" in step and "regexp_extract_all" in step]
+
+
+def test_the_full_export_is_parsed_once(spark, small):
+    assert "regexp_extract_all" not in plan_text(jobs._full_export_batch(spark, small))
