@@ -92,7 +92,8 @@ def near_links(points: DataFrame, crowd: int = CROWD) -> DataFrame:
     dense = placed.join(near, "point", "left_semi").select("bits")
     sparse = placed.join(crowded, "point", "left_anti")
 
-    cells = sparse.select("bits", F.explode(_around(F.col("point"))).alias("cell"))
+    # Spark's size estimate counts one of the 33 rows that each fingerprint becomes: without the hint it would collect them all on the driver.
+    cells = sparse.select("bits", F.explode(_around(F.col("point"))).alias("cell")).hint("merge")
     pairs = cells.select("cell", F.col("bits").alias("a")).join(cells.select("cell", F.col("bits").alias("b")), "cell").where("a < b and bit_count(a ^ b) <= 2").select("a", "b")
 
     fine = dense.select("bits", F.explode(F.array("bits", *(F.col("bits").bitwiseXOR(F.lit(s)) for s in _steps(1)))).alias("cell"))

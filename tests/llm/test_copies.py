@@ -56,6 +56,13 @@ def test_near_links_connect_what_all_pairs_would(spark, crowd):
     assert {p: found.get(p, p) for p in points} == wanted
 
 
+def test_cells_are_not_collected_on_the_driver(spark):
+    points = spark.range(2_000).select(F.xxhash64("id").alias("bits"))
+    plan = simhash.near_links(points)._jdf.queryExecution().executedPlan().toString()
+    joins = [step for step in plan.splitlines() if "Join [cell#" in step]
+    assert joins and all("SortMergeJoin" in step for step in joins)
+
+
 def test_fingerprint_follows_its_definition(spark):
     for text in (b"one two three four", b"One  TWO\tthree four five one two three", b"a b", b"a", b"a b c"):
         words = text.decode().lower().split()
